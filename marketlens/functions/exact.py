@@ -23,8 +23,8 @@ def _rounded_units(num: Column, den: Column, places: int) -> Column:
     n = num.cast(_WIDE)
     m = den.cast(_WIDE)
     scale = F.lit(Decimal(2 * 10**places))
-    units = F.call_function("div", F.abs(n) * scale + m, m * F.lit(Decimal(2)))
-    signed = F.when(n < 0, -units).otherwise(units)
+    units = F.call_function("div", F.abs(n) * scale + F.abs(m), F.abs(m) * F.lit(Decimal(2)))
+    signed = F.when((n < 0) != (m < 0), -units).otherwise(units)
     return F.when(m != 0, signed)
 
 
