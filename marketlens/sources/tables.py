@@ -25,3 +25,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Scan several tables at once, in the order named."""
     return [read_table(spark, folder, name) for name in names]
+
+
+def stream_path(folder: str, name: str) -> str:
+    """A path pattern a file stream can watch for ``<folder>/<name>.parquet``.
+
+    File streams need a folder or glob, not a single file; the one-character class keeps
+    the match exact whether the table is one file or a folder of part files.
+    """
+    base = table_path(folder, name)
+    return f"{base[:-1]}[{base[-1]}]"

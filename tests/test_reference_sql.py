@@ -8,12 +8,20 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.operators import reference_sql, reference_sql_names
-from marketlens.plans import reports
+from marketlens.plans import reports, runs, streams
+from marketlens.reference import library_statements
 from tests.conftest import data_dir, duck_views
 from tests.helpers import as_bag, bag_diff
 
-NAMES = reference_sql_names()
+STATEMENTS = library_statements()
+JOB_MODULES = (reports, streams, runs)
+
+
+def job(name: str):
+    for module in JOB_MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    return None
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -23,17 +31,16 @@ def dataset(request):
 
 
 def test_every_statement_has_a_job():
-    missing = [n for n in NAMES if not hasattr(reports, n)]
-    assert not missing
+    assert [n for n in STATEMENTS if job(n) is None] == []
 
 
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_matches_statement(spark, dataset, name):
     folder, con = dataset
-    got = getattr(reports, name)(spark, folder)
-    expected_cursor = con.execute(reference_sql(name))
-    expected_columns = [d[0] for d in expected_cursor.description]
-    expected = expected_cursor.fetchall()
+    got = job(name)(spark, folder)
+    cursor = con.execute(STATEMENTS[name])
+    expected_columns = [d[0] for d in cursor.description]
+    expected = cursor.fetchall()
     assert got.columns == expected_columns
     rows = got.collect()
     assert as_bag(rows) == as_bag(expected), bag_diff(rows, expected)
