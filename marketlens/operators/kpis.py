@@ -305,3 +305,35 @@ def late_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("late_orders").cast("long").alias("late_orders"),
         half_up_ratio(F.col("late_orders") * F.lit(100), F.col("total_orders"), 1).alias("late_pct"),
     ).orderBy(F.desc_nulls_last("late_pct"), F.asc_nulls_first("state"))
+
+
+def review_score_by_lateness(orders: DataFrame, reviews: DataFrame, poor_score: int = 2) -> DataFrame:
+    """Review scores of delivered orders, late versus on time.
+
+    Over delivered order rows with a delivery time (late as in the weekly late rate, a NULL
+    estimate counting as on time), each paired with every review row of its order. One row
+    per ``lateness`` (``late``, ``on_time``): ``delivered_orders``, order rows; ``reviewed_orders``,
+    order rows with at least one review; ``scored_reviews``, pairs with a score; ``avg_score``,
+    their mean (two places, exact); ``poor_pct``, the share of scored pairs at or below
+    ``poor_score`` (one place, exact).
+    """
+    facts = _delivered_with_time(orders).select(
+        "order_id",
+        F.when(F.coalesce(is_late(), F.lit(False)), F.lit("late")).otherwise(F.lit("on_time")).alias("lateness"),
+    )
+    joined = facts.join(review_summary(reviews, poor_score), "order_id", "left")
+    grouped = joined.groupBy("lateness").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count("r").alias("reviewed_orders"),
+        F.sum("c").alias("c"),
+        F.sum("s").alias("s"),
+        F.sum("poor").alias("poor"),
+    )
+    return grouped.select(
+        "lateness",
+        "delivered_orders",
+        "reviewed_orders",
+        F.coalesce(F.col("c"), F.lit(0)).cast("long").alias("scored_reviews"),
+        half_up_ratio(F.col("s"), F.col("c"), 2).alias("avg_score"),
+        half_up_ratio(F.col("poor") * F.lit(100), F.col("c"), 1).alias("poor_pct"),
+    ).orderBy("lateness")

@@ -57,6 +57,11 @@ def late_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.late_rate_by_state(*read_tables(spark, folder, "shop_orders", "customers"))
 
 
+def review_score_by_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Review scores of late versus on-time delivered orders."""
+    return kpis.review_score_by_lateness(*read_tables(spark, folder, "shop_orders", "reviews"))
+
+
 # Order facts ----------------------------------------------------------------------------
 
 
