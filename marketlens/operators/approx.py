@@ -1,11 +1,17 @@
 """Approximate KPIs for very large order histories.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``); quantiles use the
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``); quantiles use the
 Greenwald-Khanna sketch behind ``percentile_approx``. Both are mergeable aggregates, so
-each task keeps a fixed-size sketch per group and only sketches cross the shuffle: no
-distinct pre-aggregation, no sort of the values, and a hot seller or state costs one
-sketch per task. ``rsd`` and ``accuracy`` are set well inside the published error bounds
-(5% relative for counts, 1% of n in rank for quantiles).
+only sketches cross the shuffle: no distinct pre-aggregation and no sort of the values, and
+a hot seller or state costs one sketch per task.
+
+A DataSketches HLL sketch starts as a short list of hashed values and only becomes a full
+register array once a group holds many values, so the many small sellers of a task ship a
+few bytes each while the few very large sellers ship a bounded array. (Spark's
+``approx_count_distinct`` always ships the full array, about 13 KB per group and task at
+this accuracy.) With ``lg_k`` 14 the relative standard error is about 0.8%, so the stated
+5% bound sits six standard errors away; ``accuracy`` 10000 keeps quantile ranks within
+0.01% of n, inside the stated 1%.
 """
 
 from __future__ import annotations
@@ -15,11 +21,16 @@ from pyspark.sql import DataFrame, functions as F
 from marketlens.functions import day_count, is_delivered, month_label
 from marketlens.operators.kpis import _customer_states
 
-DISTINCT_RSD = 0.01
+SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_monthly_orders(orders: DataFrame, payments: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = SKETCH_LG_K):
+    """Estimated number of distinct non-NULL values of ``column`` in a group, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
+def approx_monthly_orders(orders: DataFrame, payments: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct paid delivered orders per purchase month: ``month, approx_orders``.
 
     The set of months equals the exact monthly revenue's. Payments are reduced to their
@@ -32,19 +43,19 @@ def approx_monthly_orders(orders: DataFrame, payments: DataFrame, rsd: float = D
     return (
         delivered.join(paid_ids, "order_id", "left_semi")
         .groupBy("month")
-        .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"))
+        .agg(approx_distinct("order_id", lg_k).alias("approx_orders"))
         .orderBy(F.asc_nulls_first("month"))
     )
 
 
-def approx_seller_distinct_orders(items: DataFrame, orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_seller_distinct_orders(items: DataFrame, orders: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct delivered orders per seller (NULL seller one group), no minimum."""
     delivered_ids = orders.where(is_delivered()).select("order_id")
     return (
         items.select("order_id", "seller_id")
         .join(delivered_ids, "order_id", "left_semi")
         .groupBy("seller_id")
-        .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("approx_orders"))
+        .agg(approx_distinct("order_id", lg_k).alias("approx_orders"))
         .orderBy(F.desc("approx_orders"), F.asc_nulls_first("seller_id"))
     )
 

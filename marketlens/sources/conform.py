@@ -75,27 +75,36 @@ def conform_types(raw: DataFrame, schema: T.StructType) -> DataFrame:
 def conversion_failures(raw: DataFrame, schema: T.StructType, table_name: str = "") -> DataFrame:
     """Values present in ``raw`` that do not convert: ``table_name, column_name, value, rows``.
 
-    The extract is scanned once: typed columns are unpivoted to (column, value) cells and
-    grouped, so one bad value repeated a million times is one row with its count.
+    The extract is scanned once: rows with a failure are kept, their typed columns are
+    unpivoted to (column, value) cells and grouped, so one bad value repeated a million
+    times is one row with its count.
     """
     checked = [f for f in schema.fields if f.name in raw.columns and not isinstance(f.dataType, T.StringType)]
     if not checked:
         return raw.sparkSession.createDataFrame([], "table_name string, column_name string, value string, rows bigint")
+    failed = {
+        f.name: _present(F.col(f.name).cast("string")).isNotNull()
+        & convert(F.col(f.name).cast("string"), f.dataType).isNull()
+        for f in checked
+    }
+    any_failed = F.lit(False)
+    for flag in failed.values():
+        any_failed = any_failed | flag
     cells = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(f.name).alias("column_name"),
                     F.col(f.name).cast("string").alias("value"),
-                    (_present(F.col(f.name).cast("string")).isNotNull()
-                     & convert(F.col(f.name).cast("string"), f.dataType).isNull()).alias("failed"),
+                    failed[f.name].alias("failed"),
                 )
                 for f in checked
             ]
         )
     ).alias("cell")
     return (
-        raw.select(cells)
+        raw.where(any_failed)
+        .select(cells)
         .where(F.col("cell.failed"))
         .groupBy(F.col("cell.column_name").alias("column_name"), F.col("cell.value").alias("value"))
         .agg(F.count(F.lit(1)).alias("rows"))

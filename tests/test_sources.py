@@ -115,3 +115,14 @@ def test_loader_flags_every_copy_and_orphan(spark, scratch_dir):
     assert report["payments"]["bad_rows"] == 1
     assert report["order_items"]["bad_rows"] == 0
     assert not report["customers"]["loaded"]
+
+
+def test_catalog_tables_and_sql(spark, scratch_dir):
+    from marketlens.sources.catalog import append_table, create_tables, sql_query
+
+    create_tables(spark, "marketlens_catalog_test", os.path.join(scratch_dir, "db"))
+    orders = read_table(spark, data_dir("sf0.001"), "shop_orders")
+    append_table(orders.select(*reversed(orders.columns)), "marketlens_catalog_test.shop_orders")
+    assert as_bag(spark.table("marketlens_catalog_test.shop_orders").collect()) == as_bag(orders.collect())
+    counted = sql_query(spark, data_dir("sf0.001"), "SELECT count(*) AS n FROM shop_orders").first()["n"]
+    assert counted == orders.count()
