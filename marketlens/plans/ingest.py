@@ -28,6 +28,8 @@ from marketlens.schema import (
     TEXT_LIMITS,
     text_columns,
 )
+from marketlens.session import work_dir
+from marketlens.sources.csv_extract import read_extract
 from marketlens.sources.tables import read_table
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, bad_rows bigint, loaded boolean, rows_written bigint"
@@ -122,3 +124,36 @@ def load_extracts(spark: SparkSession, extracts: dict[str, DataFrame], target: s
 def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The eight extracts of ``folder``, each read with its declared schema."""
     return {t: read_table(spark, folder, t) for t in TABLES}
+
+
+def read_csv_extracts(spark: SparkSession, manifest: dict[str, str]) -> dict[str, DataFrame]:
+    """The eight extracts from CSV files named by ``manifest`` (table -> file, folder or glob).
+
+    Each file is scanned as text, its header cleaned and renamed, and its values converted
+    to the declared types by column name. Only the reviews extract carries free text with
+    line breaks, so only it is read record-by-record across lines; the others split freely.
+    """
+    missing = [t for t in TABLES if t not in manifest]
+    if missing:
+        raise ValueError(f"manifest lacks {missing}")
+    return {t: read_extract(spark, manifest[t], t, multi_line=(t == "reviews")) for t in TABLES}
+
+
+def stage_extracts(spark: SparkSession, extracts: dict[str, DataFrame], staging: str) -> dict[str, DataFrame]:
+    """Write typed extracts once as Parquet under ``staging`` and read them back.
+
+    Text extracts are parsed a single time; validation and the final append then read
+    columnar files, and a lost executor re-reads staged files instead of re-parsing text.
+    """
+    for table, df in extracts.items():
+        df.write.parquet(os.path.join(staging, table))
+    return {t: spark.read.schema(extracts[t].schema).parquet(os.path.join(staging, t)) for t in extracts}
+
+
+def load_csv_manifest(spark: SparkSession, manifest: dict[str, str], target: str) -> DataFrame:
+    """Load the CSV extracts of ``manifest`` all or nothing into ``target`` and report each table.
+
+    The typed extracts are staged in a fresh folder below the shared checkpoint folder.
+    """
+    staged = stage_extracts(spark, read_csv_extracts(spark, manifest), work_dir(spark, "extract-staging"))
+    return load_extracts(spark, staged, target)

@@ -126,3 +126,19 @@ def test_catalog_tables_and_sql(spark, scratch_dir):
     assert as_bag(spark.table("marketlens_catalog_test.shop_orders").collect()) == as_bag(orders.collect())
     counted = sql_query(spark, data_dir("sf0.001"), "SELECT count(*) AS n FROM shop_orders").first()["n"]
     assert counted == orders.count()
+
+
+def test_csv_manifest_load_matches_parquet_verdicts(spark, scratch_dir):
+    from marketlens.schema import CSV_HEADERS
+
+    folder = data_dir("odd")
+    manifest = {}
+    for table in TABLES:
+        df = read_table(spark, folder, table)
+        headers = {v: k for k, v in CSV_HEADERS[table].items()}
+        path = os.path.join(scratch_dir, "csv", table)
+        write_extract(df.toDF(*[headers.get(c, c) for c in df.columns]), path)
+        manifest[table] = path
+    from_csv = ingest.load_csv_manifest(spark, manifest, os.path.join(scratch_dir, "t1")).collect()
+    from_parquet = ingest.load_extracts(spark, ingest.read_extracts(spark, folder), os.path.join(scratch_dir, "t2")).collect()
+    assert as_bag(from_csv) == as_bag(from_parquet)
