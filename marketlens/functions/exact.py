@@ -61,3 +61,23 @@ def exact_decimal_mean(total: Column, count: Column, places: int = 2) -> Column:
     """
     units = _rounded_units(cents(total, places), count, 0).cast(_WIDE)
     return (units * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(38,{places})")
+
+
+def to_cents(c: Column) -> Column:
+    """A two-place money value as an exact ``long`` count of cents; NULL stays NULL.
+
+    Sums of ``decimal(10,2)`` widen past 18 digits, where Spark computes with Java
+    ``BigDecimal``; sums of cents stay on the fast ``long`` path, and ANSI mode raises
+    instead of wrapping should a sum ever leave the ``long`` range.
+    """
+    return (c * F.lit(Decimal(100))).cast("long")
+
+
+def from_cents(c: Column) -> Column:
+    """Cents back to money, ``decimal(38,2)``."""
+    return (c.cast(_WIDE) * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
+
+
+def mean_from_cents(total_cents: Column, count: Column) -> Column:
+    """Mean money value from a cents total and a count, rounded once to the cent."""
+    return from_cents(_rounded_units(total_cents, count, 0))

@@ -12,7 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from marketlens.functions.exact import half_up_ratio, money
+from marketlens.functions.exact import from_cents, half_up_ratio, to_cents
 
 TOLERANCE = Decimal("0.05")
 
@@ -60,9 +60,10 @@ def _order_sides(orders: DataFrame | None, items: DataFrame, payments: DataFrame
     """Stack each source's per-row contribution under its ``order_id``.
 
     One union and one aggregation reconcile any number of sides with a single shuffle,
-    where chained full outer joins would shuffle again after each join.
+    where chained full outer joins would shuffle again after each join. Amounts travel as
+    exact ``long`` cents.
     """
-    no_money = F.lit(None).cast("decimal(11,2)")
+    no_money = F.lit(None).cast("long")
     parts = []
     if orders is not None:
         parts.append(
@@ -81,7 +82,7 @@ def _order_sides(orders: DataFrame | None, items: DataFrame, payments: DataFrame
             F.lit(False).alias("o"),
             F.lit(True).alias("i"),
             F.lit(False).alias("p"),
-            (F.col("price") + F.col("freight_value")).cast("decimal(11,2)").alias("billed"),
+            (to_cents(F.col("price")) + to_cents(F.col("freight_value"))).alias("billed"),
             no_money.alias("paid"),
         )
     )
@@ -92,7 +93,7 @@ def _order_sides(orders: DataFrame | None, items: DataFrame, payments: DataFrame
             F.lit(False).alias("i"),
             F.lit(True).alias("p"),
             no_money.alias("billed"),
-            F.col("payment_value").cast("decimal(11,2)").alias("paid"),
+            to_cents(F.col("payment_value")).alias("paid"),
         )
     )
     stacked = parts[0]
@@ -102,11 +103,15 @@ def _order_sides(orders: DataFrame | None, items: DataFrame, payments: DataFrame
         F.max("o").alias("in_orders"),
         F.max("i").alias("has_items"),
         F.max("p").alias("has_payments"),
-        money(F.sum("billed")).alias("items_total"),
-        money(F.sum("paid")).alias("pay_total"),
+        F.sum("billed").alias("billed"),
+        F.sum("paid").alias("paid"),
     )
 
 
+def _tolerance_cents(tolerance: Decimal):
+    return F.lit(Decimal(tolerance) * 100)
+
+
 def payment_mismatches(
     items: DataFrame,
     payments: DataFrame,
@@ -121,14 +126,18 @@ def payment_mismatches(
     descending (overpayments first), ties by order id; ``limit=None`` keeps all.
     """
     sides = _order_sides(None, items, payments)
-    diff = (F.col("pay_total") - F.col("items_total")).cast("decimal(38,2)")
+    diff = F.col("paid") - F.col("billed")
     found = sides.where(
-        F.col("items_total").isNotNull()
-        & F.col("pay_total").isNotNull()
-        & (F.abs(diff) > F.lit(Decimal(tolerance)))
-    ).select("order_id", "items_total", "pay_total", diff.alias("diff"))
+        F.col("billed").isNotNull() & F.col("paid").isNotNull() & (F.abs(diff) > _tolerance_cents(tolerance))
+    ).select("order_id", "billed", "paid", diff.alias("diff"))
     ordered = found.orderBy(F.desc_nulls_last("diff"), F.asc_nulls_first("order_id"))
-    return ordered.limit(limit) if limit is not None else ordered
+    cut = ordered.limit(limit) if limit is not None else ordered
+    return cut.select(
+        "order_id",
+        from_cents(F.col("billed")).alias("items_total"),
+        from_cents(F.col("paid")).alias("pay_total"),
+        from_cents(F.col("diff")).alias("diff"),
+    )
 
 
 def order_reconciliation(
@@ -140,16 +149,16 @@ def order_reconciliation(
     ``diff`` is NULL (a side missing or with no counted value).
     """
     sides = _order_sides(orders, items, payments)
-    diff = (F.col("pay_total") - F.col("items_total")).cast("decimal(38,2)")
+    diff = F.col("paid") - F.col("billed")
     return sides.select(
         "order_id",
         "in_orders",
         "has_items",
         "has_payments",
-        "items_total",
-        "pay_total",
-        diff.alias("diff"),
-        (F.abs(diff) > F.lit(Decimal(tolerance))).alias("mismatch"),
+        from_cents(F.col("billed")).alias("items_total"),
+        from_cents(F.col("paid")).alias("pay_total"),
+        from_cents(diff).alias("diff"),
+        (F.abs(diff) > _tolerance_cents(tolerance)).alias("mismatch"),
     )
 
 

@@ -13,8 +13,8 @@ Plan shape, chosen for very large tables:
   of a large table is the one that brings lines or orders to their ``order_id``.
 - Distinct order counts are two-level aggregations, ``(group, order_id)`` then ``group``;
   the first level is satisfied by the ``order_id`` partitioning and needs no shuffle.
-- Means are carried as exact integer sums and counts and rounded once
-  (``marketlens.functions.exact``).
+- Money is summed as exact ``long`` cents (fast, unlike wide decimal sums) and means are
+  carried as exact integer sums and counts, rounded once (``marketlens.functions.exact``).
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, functions as F
 
 from marketlens.functions import (
     day_count,
-    exact_decimal_mean,
+    from_cents,
     half_up_ratio,
     is_delivered,
     is_late,
-    money,
+    mean_from_cents,
     month_label,
+    to_cents,
     week_label,
 )
 
@@ -60,13 +61,20 @@ def _fanned_lines(lines: DataFrame, orders: DataFrame, reviews: DataFrame, poor_
     weight = F.col("d") * F.coalesce(F.col("r"), F.lit(1))
     return joined.select(
         "*",
-        (F.col("price") * weight).alias("w_price"),
+        (to_cents(F.col("price")) * weight).alias("w_price"),
         (F.col("d") * F.col("s")).alias("w_score"),
         (F.col("d") * F.col("c")).alias("w_scored"),
         (F.col("d") * F.col("poor")).alias("w_poor"),
     )
 
 
+def payment_totals(payments: DataFrame) -> DataFrame:
+    """Per ``order_id``: paid cents ``paid`` (NULL values skipped) and valued payment rows ``n_paid``."""
+    return payments.groupBy("order_id").agg(
+        F.sum(to_cents(F.col("payment_value"))).alias("paid"), F.count("payment_value").alias("n_paid")
+    )
+
+
 def monthly_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per purchase month of delivered orders that have payments.
 
@@ -74,9 +82,7 @@ def monthly_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     sum of ``payment_value`` over order-row x payment-row pairs, and the mean payment
     (per payment row, so 60 + 40 averages 50). Month ascending, NULL first.
     """
-    paid = payments.groupBy("order_id").agg(
-        F.sum("payment_value").alias("paid"), F.count("payment_value").alias("n_paid")
-    )
+    paid = payment_totals(payments)
     delivered = orders.where(is_delivered()).select(
         "order_id", month_label("purchase_timestamp").alias("month")
     )
@@ -95,8 +101,8 @@ def monthly_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .select(
             "month",
             "total_orders",
-            money(F.col("paid")).alias("gross_revenue"),
-            exact_decimal_mean(F.col("paid"), F.col("n_paid")).alias("avg_order_value"),
+            from_cents(F.col("paid")).alias("gross_revenue"),
+            mean_from_cents(F.col("paid"), F.col("n_paid")).alias("avg_order_value"),
         )
         .orderBy(F.asc_nulls_first("month"))
     )
@@ -181,7 +187,7 @@ def seller_scorecard(
         .select(
             "seller_id",
             "total_orders",
-            money(F.col("rev")).alias("total_revenue"),
+            from_cents(F.col("rev")).alias("total_revenue"),
             half_up_ratio(F.col("ss"), F.col("sc"), 2).alias("avg_review_score"),
             F.coalesce(F.col("pr"), F.lit(0)).cast("long").alias("poor_reviews"),
         )
@@ -226,7 +232,7 @@ def category_totals(
     )
     return per_order.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("total_orders"),
-        money(F.sum("rev")).alias("revenue"),
+        from_cents(F.sum("rev")).alias("revenue"),
         half_up_ratio(F.sum("ss"), F.sum("sc"), 2).alias("avg_score"),
     )
 

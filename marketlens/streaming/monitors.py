@@ -22,11 +22,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.functions import exact_decimal_mean, is_delivered, money, month_label
+from marketlens.functions import from_cents, is_delivered, mean_from_cents, month_label
 from marketlens.functions.exact import half_up_ratio
 from marketlens.operators.alerts import DEFAULT_THRESHOLD, alert_payload, alert_status
 from marketlens.operators.audits import score_distribution_from_counts
-from marketlens.operators.kpis import weekly_late_counts
+from marketlens.operators.kpis import payment_totals, weekly_late_counts
 from marketlens.schema import SCHEMAS
 from marketlens.streaming import snapshots
 
@@ -37,7 +37,7 @@ OUTBOX_SCHEMA = (
     "weeks array<struct<week:string,total_orders:bigint,late_orders:bigint,late_pct:double>>, "
     "generated_at timestamp_ntz"
 )
-MONTH_SUMS_SCHEMA = "month string, paid decimal(38,2), n_paid bigint"
+MONTH_SUMS_SCHEMA = "month string, paid bigint, n_paid bigint"
 MONTH_ORDERS_SCHEMA = "month string, total_orders bigint"
 MONTHLY_SCHEMA = "month string, total_orders bigint, gross_revenue decimal(38,2), avg_order_value decimal(38,2)"
 SCORES_SCHEMA = "score tinyint, total bigint, pct double"
@@ -162,15 +162,13 @@ class MonthlyRevenueMonitor:
 
     def start(self, spark: SparkSession, orders: DataFrame, payments: DataFrame, available_now: bool = True):
         _use_rocksdb(spark)
-        paid = payments.groupBy("order_id").agg(
-            F.sum("payment_value").alias("paid"), F.count("payment_value").alias("n_paid")
-        )
+        paid = payment_totals(payments)
         delivered = orders.where(is_delivered()).select(
             "order_id", month_label("purchase_timestamp").alias("month")
         )
         joined = delivered.join(paid, "order_id")
         sums = joined.groupBy("month").agg(
-            F.sum("paid").cast("decimal(38,2)").alias("paid"), F.sum("n_paid").cast("long").alias("n_paid")
+            F.sum("paid").cast("long").alias("paid"), F.sum("n_paid").cast("long").alias("n_paid")
         )
         distinct = joined.select("month", "order_id").dropDuplicates(["month", "order_id"])
         counts = distinct.groupBy("month").agg(F.count(F.lit(1)).alias("total_orders"))
@@ -192,8 +190,8 @@ class MonthlyRevenueMonitor:
         return joined.select(
             "month",
             "total_orders",
-            money(F.col("paid")).alias("gross_revenue"),
-            exact_decimal_mean(F.col("paid"), F.col("n_paid")).alias("avg_order_value"),
+            from_cents(F.col("paid")).alias("gross_revenue"),
+            mean_from_cents(F.col("paid"), F.col("n_paid")).alias("avg_order_value"),
         ).orderBy(F.asc_nulls_first("month"))
 
 
