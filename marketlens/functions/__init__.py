@@ -1,27 +1,16 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
 
 from marketlens.functions.calendar import day_count, month_label, week_label
-from marketlens.functions.exact import (
-    exact_decimal_mean,
-    from_cents,
-    half_up_ratio,
-    half_up_ratio_decimal,
-    mean_from_cents,
-    money,
-    to_cents,
-)
+from marketlens.functions.exact import from_cents, half_up_ratio, mean_from_cents, to_cents
 from marketlens.functions.status import is_delivered, is_late
 
 __all__ = [
     "day_count",
-    "exact_decimal_mean",
     "from_cents",
     "half_up_ratio",
-    "half_up_ratio_decimal",
     "is_delivered",
     "is_late",
     "mean_from_cents",
-    "money",
     "month_label",
     "to_cents",
     "week_label",

@@ -1,13 +1,17 @@
-"""Exact rounding of ratios, half away from zero.
+"""Exact money arithmetic and exact rounding of ratios, half away from zero.
 
 Averages and percentages are reported rounded, and the rounding must be taken from the
 exact value: a double mean, or a decimal quotient already cut to six places, can round the
-wrong way once a group holds tens of thousands of rows. These helpers keep numerator and
-denominator as integers (``decimal(38,0)``) and round with one integral division:
+wrong way once a group holds tens of thousands of rows. Ratios therefore keep numerator
+and denominator as integers and round with one integral division:
 
-    round_half_up(n / m, d) = sign(n) * floor((2 * |n| * 10^d + m) / (2 * m)) / 10^d
+    round_half_up(n / m, d) = sign(n / m) * floor((2 * |n| * 10^d + |m|) / (2 * |m|)) / 10^d
 
 which is exact for any group size. A zero or NULL denominator gives NULL.
+
+Money is summed as a ``long`` count of cents. Sums of ``decimal(10,2)`` widen past 18
+digits, where Spark computes with Java ``BigDecimal``; cents stay on the fast ``long``
+path, and ANSI mode raises instead of wrapping should a sum ever leave the ``long`` range.
 """
 
 from __future__ import annotations
@@ -20,12 +24,13 @@ _WIDE = "decimal(38,0)"
 
 
 def _rounded_units(num: Column, den: Column, places: int) -> Column:
+    """``num / den`` in units of ``10^-places``, rounded half away from zero, as ``decimal(38,0)``."""
     n = num.cast(_WIDE)
     m = den.cast(_WIDE)
     scale = F.lit(Decimal(2 * 10**places))
     units = F.call_function("div", F.abs(n) * scale + F.abs(m), F.abs(m) * F.lit(Decimal(2)))
     signed = F.when((n < 0) != (m < 0), -units).otherwise(units)
-    return F.when(m != 0, signed)
+    return F.when(m != 0, signed).cast(_WIDE)
 
 
 def half_up_ratio(num: Column, den: Column, places: int) -> Column:
@@ -36,40 +41,8 @@ def half_up_ratio(num: Column, den: Column, places: int) -> Column:
     return _rounded_units(num, den, places).cast("double") / F.lit(float(10**places))
 
 
-def half_up_ratio_decimal(num: Column, den: Column, places: int) -> Column:
-    """Like :func:`half_up_ratio` but returns ``decimal(38, places)`` exactly."""
-    units = _rounded_units(num, den, places).cast(_WIDE)
-    step = F.lit(Decimal(1).scaleb(-places))
-    return (units * step).cast(f"decimal(38,{places})")
-
-
-def money(c: Column) -> Column:
-    """A money sum as ``decimal(38,2)`` (sums of two-place decimals are already exact)."""
-    return c.cast("decimal(38,2)")
-
-
-def cents(c: Column, places: int = 2) -> Column:
-    """A decimal with ``places`` places as an integral count of its smallest unit."""
-    return (c * F.lit(Decimal(10**places))).cast(_WIDE)
-
-
-def exact_decimal_mean(total: Column, count: Column, places: int = 2) -> Column:
-    """Mean of money values from their exact sum and count, as ``decimal(38, places)``.
-
-    ``total`` is a sum of decimals with at most ``places`` places, so ``total * 10^places``
-    is integral; the mean is rounded once, half away from zero.
-    """
-    units = _rounded_units(cents(total, places), count, 0).cast(_WIDE)
-    return (units * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(38,{places})")
-
-
 def to_cents(c: Column) -> Column:
-    """A two-place money value as an exact ``long`` count of cents; NULL stays NULL.
-
-    Sums of ``decimal(10,2)`` widen past 18 digits, where Spark computes with Java
-    ``BigDecimal``; sums of cents stay on the fast ``long`` path, and ANSI mode raises
-    instead of wrapping should a sum ever leave the ``long`` range.
-    """
+    """A two-place money value as an exact ``long`` count of cents; NULL stays NULL."""
     return (c * F.lit(Decimal(100))).cast("long")
 
 

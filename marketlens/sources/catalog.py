@@ -20,7 +20,7 @@ def create_tables(spark: SparkSession, database: str, location: str | None = Non
     created = []
     for name in TABLES:
         qualified = f"`{database}`.`{name}`"
-        if not spark.catalog.tableExists(name, database):
+        if not spark.catalog.tableExists(f"{database}.{name}"):
             spark.catalog.createTable(f"{database}.{name}", source="parquet", schema=SCHEMAS[name])
         created.append(qualified)
     return created

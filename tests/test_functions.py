@@ -9,7 +9,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from marketlens.functions import half_up_ratio, month_label, week_label
-from marketlens.functions.exact import exact_decimal_mean
+from marketlens.functions.exact import mean_from_cents, to_cents
 
 
 def monday_week(day: dt.date) -> str:
@@ -70,5 +70,5 @@ def test_decimal_mean_of_a_large_group(spark):
     df = spark.createDataFrame(values, "v decimal(10,2)")
     total = Decimal("1.00") * 10000 + Decimal("1.01") * 10001
     expected = (total / 20001).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    got = df.agg(exact_decimal_mean(F.sum("v"), F.count("v")).alias("m")).first()["m"]
+    got = df.agg(mean_from_cents(F.sum(to_cents(F.col("v"))), F.count("v")).alias("m")).first()["m"]
     assert got == expected
