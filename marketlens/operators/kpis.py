@@ -343,3 +343,66 @@ def review_score_by_lateness(orders: DataFrame, reviews: DataFrame, poor_score:
         half_up_ratio(F.col("s"), F.col("c"), 2).alias("avg_score"),
         half_up_ratio(F.col("poor") * F.lit(100), F.col("c"), 1).alias("poor_pct"),
     ).orderBy("lateness")
+
+
+def seller_late_rate(items: DataFrame, orders: DataFrame, min_orders: int = 10) -> DataFrame:
+    """Late-delivery rate per seller over the distinct delivered orders it shipped in.
+
+    An order counts once per seller that has a line in it; it is late when any of its
+    delivered rows with a delivery time arrived after the estimate. Columns ``seller_id,
+    total_orders, late_orders, late_pct`` for sellers with at least ``min_orders`` orders,
+    worst rate first. Separates sellers that ship late from states that receive late.
+    """
+    lateness = (
+        _delivered_with_time(orders)
+        .groupBy("order_id")
+        .agg(F.max(F.coalesce(is_late(), F.lit(False))).alias("late"))
+    )
+    per_order = (
+        items.select("order_id", "seller_id")
+        .join(lateness, "order_id")
+        .groupBy("seller_id", "order_id")
+        .agg(F.max("late").alias("late"))
+    )
+    per_seller = per_order.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("total_orders"), F.count_if(F.col("late")).alias("late_orders")
+    )
+    return (
+        per_seller.where(F.col("total_orders") >= F.lit(min_orders))
+        .select(
+            "seller_id",
+            "total_orders",
+            "late_orders",
+            half_up_ratio(F.col("late_orders") * F.lit(100), F.col("total_orders"), 1).alias("late_pct"),
+        )
+        .orderBy(F.desc_nulls_last("late_pct"), F.asc_nulls_first("seller_id"))
+    )
+
+
+def state_delivery_trend(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Mean actual delivery days per customer state and purchase month.
+
+    The pairs of ``delivery_by_state`` (delivered rows with a delivery time, times each
+    customers row of the order's customer) grouped by upper-cased state and ``yyyy-MM``
+    purchase month: ``state, month, total_orders, actual_days`` (one place, exact). Shows
+    whether slow states catch up over time.
+    """
+    spans = _delivered_with_time(orders).select(
+        "customer_id",
+        month_label("purchase_timestamp").alias("month"),
+        day_count("delivered_customer_at", "purchase_timestamp").alias("actual"),
+    )
+    per_customer = spans.groupBy("customer_id", "month").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("actual").alias("s"), F.count("actual").alias("c")
+    )
+    per_state = (
+        per_customer.join(_customer_states(customers), "customer_id")
+        .groupBy("state", "month")
+        .agg(F.sum("n").alias("total_orders"), F.sum("s").alias("s"), F.sum("c").alias("c"))
+    )
+    return per_state.select(
+        "state",
+        "month",
+        F.col("total_orders").cast("long").alias("total_orders"),
+        half_up_ratio(F.col("s"), F.col("c"), 1).alias("actual_days"),
+    ).orderBy(F.asc_nulls_first("state"), F.asc_nulls_first("month"))

@@ -62,6 +62,16 @@ def review_score_by_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.review_score_by_lateness(*read_tables(spark, folder, "shop_orders", "reviews"))
 
 
+def seller_late_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-delivery rate per seller with ten or more delivered orders."""
+    return kpis.seller_late_rate(*read_tables(spark, folder, "order_items", "shop_orders"))
+
+
+def state_delivery_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean delivery days per customer state and purchase month."""
+    return kpis.state_delivery_trend(*read_tables(spark, folder, "shop_orders", "customers"))
+
+
 # Order facts ----------------------------------------------------------------------------
 
 
