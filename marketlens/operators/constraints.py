@@ -30,26 +30,21 @@ def _any_null(keys) -> Column:
 def check_primary_key(df: DataFrame, keys: tuple[str, ...] | list[str], table_name: str = "") -> DataFrame:
     """Key values held by two or more rows, and one row for rows with a NULL key part.
 
-    Columns ``table_name, key_value, copies``. Comparison is exact.
+    Columns ``table_name, key_value, copies``. Comparison is exact. The table is grouped
+    once by its key (partial aggregation collapses a hot key before the shuffle); only the
+    violating groups go on to a second, small aggregation that folds every NULL-key group
+    into the single NULL row.
     """
     keys = list(keys)
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-    repeated = counted.where(~_any_null(keys) & (F.col("copies") > 1)).select(
-        F.lit(table_name).alias("table_name"),
-        key_text(counted, keys).alias("key_value"),
-        F.col("copies"),
+    null_key = _any_null(keys)
+    violations = counted.where(null_key | (F.col("copies") > 1)).select(
+        F.when(null_key, F.lit(None).cast("string")).otherwise(key_text(counted, keys)).alias("key_value"),
+        "copies",
     )
-    null_keys = (
-        counted.where(_any_null(keys))
-        .agg(F.sum("copies").alias("copies"))
-        .where(F.col("copies").isNotNull())
-        .select(
-            F.lit(table_name).alias("table_name"),
-            F.lit(None).cast("string").alias("key_value"),
-            F.col("copies").cast("long").alias("copies"),
-        )
+    return violations.groupBy("key_value").agg(F.sum("copies").alias("copies")).select(
+        F.lit(table_name).alias("table_name"), "key_value", F.col("copies").cast("long").alias("copies")
     )
-    return repeated.unionByName(null_keys)
 
 
 def primary_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
