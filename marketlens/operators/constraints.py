@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from marketlens.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCORE_RANGE, TEXT_LIMITS, text_columns
+from marketlens.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, SCORE_RANGE, TEXT_LIMITS, text_columns
+from marketlens.sources.conform import conversion_failures
 
 
 def key_text(df: DataFrame, keys: tuple[str, ...] | list[str]) -> Column:
@@ -172,3 +173,23 @@ def text_length_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for part in found[1:]:
         out = out.unionByName(part)
     return out
+
+
+def check_types(raw: DataFrame, table: str) -> DataFrame:
+    """Type problems of an all-text extract of ``table``: ``column_name, value, rows, problem``.
+
+    ``problem`` is ``unconvertible`` for a value that does not convert to its declared
+    type (unparseable, impossible date, numeric overflow) and ``too_long`` for text over
+    its declared limit. Each distinct value is one row with its count.
+    """
+    failures = conversion_failures(raw, SCHEMAS[table], table).select(
+        "column_name", "value", "rows", F.lit("unconvertible").alias("problem")
+    )
+    limited = [c for c in text_columns(table) if c in raw.columns]
+    long_text = (
+        check_text_lengths(raw, table, limited)
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select("column_name", "value", "rows", F.lit("too_long").alias("problem"))
+    )
+    return failures.unionByName(long_text)

@@ -136,6 +136,37 @@ def dashboard_headlines(monthly: DataFrame, by_state: DataFrame, weekly: DataFra
     )
 
 
+def total_revenue(monthly: DataFrame) -> DataFrame:
+    """One row, ``total_revenue``: the sum of monthly gross revenue (0 when there is none)."""
+    return monthly.agg(F.coalesce(F.sum("gross_revenue"), F.lit(0)).cast("decimal(38,2)").alias("total_revenue"))
+
+
+def total_orders(monthly: DataFrame) -> DataFrame:
+    """One row, ``total_orders``: the sum of monthly order counts (0 when there is none)."""
+    return monthly.agg(F.coalesce(F.sum("total_orders"), F.lit(0)).cast("long").alias("total_orders"))
+
+
+def _plain_mean(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """One row: the exact unweighted mean of a one- or two-place column, to four places."""
+    value = F.col(column)
+    return rows.agg(half_up_ratio(F.sum(_cents(value)), F.count(value) * F.lit(100), 4).alias(name))
+
+
+def mean_order_value(monthly: DataFrame) -> DataFrame:
+    """One row, ``mean_order_value``: the plain mean of the monthly average order values."""
+    return _plain_mean(monthly, "avg_order_value", "mean_order_value")
+
+
+def mean_delivery_days(by_state: DataFrame) -> DataFrame:
+    """One row, ``mean_delivery_days``: the plain mean of the state delivery averages."""
+    return _plain_mean(by_state, "actual_days", "mean_delivery_days")
+
+
+def mean_late_rate(weekly: DataFrame) -> DataFrame:
+    """One row, ``mean_late_rate``: the plain mean of the weekly late rates."""
+    return _plain_mean(weekly, "late_pct", "mean_late_rate")
+
+
 def revenue_growth_peak(monthly: DataFrame) -> DataFrame:
     """First, peak and last month revenue and the growth multiple last / first.
 

@@ -67,3 +67,16 @@ def test_not_null_range_and_lengths(spark):
         for r in constraints.check_text_lengths(customers, "customers").collect()
     }
     assert lengths == {("state", 3), ("city", 61)}
+
+
+def test_check_types_reports_both_problems(spark):
+    # Made-up all-text customer and order-line values.
+    raw = spark.createDataFrame(
+        [("c1", "u1", "01037", "x", "SPX"), ("c2", "u2", "1", "y", "SP")],
+        "customer_id string, customer_unique_id string, zip_code_prefix string, city string, state string",
+    )
+    got = {tuple(r) for r in constraints.check_types(raw, "customers").collect()}
+    assert got == {("state", "SPX", 1, "too_long")}
+    lines = spark.createDataFrame([("o1", "1", "12,5"), ("o2", "2.0", "3.00")], "order_id string, order_item_id string, price string")
+    got = {tuple(r) for r in constraints.check_types(lines, "order_items").collect()}
+    assert got == {("price", "12,5", 1, "unconvertible")}

@@ -190,3 +190,14 @@ def test_rankings_keep_ties_deterministic(shop):
     k4 = kpis.category_performance(shop["items"], shop["products"], shop["orders"], shop["reviews"], shop["translation"])
     assert rows(rankings.best_worst_category(k4)) == [(None, D("200.00"), None, "beauty", 1.5)]
     assert [r[0] for r in rows(rankings.top_categories_by_score(k4))] == ["moveis", "beauty", None]
+
+
+def test_single_headline_figures(shop):
+    k1 = kpis.monthly_revenue(shop["orders"], shop["payments"])
+    k2 = kpis.delivery_by_state(shop["orders"], shop["customers"])
+    k5 = kpis.weekly_late_rate(shop["orders"], min_orders=1)
+    assert rows(rankings.total_revenue(k1)) == [(D("345.11"),)]
+    assert rows(rankings.total_orders(k1)) == [(4,)]
+    assert rows(rankings.mean_order_value(k1)) == [(118.14,)]
+    assert rows(rankings.mean_delivery_days(k2)) == [(17.25,)]
+    assert rows(rankings.mean_late_rate(k5)) == [(50.0,)]
