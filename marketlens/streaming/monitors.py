@@ -16,6 +16,7 @@ RocksDB state store holds on executor disk.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -54,9 +55,12 @@ def read_stream(spark: SparkSession, table: str, path: str, max_files_per_trigge
 
 
 def _start(frame: DataFrame, name: str, checkpoint: str, publish, available_now: bool) -> StreamingQuery:
+    """Start ``frame`` in complete mode, publishing each batch; named after its checkpoint
+    so that several monitors can run side by side in one session."""
+    suffix = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:8]
     writer = (
         frame.writeStream.outputMode("complete")
-        .queryName(name)
+        .queryName(f"{name}_{suffix}")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
