@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.operators import alerts, kpis
+from marketlens.operators import alerts, kpis, rankings
 from marketlens.operators.orders import ORDER_COLUMNS, merge_orders
 from marketlens.session import checkpoint_root
 
@@ -59,6 +59,35 @@ def kpi_refresh(spark: SparkSession, tables: dict[str, DataFrame], database: str
     return counts
 
 
+def stored_kpi(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A KPI stored by :func:`kpi_refresh`, read back instead of recomputed."""
+    if name not in KPI_NAMES:
+        raise ValueError(f"unknown KPI {name!r}; stored KPIs are {KPI_NAMES}")
+    return spark.table(f"`{database}`.`{name}`")
+
+
+def stored_dashboard(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Dashboard figures and rankings built from the stored KPIs only.
+
+    Headline figures, slowest states, top categories by revenue and by score, the anonymized
+    worst sellers and the breaching weeks: every page reads the small stored tables, never
+    the order history.
+    """
+    monthly = stored_kpi(spark, database, "monthly_revenue")
+    by_state = stored_kpi(spark, database, "delivery_by_state")
+    weekly = stored_kpi(spark, database, "weekly_late_rate")
+    top = stored_kpi(spark, database, "category_performance")
+    scorecard = stored_kpi(spark, database, "seller_scorecard")
+    return {
+        "headlines": rankings.dashboard_headlines(monthly, by_state, weekly),
+        "slowest_states": rankings.slowest_states(by_state),
+        "top_categories_by_revenue": rankings.top_categories_by_revenue(top),
+        "top_categories_by_score": rankings.top_categories_by_score(top),
+        "worst_sellers": rankings.anonymize_sellers(rankings.worst_sellers(scorecard)),
+        "breaching_weeks": alerts.breaching_weeks(weekly),
+    }
+
+
 def late_delivery_alert(
     spark: SparkSession,
     orders: DataFrame,

@@ -52,3 +52,23 @@ def test_alert_run_records_every_run_and_queues_only_breaches(spark, scratch_dir
     weeks = [w["week"] for w in outbox[0]["weeks"]]
     ranked = [r["week"] for r in alerts.breaching_weeks(kpis.weekly_late_rate(orders)).collect()]
     assert weeks == ranked
+
+
+def test_dashboard_reads_stored_kpis(spark, scratch_dir):
+    folder = data_dir("odd")
+    database = fresh_database(spark, scratch_dir)
+    jobs.kpi_refresh(spark, {t: read_table(spark, folder, t) for t in TABLES}, database).collect()
+    pages = jobs.stored_dashboard(spark, database)
+    assert as_bag(pages["headlines"].collect()) == as_bag(reports.dashboard_headlines(spark, folder).collect())
+    assert as_bag(pages["worst_sellers"].collect()) == as_bag(reports.worst_sellers_anonymized(spark, folder).collect())
+    assert as_bag(pages["breaching_weeks"].collect()) == as_bag(reports.breaching_weeks(spark, folder).collect())
+
+
+def test_command_line_lists_and_runs(capsys):
+    from marketlens.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "monthly_revenue" in listed and "late_delivery_alert" in listed
+    assert main(["report", "weekly_late_rate", data_dir("sf0.001"), "--show", "3"]) == 0
+    assert "late_pct" in capsys.readouterr().out
