@@ -10,8 +10,13 @@ def _col(c: Column | str) -> Column:
 
 
 def month_label(ts: Column | str) -> Column:
-    """``yyyy-MM`` of a timestamp; NULL stays NULL."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    """``yyyy-MM`` of a timestamp's calendar date; NULL stays NULL.
+
+    Built from the date's year and month, so the label never depends on the session's
+    time zone.
+    """
+    d = F.to_date(_col(ts))
+    return F.concat(F.lpad(F.year(d).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(d).cast("string"), 2, "0"))
 
 
 def week_label(ts: Column | str) -> Column:

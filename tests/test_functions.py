@@ -72,3 +72,16 @@ def test_decimal_mean_of_a_large_group(spark):
     expected = (total / 20001).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     got = df.agg(mean_from_cents(F.sum(to_cents(F.col("v"))), F.count("v")).alias("m")).first()["m"]
     assert got == expected
+
+
+def test_labels_ignore_the_session_time_zone(spark):
+    df = spark.createDataFrame([(dt.datetime(2021, 3, 31, 23, 30),), (dt.datetime(2021, 1, 1, 0, 15),)], "t timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = set()
+        for tz in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            seen.add(tuple((r[0], r[1]) for r in df.select(month_label("t"), week_label("t")).collect()))
+        assert seen == {(("2021-03", "2021-13"), ("2021-01", "2021-00"))}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
