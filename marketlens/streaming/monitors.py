@@ -54,9 +54,27 @@ def read_stream(spark: SparkSession, table: str, path: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-def _start(frame: DataFrame, name: str, checkpoint: str, publish, available_now: bool) -> StreamingQuery:
-    """Start ``frame`` in complete mode, publishing each batch; named after its checkpoint
-    so that several monitors can run side by side in one session."""
+SMALL_STATE_PARTITIONS = 4
+
+
+def _start(
+    frame: DataFrame,
+    name: str,
+    checkpoint: str,
+    publish,
+    available_now: bool,
+    state_partitions: int | None = SMALL_STATE_PARTITIONS,
+) -> StreamingQuery:
+    """Start ``frame`` in complete mode, publishing each batch.
+
+    The query is named after its checkpoint so that several monitors can run side by side
+    in one session. A stateful stream keeps as many state partitions as the shuffle
+    partitions in force at its first start, and every micro-batch runs one task per state
+    partition; state of one row per week, month or score needs only a few, so
+    ``state_partitions`` applies while the query starts (later restarts reuse the number
+    recorded in the checkpoint). ``None`` keeps the session's setting, for large state.
+    """
+    spark = frame.sparkSession
     suffix = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:8]
     writer = (
         frame.writeStream.outputMode("complete")
@@ -65,7 +83,15 @@ def _start(frame: DataFrame, name: str, checkpoint: str, publish, available_now:
         .foreachBatch(publish)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -181,7 +207,8 @@ class MonthlyRevenueMonitor:
             _start(sums, "monthly_revenue_sums", self._path("checkpoint_sums"),
                    lambda df, b: snapshots.write_batch(df, sums_path, b), available_now),
             _start(counts, "monthly_revenue_orders", self._path("checkpoint_orders"),
-                   lambda df, b: snapshots.write_batch(df, counts_path, b), available_now),
+                   lambda df, b: snapshots.write_batch(df, counts_path, b), available_now,
+                   state_partitions=None),
         ]
 
     def current(self, spark: SparkSession) -> DataFrame:
