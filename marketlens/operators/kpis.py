@@ -4,15 +4,18 @@ All of them keep delivered orders only (status ``delivered`` in any case). Resul
 rows as the tables hold them: a repeated order row, payment, line or review multiplies
 the pairs it joins, exactly as an inner join of the raw tables would.
 
-Plan shape, chosen for very large tables:
-
-- Child tables are folded to one row per ``order_id`` (payment totals, review counts,
-  delivered-row multiplicity) with map-side partial aggregation, so a hot key costs one
-  partial row per task instead of a fan-out of raw rows.
-- Every join on ``order_id`` then reuses that hash partitioning; the only wide exchange
-  of a large table is the one that brings lines or orders to their ``order_id``.
-- Distinct order counts are two-level aggregations, ``(group, order_id)`` then ``group``;
-  the first level is satisfied by the ``order_id`` partitioning and needs no shuffle.
+Plan shape, chosen for very large, skewed tables:
+
+- No raw row is shuffled into a join. Every side is first folded with map-side partial
+  aggregation: payments, reviews and delivered-row counts to one row per ``order_id``;
+  lines to one row per (order, seller) or (order, category); delivered rows to one row per
+  (order, month); customer copies to one row per (customer, state). A hot order, seller,
+  customer or group of copies therefore costs one partial row per task, never a task
+  holding a third of the table.
+- Repeats are carried as weights: a line total joined to an order with ``d`` delivered rows
+  and ``r`` reviews counts ``d * max(r, 1)`` times, exactly as the joined raw rows would.
+- After the join, rows are already one per (group, order), so distinct order counts are a
+  plain count in the final, small aggregation by group.
 - Money is summed as exact ``long`` cents (fast, unlike wide decimal sums) and means are
   carried as exact integer sums and counts, rounded once (``marketlens.functions.exact``).
 """
@@ -49,22 +52,31 @@ def review_summary(reviews: DataFrame, poor_score: int = 2) -> DataFrame:
     )
 
 
-def _fanned_lines(lines: DataFrame, orders: DataFrame, reviews: DataFrame, poor_score: int) -> DataFrame:
-    """Lines of delivered orders with their review fan-out as weights instead of rows.
+def line_totals(lines: DataFrame, group: str) -> DataFrame:
+    """Per (``order_id``, ``group``): price cents ``p`` (NULL prices skipped) and line count ``n``."""
+    return lines.groupBy("order_id", group).agg(
+        F.sum(to_cents(F.col("price"))).alias("p"), F.count(F.lit(1)).alias("n")
+    )
+
+
+def _fanned_lines(totals: DataFrame, group: str, orders: DataFrame, reviews: DataFrame, poor_score: int) -> DataFrame:
+    """Line totals of delivered orders with their review fan-out as weights instead of rows.
 
-    A line of an order with ``d`` delivered rows and ``r`` reviews stands for ``d * max(r, 1)``
-    joined pairs; its price counts that many times, and each review's score counts ``d`` times.
+    ``n`` lines of an order with ``d`` delivered rows and ``r`` reviews stand for
+    ``n * d * max(r, 1)`` joined pairs: their price total counts ``d * max(r, 1)`` times and
+    each review's score ``n * d`` times. One output row per (order, group).
     """
-    joined = lines.join(delivered_multiplicity(orders), "order_id").join(
+    joined = totals.join(delivered_multiplicity(orders), "order_id").join(
         review_summary(reviews, poor_score), "order_id", "left"
     )
-    weight = F.col("d") * F.coalesce(F.col("r"), F.lit(1))
+    d, n = F.col("d"), F.col("n")
     return joined.select(
-        "*",
-        (to_cents(F.col("price")) * weight).alias("w_price"),
-        (F.col("d") * F.col("s")).alias("w_score"),
-        (F.col("d") * F.col("c")).alias("w_scored"),
-        (F.col("d") * F.col("poor")).alias("w_poor"),
+        "order_id",
+        group,
+        (F.col("p") * d * F.coalesce(F.col("r"), F.lit(1))).alias("w_price"),
+        (n * d * F.col("s")).alias("w_score"),
+        (n * d * F.col("c")).alias("w_scored"),
+        (n * d * F.col("poor")).alias("w_poor"),
     )
 
 
@@ -82,21 +94,18 @@ def monthly_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     sum of ``payment_value`` over order-row x payment-row pairs, and the mean payment
     (per payment row, so 60 + 40 averages 50). Month ascending, NULL first.
     """
-    paid = payment_totals(payments)
-    delivered = orders.where(is_delivered()).select(
-        "order_id", month_label("purchase_timestamp").alias("month")
-    )
-    per_order = (
-        delivered.join(paid, "order_id")
-        .groupBy("month", "order_id")
-        .agg(F.sum("paid").alias("paid"), F.sum("n_paid").alias("n_paid"))
+    delivered = (
+        orders.where(is_delivered())
+        .groupBy("order_id", month_label("purchase_timestamp").alias("month"))
+        .agg(F.count(F.lit(1)).alias("k"))
     )
+    per_order = delivered.join(payment_totals(payments), "order_id")
     return (
         per_order.groupBy("month")
         .agg(
             F.count(F.lit(1)).alias("total_orders"),
-            F.sum("paid").alias("paid"),
-            F.sum("n_paid").alias("n_paid"),
+            F.sum(F.col("k") * F.col("paid")).alias("paid"),
+            F.sum(F.col("k") * F.col("n_paid")).alias("n_paid"),
         )
         .select(
             "month",
@@ -117,6 +126,15 @@ def _customer_states(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", F.upper("state").alias("state"))
 
 
+def customer_state_copies(customers: DataFrame) -> DataFrame:
+    """``customer_id, state, m``: upper-cased state and how many customers rows carry it.
+
+    Repeated customer rows multiply the orders they join; carrying the count ``m`` instead
+    of the copies lets a group of copies, however large, collapse map-side.
+    """
+    return customers.groupBy("customer_id", F.upper("state").alias("state")).agg(F.count(F.lit(1)).alias("m"))
+
+
 def delivery_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Mean delivery days per customer state over delivered orders with a delivery time.
 
@@ -137,13 +155,14 @@ def delivery_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
         *[F.sum(m).alias(f"{m}_sum") for m in measures],
         *[F.count(m).alias(f"{m}_cnt") for m in measures],
     )
+    copies = F.col("m")
     per_state = (
-        per_customer.join(_customer_states(customers), "customer_id")
+        per_customer.join(customer_state_copies(customers), "customer_id")
         .groupBy("state")
         .agg(
-            F.sum("n").alias("total_orders"),
-            *[F.sum(f"{m}_sum").alias(f"{m}_sum") for m in measures],
-            *[F.sum(f"{m}_cnt").alias(f"{m}_cnt") for m in measures],
+            F.sum(F.col("n") * copies).alias("total_orders"),
+            *[F.sum(F.col(f"{m}_sum") * copies).alias(f"{m}_sum") for m in measures],
+            *[F.sum(F.col(f"{m}_cnt") * copies).alias(f"{m}_cnt") for m in measures],
         )
     )
     names = {"actual": "actual_days", "promised": "promised_days", "margin": "days_early_late"}
@@ -168,20 +187,14 @@ def seller_scorecard(
     reviews double the revenue and ``poor_reviews`` counts pairs scoring ``poor_score`` or
     less. Revenue is price only. Mean score ascending, NULL first.
     """
-    lines = _fanned_lines(items.select("order_id", "seller_id", "price"), orders, reviews, poor_score)
-    per_order = lines.groupBy("seller_id", "order_id").agg(
+    per_order = _fanned_lines(line_totals(items, "seller_id"), "seller_id", orders, reviews, poor_score)
+    per_seller = per_order.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
         F.sum("w_price").alias("rev"),
         F.sum("w_score").alias("ss"),
         F.sum("w_scored").alias("sc"),
         F.sum("w_poor").alias("pr"),
     )
-    per_seller = per_order.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum("rev").alias("rev"),
-        F.sum("ss").alias("ss"),
-        F.sum("sc").alias("sc"),
-        F.sum("pr").alias("pr"),
-    )
     return (
         per_seller.where(F.col("total_orders") >= F.lit(min_orders))
         .select(
@@ -226,14 +239,11 @@ def category_totals(
     lines = items.select("order_id", "product_id", "price").join(
         product_categories(products, translation), "product_id"
     )
-    fanned = _fanned_lines(lines, orders, reviews, poor_score=2)
-    per_order = fanned.groupBy("category_name", "order_id").agg(
-        F.sum("w_price").alias("rev"), F.sum("w_score").alias("ss"), F.sum("w_scored").alias("sc")
-    )
+    per_order = _fanned_lines(line_totals(lines, "category_name"), "category_name", orders, reviews, poor_score=2)
     return per_order.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("total_orders"),
-        from_cents(F.sum("rev")).alias("revenue"),
-        half_up_ratio(F.sum("ss"), F.sum("sc"), 2).alias("avg_score"),
+        from_cents(F.sum("w_price")).alias("revenue"),
+        half_up_ratio(F.sum("w_score"), F.sum("w_scored"), 2).alias("avg_score"),
     )
 
 
@@ -301,9 +311,12 @@ def late_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("late")).alias("nl"))
     )
     per_state = (
-        per_customer.join(_customer_states(customers), "customer_id")
+        per_customer.join(customer_state_copies(customers), "customer_id")
         .groupBy("state")
-        .agg(F.sum("n").alias("total_orders"), F.sum("nl").alias("late_orders"))
+        .agg(
+            F.sum(F.col("n") * F.col("m")).alias("total_orders"),
+            F.sum(F.col("nl") * F.col("m")).alias("late_orders"),
+        )
     )
     return per_state.select(
         "state",
@@ -323,22 +336,27 @@ def review_score_by_lateness(orders: DataFrame, reviews: DataFrame, poor_score:
     their mean (two places, exact); ``poor_pct``, the share of scored pairs at or below
     ``poor_score`` (one place, exact).
     """
-    facts = _delivered_with_time(orders).select(
-        "order_id",
-        F.when(F.coalesce(is_late(), F.lit(False)), F.lit("late")).otherwise(F.lit("on_time")).alias("lateness"),
+    facts = (
+        _delivered_with_time(orders)
+        .groupBy(
+            "order_id",
+            F.when(F.coalesce(is_late(), F.lit(False)), F.lit("late")).otherwise(F.lit("on_time")).alias("lateness"),
+        )
+        .agg(F.count(F.lit(1)).alias("k"))
     )
     joined = facts.join(review_summary(reviews, poor_score), "order_id", "left")
+    k = F.col("k")
     grouped = joined.groupBy("lateness").agg(
-        F.count(F.lit(1)).alias("delivered_orders"),
-        F.count("r").alias("reviewed_orders"),
-        F.sum("c").alias("c"),
-        F.sum("s").alias("s"),
-        F.sum("poor").alias("poor"),
+        F.sum(k).alias("delivered_orders"),
+        F.sum(F.when(F.col("r").isNotNull(), k).otherwise(F.lit(0))).alias("reviewed_orders"),
+        F.sum(k * F.col("c")).alias("c"),
+        F.sum(k * F.col("s")).alias("s"),
+        F.sum(k * F.col("poor")).alias("poor"),
     )
     return grouped.select(
         "lateness",
-        "delivered_orders",
-        "reviewed_orders",
+        F.col("delivered_orders").cast("long").alias("delivered_orders"),
+        F.col("reviewed_orders").cast("long").alias("reviewed_orders"),
         F.coalesce(F.col("c"), F.lit(0)).cast("long").alias("scored_reviews"),
         half_up_ratio(F.col("s"), F.col("c"), 2).alias("avg_score"),
         half_up_ratio(F.col("poor") * F.lit(100), F.col("c"), 1).alias("poor_pct"),
@@ -358,12 +376,8 @@ def seller_late_rate(items: DataFrame, orders: DataFrame, min_orders: int = 10)
         .groupBy("order_id")
         .agg(F.max(F.coalesce(is_late(), F.lit(False))).alias("late"))
     )
-    per_order = (
-        items.select("order_id", "seller_id")
-        .join(lateness, "order_id")
-        .groupBy("seller_id", "order_id")
-        .agg(F.max("late").alias("late"))
-    )
+    seller_orders = items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("lines"))
+    per_order = seller_orders.join(lateness, "order_id").select("seller_id", "order_id", "late")
     per_seller = per_order.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("total_orders"), F.count_if(F.col("late")).alias("late_orders")
     )
@@ -395,10 +409,15 @@ def state_delivery_trend(orders: DataFrame, customers: DataFrame) -> DataFrame:
     per_customer = spans.groupBy("customer_id", "month").agg(
         F.count(F.lit(1)).alias("n"), F.sum("actual").alias("s"), F.count("actual").alias("c")
     )
+    copies = F.col("m")
     per_state = (
-        per_customer.join(_customer_states(customers), "customer_id")
+        per_customer.join(customer_state_copies(customers), "customer_id")
         .groupBy("state", "month")
-        .agg(F.sum("n").alias("total_orders"), F.sum("s").alias("s"), F.sum("c").alias("c"))
+        .agg(
+            F.sum(F.col("n") * copies).alias("total_orders"),
+            F.sum(F.col("s") * copies).alias("s"),
+            F.sum(F.col("c") * copies).alias("c"),
+        )
     )
     return per_state.select(
         "state",

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans import ingest, jobs
 from marketlens.schema import TABLES
+from marketlens.plans.reports import read_table
 from marketlens.session import work_dir
-from marketlens.sources.tables import read_table
 
 KPI_DATABASE = "marketlens_kpis"
 ALERT_DATABASE = "marketlens_alerts"
@@ -20,7 +20,8 @@ ALERT_DATABASE = "marketlens_alerts"
 
 def load_marketplace_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the eight extracts and load them all or none into a fresh target folder."""
-    return ingest.load_extracts(spark, ingest.read_extracts(spark, folder), work_dir(spark, "marketplace-load"))
+    extracts = {t: read_table(spark, folder, t) for t in TABLES}
+    return ingest.load_extracts(spark, extracts, work_dir(spark, "marketplace-load"))
 
 
 def kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:

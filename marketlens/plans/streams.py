@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketlens.plans.reports import read_table
 from marketlens.session import work_dir
-from marketlens.sources.tables import read_table, stream_path
+from marketlens.sources.tables import stream_path
 from marketlens.streaming.monitors import LateRateMonitor, MonthlyRevenueMonitor, ReviewScoreMonitor, read_stream
 
 
