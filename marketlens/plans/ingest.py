@@ -7,10 +7,13 @@ outside 1 to 5, when text exceeds its declared limit, or when its key is already
 in the target (a repeated load). Only when no table has a bad row are the tables
 appended, parents before children.
 
-Each rule is a Spark job over the whole extract: key counts and parent keys are grouped
-with partial aggregation and joined back to the rows, so the per-row verdicts never
-gather a hot key's rows in one task. All eight verdict counts are computed by one
-Spark job and reach the driver as sixteen numbers.
+Each rule is a Spark job over the whole extract. The rules read only keys, references,
+required columns, the score and limited text, so each extract is first collapsed to its
+distinct combinations of those columns with a copy count, combined map-side: a group of
+exact copies, however large, becomes one weighted row, and free-text columns never cross
+the network. Key counts and parent keys are joined to those rows and the verdicts are
+summed with their weights. All eight verdict counts are computed by one Spark job and
+reach the driver as sixteen numbers.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from marketlens.schema import (
     FOREIGN_KEYS,
     PRIMARY_KEYS,
     REQUIRED_COLUMNS,
+    SCHEMAS,
     SCORE_RANGE,
     TABLES,
     TEXT_LIMITS,
@@ -44,14 +48,23 @@ def _stored(spark: SparkSession, target: str, table: str) -> DataFrame | None:
 
 
 def flag_bad_rows(
-    table: str, df: DataFrame, extracts: dict[str, DataFrame], stored: DataFrame | None = None
+    table: str,
+    df: DataFrame,
+    extracts: dict[str, DataFrame],
+    stored: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """``df`` with a boolean ``_bad`` column: true when the row breaks any load rule."""
+    """``df`` with a boolean ``_bad`` column: true when the row breaks any load rule.
+
+    When ``weight`` names a column, each row of ``df`` stands for that many extract rows
+    (see :func:`weighted_rows`), and key copies are counted with it.
+    """
     reasons: list[Column] = []
     flagged = df
     keys = list(PRIMARY_KEYS.get(table, ()))
     if keys:
-        copies = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+        rows = F.sum(weight) if weight else F.count(F.lit(1))
+        copies = df.groupBy(*keys).agg(rows.alias("_copies"))
         flagged = flagged.join(copies, keys, "left")
         for k in keys:
             reasons.append(F.col(k).isNull())
@@ -86,6 +99,20 @@ def flag_bad_rows(
     return flagged.withColumn("_bad", bad)
 
 
+def rule_columns(table: str) -> list[str]:
+    """Columns the load rules read for ``table``, in schema order."""
+    wanted = set(PRIMARY_KEYS.get(table, ())) | set(REQUIRED_COLUMNS.get(table, ())) | set(text_columns(table))
+    wanted |= {column for child, column, _, _ in FOREIGN_KEYS if child == table}
+    if table == "reviews":
+        wanted.add("score")
+    return [f.name for f in SCHEMAS[table].fields if f.name in wanted]
+
+
+def weighted_rows(df: DataFrame, table: str) -> DataFrame:
+    """Distinct combinations of the rule columns with ``_w``, the number of rows holding each."""
+    return df.groupBy(*rule_columns(table)).agg(F.count(F.lit(1)).alias("_w"))
+
+
 def validate_extracts(
     spark: SparkSession, extracts: dict[str, DataFrame], target: str | None = None
 ) -> dict[str, tuple[int, int]]:
@@ -93,10 +120,11 @@ def validate_extracts(
     verdicts = None
     for table in TABLES:
         stored = _stored(spark, target, table) if target else None
-        counted = flag_bad_rows(table, extracts[table], extracts, stored).agg(
+        flagged = flag_bad_rows(table, weighted_rows(extracts[table], table), extracts, stored, weight="_w")
+        counted = flagged.agg(
             F.lit(table).alias("table_name"),
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if("_bad").alias("bad_rows"),
+            F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias("rows_read"),
+            F.coalesce(F.sum(F.when(F.col("_bad"), F.col("_w"))), F.lit(0)).cast("long").alias("bad_rows"),
         )
         verdicts = counted if verdicts is None else verdicts.unionByName(counted)
     return {r["table_name"]: (r["rows_read"], r["bad_rows"]) for r in verdicts.collect()}
