@@ -1,7 +1,7 @@
 """Command line: run a report or job over a folder of marketplace tables.
 
     python -m marketlens list
-    python -m marketlens report monthly_revenue /data/marketplace [--out /data/out/k1] [--show 20]
+    python -m marketlens report monthly_revenue /data/marketplace [--out /data/out/monthly_revenue] [--show 20]
     python -m marketlens run late_delivery_alert /data/marketplace
 
 ``report`` runs a read-only report and either shows it or writes it as Parquet; ``run``
