@@ -59,16 +59,24 @@ def line_totals(lines: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _fanned_lines(totals: DataFrame, group: str, orders: DataFrame, reviews: DataFrame, poor_score: int) -> DataFrame:
+def _fanned_lines(
+    totals: DataFrame,
+    group: str,
+    orders: DataFrame,
+    reviews: DataFrame,
+    poor_score: int,
+    per_order: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
     """Line totals of delivered orders with their review fan-out as weights instead of rows.
 
     ``n`` lines of an order with ``d`` delivered rows and ``r`` reviews stand for
     ``n * d * max(r, 1)`` joined pairs: their price total counts ``d * max(r, 1)`` times and
-    each review's score ``n * d`` times. One output row per (order, group).
+    each review's score ``n * d`` times. One output row per (order, group). ``per_order``
+    may supply ``(delivered_multiplicity(orders), review_summary(reviews, poor_score))``
+    already computed, to share them between KPIs.
     """
-    joined = totals.join(delivered_multiplicity(orders), "order_id").join(
-        review_summary(reviews, poor_score), "order_id", "left"
-    )
+    delivered, summaries = per_order or (delivered_multiplicity(orders), review_summary(reviews, poor_score))
+    joined = totals.join(delivered, "order_id").join(summaries, "order_id", "left")
     d, n = F.col("d"), F.col("n")
     return joined.select(
         "order_id",
@@ -179,6 +187,7 @@ def seller_scorecard(
     reviews: DataFrame,
     min_orders: int = 10,
     poor_score: int = 2,
+    per_order: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Per seller with at least ``min_orders`` distinct delivered orders.
 
@@ -187,8 +196,8 @@ def seller_scorecard(
     reviews double the revenue and ``poor_reviews`` counts pairs scoring ``poor_score`` or
     less. Revenue is price only. Mean score ascending, NULL first.
     """
-    per_order = _fanned_lines(line_totals(items, "seller_id"), "seller_id", orders, reviews, poor_score)
-    per_seller = per_order.groupBy("seller_id").agg(
+    fanned = _fanned_lines(line_totals(items, "seller_id"), "seller_id", orders, reviews, poor_score, per_order)
+    per_seller = fanned.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("w_price").alias("rev"),
         F.sum("w_score").alias("ss"),
@@ -234,13 +243,14 @@ def category_totals(
     orders: DataFrame,
     reviews: DataFrame,
     translation: DataFrame,
+    per_order: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Every category's distinct delivered orders, item revenue and mean review score."""
     lines = items.select("order_id", "product_id", "price").join(
         product_categories(products, translation), "product_id"
     )
-    per_order = _fanned_lines(line_totals(lines, "category_name"), "category_name", orders, reviews, poor_score=2)
-    return per_order.groupBy("category_name").agg(
+    fanned = _fanned_lines(line_totals(lines, "category_name"), "category_name", orders, reviews, 2, per_order)
+    return fanned.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("total_orders"),
         from_cents(F.sum("w_price")).alias("revenue"),
         half_up_ratio(F.sum("w_score"), F.sum("w_scored"), 2).alias("avg_score"),
@@ -253,9 +263,10 @@ def category_performance_all(
     orders: DataFrame,
     reviews: DataFrame,
     translation: DataFrame,
+    per_order: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """All categories: ``category_name, total_orders, revenue, avg_score``, revenue descending."""
-    return category_totals(items, products, orders, reviews, translation).orderBy(
+    return category_totals(items, products, orders, reviews, translation, per_order).orderBy(
         F.desc_nulls_last("revenue"), F.asc_nulls_first("category_name")
     )
 
@@ -267,9 +278,10 @@ def category_performance(
     reviews: DataFrame,
     translation: DataFrame,
     limit: int = 20,
+    per_order: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """The ``limit`` categories with the highest item revenue, ties by name (NULL first)."""
-    return category_performance_all(items, products, orders, reviews, translation).limit(limit)
+    return category_performance_all(items, products, orders, reviews, translation, per_order).limit(limit)
 
 
 def weekly_late_rate(orders: DataFrame, min_orders: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.operators import alerts, kpis, rankings
@@ -24,11 +25,14 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def compute_kpis(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def compute_kpis(
+    tables: dict[str, DataFrame], per_order: tuple[DataFrame, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """The five KPIs over one set of input frames.
 
     A Parquet scan fixes its file list when the frame is created, so frames read once and
-    shared here give all five KPIs the same snapshot of the inputs.
+    shared here give all five KPIs the same snapshot of the inputs. ``per_order`` shares
+    the per-order delivered counts and review summaries between the seller and category KPIs.
     """
     orders, payments, customers = tables["shop_orders"], tables["payments"], tables["customers"]
     items, products, reviews = tables["order_items"], tables["products"], tables["reviews"]
@@ -36,8 +40,10 @@ def compute_kpis(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         "monthly_revenue": kpis.monthly_revenue(orders, payments),
         "delivery_by_state": kpis.delivery_by_state(orders, customers),
-        "seller_scorecard": kpis.seller_scorecard(items, orders, reviews),
-        "category_performance": kpis.category_performance(items, products, orders, reviews, translation),
+        "seller_scorecard": kpis.seller_scorecard(items, orders, reviews, per_order=per_order),
+        "category_performance": kpis.category_performance(
+            items, products, orders, reviews, translation, per_order=per_order
+        ),
         "weekly_late_rate": kpis.weekly_late_rate(orders),
     }
 
@@ -45,11 +51,21 @@ def compute_kpis(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def kpi_refresh(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> DataFrame:
     """Compute the five KPIs once and store each as ``<database>.<kpi_name>``, replacing it.
 
-    Returns ``kpi_name, row_count`` read back from the stored tables, so the counts are what
-    dashboard and alert readers will see.
+    The per-order delivered counts and review summaries feed two KPIs; they are computed
+    once and kept (memory, spilling to disk; recomputed from their lineage if an executor
+    is lost) until the five tables are written. Returns ``kpi_name, row_count`` read back
+    from the stored tables, so the counts are what dashboard and alert readers will see.
     """
-    for name, frame in compute_kpis(tables).items():
-        frame.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+    shared = (
+        kpis.delivered_multiplicity(tables["shop_orders"]).persist(StorageLevel.MEMORY_AND_DISK),
+        kpis.review_summary(tables["reviews"]).persist(StorageLevel.MEMORY_AND_DISK),
+    )
+    try:
+        for name, frame in compute_kpis(tables, shared).items():
+            frame.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+    finally:
+        for frame in shared:
+            frame.unpersist()
     counts = None
     for name in KPI_NAMES:
         part = spark.table(f"`{database}`.`{name}`").agg(
