@@ -96,3 +96,29 @@ def test_review_score_stream_equals_batch(spark, folder, scratch_dir):
     expected = audits.review_score_distribution(reviews).collect()
     got = monitor.current(spark).collect()
     assert as_bag(got) == as_bag(expected), bag_diff(got, expected)
+
+
+def test_late_arrivals_update_earlier_weeks(spark, folder, scratch_dir):
+    """Files arrive by delivery year, so later batches add rows to earlier purchase weeks."""
+    orders = read_table(spark, folder, "shop_orders")
+    staged = os.path.join(scratch_dir, "staged")
+    years = [r[0] for r in orders.select(F.year("delivered_customer_at").alias("y")).distinct().collect()]
+    parts = []
+    for i, year in enumerate(sorted(years, key=lambda y: (y is None, y))):
+        path = os.path.join(staged, f"part-{i:02d}")
+        chosen = F.year("delivered_customer_at").isNull() if year is None else F.year("delivered_customer_at") == year
+        orders.where(chosen).coalesce(1).write.parquet(path)
+        parts.append(path)
+    landing = os.path.join(scratch_dir, "landing")
+    monitor = LateRateMonitor(os.path.join(scratch_dir, "monitor"))
+    seen_weeks = []
+    for path in parts:
+        move_into([path], landing)
+        monitor.start(read_stream(spark, "shop_orders", landing, max_files_per_trigger=1)).awaitTermination()
+        seen_weeks.append({r["week"]: r["total_orders"] for r in monitor.current_rates(spark).collect()})
+    expected = kpis.weekly_late_rate(orders).collect()
+    assert as_bag(monitor.current_rates(spark).collect()) == as_bag(expected)
+    grew = any(
+        later.get(week, 0) > count for earlier, later in zip(seen_weeks, seen_weeks[1:]) for week, count in earlier.items()
+    )
+    assert grew
