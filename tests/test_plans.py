@@ -58,3 +58,44 @@ def test_scorecard_reads_only_needed_columns(spark):
     df = reports.seller_scorecard(spark, data_dir("sf0.01"))
     schemas = sorted(tuple(list(s.requiredSchema().fieldNames())) for s in scans(df))
     assert schemas == [("order_id", "order_status"), ("order_id", "score"), ("order_id", "seller_id", "price")]
+
+
+def _node_name(node) -> str:
+    return node.nodeName()
+
+
+def _paths_to_scans(node, path=()):
+    """Every root-to-scan path of a physical plan, as tuples of node names."""
+    here = path + (_node_name(node),)
+    children = node.children()
+    if children.size() == 0:
+        yield here
+        return
+    for i in range(children.size()):
+        yield from _paths_to_scans(children.apply(i), here)
+
+
+@pytest.mark.parametrize("name", ["seller_scorecard", "monthly_revenue", "delivery_by_state", "order_reconciliation"])
+def test_rows_are_combined_before_any_exchange(spark, name):
+    """From each table scan, the first exchange is preceded by a partial aggregation.
+
+    Raw rows never cross the network, so a hot key costs one partial row per task.
+    Broadcasting is switched off to see the plan that large tables get.
+    """
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        df = getattr(reports, name)(spark, data_dir("sf0.01"))
+        plan = df._jdf.queryExecution().sparkPlan()
+    finally:
+        spark.conf.set(key, previous)
+    for path in _paths_to_scans(plan):
+        below_first_exchange = []
+        for node in reversed(path):
+            if "Exchange" in node:
+                break
+            below_first_exchange.append(node)
+        else:
+            continue
+        assert "HashAggregate" in below_first_exchange or "SortAggregate" in below_first_exchange, path
