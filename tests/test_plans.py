@@ -82,14 +82,8 @@ def test_rows_are_combined_before_any_exchange(spark, name):
     Raw rows never cross the network, so a hot key costs one partial row per task.
     Broadcasting is switched off to see the plan that large tables get.
     """
-    key = "spark.sql.autoBroadcastJoinThreshold"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "-1")
-    try:
-        df = getattr(reports, name)(spark, data_dir("sf0.01"))
-        plan = df._jdf.queryExecution().sparkPlan()
-    finally:
-        spark.conf.set(key, previous)
+    plan = planned_with_exchanges(spark, lambda: getattr(reports, name)(spark, data_dir("sf0.01")))
+    exchanges = 0
     for path in _paths_to_scans(plan):
         below_first_exchange = []
         for node in reversed(path):
@@ -98,4 +92,41 @@ def test_rows_are_combined_before_any_exchange(spark, name):
             below_first_exchange.append(node)
         else:
             continue
+        exchanges += 1
         assert "HashAggregate" in below_first_exchange or "SortAggregate" in below_first_exchange, path
+    assert exchanges > 0
+
+
+def planned_with_exchanges(spark, build):
+    """The physical plan with its exchanges in place, for large tables (no broadcast, no AQE)."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        return build()._jdf.queryExecution().executedPlan()
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+
+
+def test_plan_check_catches_raw_joins(spark):
+    from marketlens.sources.tables import read_table
+
+    folder = data_dir("sf0.01")
+    plan = planned_with_exchanges(
+        spark,
+        lambda: read_table(spark, folder, "order_items")
+        .join(read_table(spark, folder, "shop_orders"), "order_id")
+        .groupBy("seller_id")
+        .count(),
+    )
+    raw = 0
+    for path in _paths_to_scans(plan):
+        below = []
+        for node in reversed(path):
+            if "Exchange" in node:
+                raw += int("HashAggregate" not in below)
+                break
+            below.append(node)
+    assert raw == 2
