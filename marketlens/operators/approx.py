@@ -33,12 +33,14 @@ def approx_distinct(column: str, lg_k: int = SKETCH_LG_K):
 def approx_monthly_orders(orders: DataFrame, payments: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct paid delivered orders per purchase month: ``month, approx_orders``.
 
-    The set of months equals the exact monthly revenue's. Payments are reduced to their
-    distinct order ids (a semi join), so no payment row fans out.
+    The set of months equals the exact monthly revenue's. Both sides are reduced to distinct
+    (order, month) pairs and distinct paid order ids, combined map-side, before the semi join.
     """
-    paid_ids = payments.select("order_id").where(F.col("order_id").isNotNull())
-    delivered = orders.where(is_delivered()).select(
-        "order_id", month_label("purchase_timestamp").alias("month")
+    paid_ids = payments.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    delivered = (
+        orders.where(is_delivered())
+        .select("order_id", month_label("purchase_timestamp").alias("month"))
+        .distinct()
     )
     return (
         delivered.join(paid_ids, "order_id", "left_semi")
@@ -49,10 +51,15 @@ def approx_monthly_orders(orders: DataFrame, payments: DataFrame, lg_k: int = SK
 
 
 def approx_seller_distinct_orders(items: DataFrame, orders: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Estimated distinct delivered orders per seller (NULL seller one group), no minimum."""
-    delivered_ids = orders.where(is_delivered()).select("order_id")
+    """Estimated distinct delivered orders per seller (NULL seller one group), no minimum.
+
+    Lines and delivered orders are reduced to distinct (order, seller) pairs and distinct
+    order ids, combined map-side, before the semi join.
+    """
+    delivered_ids = orders.where(is_delivered()).select("order_id").distinct()
     return (
         items.select("order_id", "seller_id")
+        .distinct()
         .join(delivered_ids, "order_id", "left_semi")
         .groupBy("seller_id")
         .agg(approx_distinct("order_id", lg_k).alias("approx_orders"))

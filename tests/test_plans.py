@@ -75,7 +75,26 @@ def _paths_to_scans(node, path=()):
         yield from _paths_to_scans(children.apply(i), here)
 
 
-@pytest.mark.parametrize("name", ["seller_scorecard", "monthly_revenue", "delivery_by_state", "order_reconciliation"])
+COMBINED = [
+    "seller_scorecard",
+    "monthly_revenue",
+    "delivery_by_state",
+    "late_rate_by_state",
+    "state_delivery_trend",
+    "seller_late_rate",
+    "review_score_by_lateness",
+    "order_reconciliation",
+    "payment_mismatches",
+    "duplicate_order_ids",
+    "primary_key_violations",
+    "foreign_key_orphans",
+    "order_dedup_canonical",
+    "approx_monthly_orders",
+    "approx_seller_distinct_orders",
+]
+
+
+@pytest.mark.parametrize("name", COMBINED)
 def test_rows_are_combined_before_any_exchange(spark, name):
     """From each table scan, the first exchange is preceded by a partial aggregation.
 
@@ -85,6 +104,8 @@ def test_rows_are_combined_before_any_exchange(spark, name):
     plan = planned_with_exchanges(spark, lambda: getattr(reports, name)(spark, data_dir("sf0.01")))
     exchanges = 0
     for path in _paths_to_scans(plan):
+        if path[-1] == "ReusedExchange":
+            continue
         below_first_exchange = []
         for node in reversed(path):
             if "Exchange" in node:
