@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from marketlens.schema import (
@@ -43,7 +44,7 @@ def _stored(spark: SparkSession, target: str, table: str) -> DataFrame | None:
     path = os.path.join(target, table)
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         return None
 
 

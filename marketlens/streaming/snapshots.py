@@ -8,6 +8,7 @@ lands exactly once, and readers take the newest partition.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 BATCH = "batch_id"
@@ -25,11 +26,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Every batch's rows under ``path`` with their ``batch_id``; empty if nothing was written."""
+    """Every batch's rows under ``path`` with their ``batch_id``; empty if nothing was written.
+
+    Read with the snapshot's declared schema, so a folder holding only empty batches reads
+    as empty rather than failing schema inference.
+    """
+    full = f"{schema}, {BATCH} long"
     try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], f"{schema}, {BATCH} long")
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
 
 
 def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
