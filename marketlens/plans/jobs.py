@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.operators import alerts, kpis, rankings
 from marketlens.operators.orders import ORDER_COLUMNS, merge_orders
-from marketlens.session import checkpoint_root
+from marketlens.sources.catalog import publish_table
 
 KPI_NAMES = ("monthly_revenue", "delivery_by_state", "seller_scorecard", "category_performance", "weekly_late_rate")
 
@@ -51,6 +51,9 @@ def compute_kpis(
 def kpi_refresh(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> DataFrame:
     """Compute the five KPIs once and store each as ``<database>.<kpi_name>``, replacing it.
 
+    Each table is switched to its new version only once that version is fully written, so
+    dashboard readers never see a half-written KPI.
+
     The per-order delivered counts and review summaries feed two KPIs; they are computed
     once and kept (memory, spilling to disk; recomputed from their lineage if an executor
     is lost) until the five tables are written. Returns ``kpi_name, row_count`` read back
@@ -62,7 +65,7 @@ def kpi_refresh(spark: SparkSession, tables: dict[str, DataFrame], database: str
     )
     try:
         for name, frame in compute_kpis(tables, shared).items():
-            frame.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+            publish_table(frame, f"{database}.{name}")
     finally:
         for frame in shared:
             frame.unpersist()
@@ -141,13 +144,11 @@ def late_delivery_alert(
 def upsert_orders(spark: SparkSession, table: str, incoming: DataFrame) -> DataFrame:
     """Merge ``incoming`` order rows into the catalog table ``table`` by ``order_id``.
 
-    The merged rows are checkpointed to the shared checkpoint folder first, which cuts
-    their lineage from the stored table so that Spark can overwrite the table they were
-    computed from; a lost executor recomputes nothing from the old table. Rerunning with the
-    same incoming rows leaves the table unchanged.
+    The merged rows become a new version of the table (``publish_table``): the stored
+    version is only read, never overwritten, so a lost executor can always recompute from
+    it, and a failed run leaves the table unchanged. Rerunning with the same incoming rows
+    leaves the table's rows unchanged.
     """
-    checkpoint_root(spark)
     stored = spark.table(table).select(*ORDER_COLUMNS)
-    merged = merge_orders(stored, incoming).checkpoint(eager=True)
-    merged.write.mode("overwrite").format("parquet").saveAsTable(table)
+    publish_table(merge_orders(stored, incoming), table)
     return spark.table(table)

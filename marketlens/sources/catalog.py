@@ -1,7 +1,8 @@
 """Catalog tables and SQL over the marketplace model.
 
 ``create_tables`` declares the eight typed tables in a database; ``append_table`` adds rows
-to one by column name; ``register_views`` exposes a folder of tables to ``spark.sql`` so
+to one by column name; ``publish_table`` replaces a table's contents by switching it to a
+freshly written version; ``register_views`` exposes a folder of tables to ``spark.sql`` so
 that analysts can query the model in SQL and get the same lazily planned DataFrames.
 """
 
@@ -10,9 +11,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.schema import SCHEMAS, TABLES
+from marketlens.session import work_dir
 from marketlens.sources.tables import read_table
 
 
+def _quoted(table: str) -> str:
+    return ".".join(f"`{part}`" for part in table.split("."))
+
+
+def publish_table(df: DataFrame, table: str) -> str:
+    """Make ``df`` the contents of catalog table ``table``; returns the new version's folder.
+
+    The rows are written to a fresh folder below the shared checkpoint folder, and only
+    then is the table pointed at it, in one catalog update: a reader sees the old version
+    or the new one, never a partial table, and a job that fails part-way leaves the table
+    as it was. Frames already reading the old version keep reading it. Earlier versions
+    are left in place for readers in flight; nothing is deleted.
+    """
+    spark = df.sparkSession
+    location = work_dir(spark, "table-version")
+    df.write.parquet(location)
+    name = _quoted(table)
+    if spark.catalog.tableExists(table):
+        if spark.table(table).schema == spark.read.parquet(location).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {name}")
+            return location
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    return location
+
+
 def create_tables(spark: SparkSession, database: str, location: str | None = None) -> list[str]:
     """Create ``database`` and the eight empty typed Parquet tables in it (existing ones are kept)."""
     where = f" LOCATION '{location}'" if location else ""
