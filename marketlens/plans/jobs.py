@@ -89,8 +89,8 @@ def stored_dashboard(spark: SparkSession, database: str) -> dict[str, DataFrame]
     """Dashboard figures and rankings built from the stored KPIs only.
 
     Headline figures, slowest states, top categories by revenue and by score, the anonymized
-    worst sellers and the breaching weeks: every page reads the small stored tables, never
-    the order history.
+    worst sellers, the breaching weeks and the alert status: every page reads the small
+    stored tables, never the order history.
     """
     monthly = stored_kpi(spark, database, "monthly_revenue")
     by_state = stored_kpi(spark, database, "delivery_by_state")
@@ -104,6 +104,7 @@ def stored_dashboard(spark: SparkSession, database: str) -> dict[str, DataFrame]
         "top_categories_by_score": rankings.top_categories_by_score(top),
         "worst_sellers": rankings.anonymize_sellers(rankings.worst_sellers(scorecard)),
         "breaching_weeks": alerts.breaching_weeks(weekly),
+        "alert_status": alerts.alert_status(weekly),
     }
 
 

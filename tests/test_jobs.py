@@ -62,6 +62,7 @@ def test_dashboard_reads_stored_kpis(spark, scratch_dir):
     assert as_bag(pages["headlines"].collect()) == as_bag(reports.dashboard_headlines(spark, folder).collect())
     assert as_bag(pages["worst_sellers"].collect()) == as_bag(reports.worst_sellers_anonymized(spark, folder).collect())
     assert as_bag(pages["breaching_weeks"].collect()) == as_bag(reports.breaching_weeks(spark, folder).collect())
+    assert as_bag(pages["alert_status"].collect()) == as_bag(reports.alert_status(spark, folder).collect())
 
 
 def test_command_line_lists_and_runs(capsys):
