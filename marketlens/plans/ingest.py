@@ -21,7 +21,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from marketlens.schema import (
     FOREIGN_KEYS,
@@ -135,18 +135,21 @@ def load_extracts(spark: SparkSession, extracts: dict[str, DataFrame], target: s
     """Validate all eight extracts, then append them under ``target`` only if all are clean.
 
     Returns ``table_name, rows_read, bad_rows, loaded, rows_written`` per table. Tables are
-    written as Parquet folders ``<target>/<table>``, parents before children. Writes are
-    appends, so a failure part-way leaves earlier tables appended; their keys then make a
-    rerun refuse, as a keyed database would.
+    written as Parquet folders ``<target>/<table>``, parents before children; the rows each
+    append writes are counted by an observation on the write itself. Writes are appends, so
+    a failure part-way leaves earlier tables appended; their keys then make a rerun refuse,
+    as a keyed database would.
     """
     verdicts = validate_extracts(spark, extracts, target)
     loaded = all(bad == 0 for _, bad in verdicts.values())
+    written = {t: 0 for t in TABLES}
     if loaded:
         for table in TABLES:
-            extracts[table].write.mode("append").parquet(os.path.join(target, table))
-    rows = [
-        (t, verdicts[t][0], verdicts[t][1], loaded, verdicts[t][0] if loaded else 0) for t in TABLES
-    ]
+            seen = Observation(f"rows_written_{table}")
+            observed = extracts[table].observe(seen, F.count(F.lit(1)).alias("rows"))
+            observed.write.mode("append").parquet(os.path.join(target, table))
+            written[table] = seen.get["rows"]
+    rows = [(t, verdicts[t][0], verdicts[t][1], loaded, written[t]) for t in TABLES]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
