@@ -35,6 +35,7 @@ from marketlens.functions import (
     to_cents,
     week_label,
 )
+from marketlens.operators.skew import salted_join
 
 
 def delivered_multiplicity(orders: DataFrame) -> DataFrame:
@@ -245,10 +246,12 @@ def category_totals(
     translation: DataFrame,
     per_order: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """Every category's distinct delivered orders, item revenue and mean review score."""
-    lines = items.select("order_id", "product_id", "price").join(
-        product_categories(products, translation), "product_id"
-    )
+    """Every category's distinct delivered orders, item revenue and mean review score.
+
+    Category use is skewed, so lines meet their product's category through a salted join:
+    a product on a large share of all lines is spread over many tasks.
+    """
+    lines = salted_join(items.select("order_id", "product_id", "price"), product_categories(products, translation), "product_id")
     fanned = _fanned_lines(line_totals(lines, "category_name"), "category_name", orders, reviews, 2, per_order)
     return fanned.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("total_orders"),
