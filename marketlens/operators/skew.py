@@ -40,12 +40,16 @@ def salted_join(
     hot_limit: int = HOT_LIMIT,
     min_rows: int = HOT_MIN_ROWS,
     salts: int = SALTS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner equi-join of ``large`` and ``small`` on ``key`` that spreads hot keys over tasks.
+    """Equi-join of ``large`` and ``small`` on ``key`` (``inner`` or ``left``) that spreads hot keys.
 
     ``small`` should hold few rows per key (a dimension); its rows of hot keys are repeated
-    ``salts`` times, at most ``hot_limit * salts`` extra rows per row of a key.
+    ``salts`` times, at most ``hot_limit * salts`` extra rows per row of a key. With ``left``,
+    every ``large`` row is kept, matched or not, exactly as a plain left join keeps it.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
     hot = F.broadcast(hot_keys(large, key, hot_limit, min_rows).withColumn("_hot", F.lit(True)))
     large_cols = [c for c in large.columns if c != key]
     spread = F.abs(F.xxhash64(*[F.col(c) for c in large_cols] or [F.col(key)])) % F.lit(salts)
@@ -57,4 +61,4 @@ def salted_join(
         *small.columns,
         F.explode(F.when(F.col("_hot"), every_salt).otherwise(F.array(F.lit(0)))).alias("_salt"),
     )
-    return salted_large.join(salted_small, [key, "_salt"]).drop("_salt")
+    return salted_large.join(salted_small, [key, "_salt"], how).drop("_salt")

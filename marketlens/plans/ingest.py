@@ -33,12 +33,16 @@ from marketlens.schema import (
     TEXT_LIMITS,
     text_columns,
 )
+from marketlens.operators.skew import salted_join
 from marketlens.session import work_dir
 from marketlens.sources.csv_extract import read_extract
 from marketlens.sources.tables import read_table
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, bad_rows bigint, loaded boolean, rows_written bigint"
 
+# Parent tables that are dimensions: references to them can concentrate on a few keys.
+DIMENSIONS = ("customers", "products", "sellers")
+
 
 def _stored(spark: SparkSession, target: str, table: str) -> DataFrame | None:
     path = os.path.join(target, table)
@@ -85,7 +89,11 @@ def flag_bad_rows(
             .distinct()
             .withColumn(marker, F.lit(True))
         )
-        flagged = flagged.join(parents, column, "left")
+        if parent in DIMENSIONS:
+            # One seller or product can sit on a large share of the lines.
+            flagged = salted_join(flagged, parents, column, how="left")
+        else:
+            flagged = flagged.join(parents, column, "left")
         reasons.append(F.col(column).isNotNull() & F.col(marker).isNull())
     for column in REQUIRED_COLUMNS.get(table, ()):
         reasons.append(F.col(column).isNull())

@@ -21,9 +21,11 @@ def test_salted_join_equals_plain_join(spark):
         [("hot", "a"), ("hot", "b"), ("k1", "c"), ("k2", "d"), ("k2", "d"), ("nobody", "e"), (None, "f")],
         "k string, name string",
     )
-    for min_rows in (1, 100, 10**9):
-        got = salted_join(large, small, "k", min_rows=min_rows, salts=5).collect()
-        assert as_bag(got) == as_bag(large.join(small, "k").collect())
+    for how in ("inner", "left"):
+        expected = as_bag(large.join(small, "k", how).collect())
+        for min_rows in (1, 100, 10**9):
+            got = salted_join(large, small, "k", min_rows=min_rows, salts=5, how=how).collect()
+            assert as_bag(got) == expected
 
 
 def test_hot_set_is_bounded(spark):
