@@ -1,28 +1,27 @@
 """Approximate KPIs for very large order histories.
 
-Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``); quantiles use the
-Greenwald-Khanna sketch behind ``percentile_approx``. Both are mergeable aggregates, so
-only sketches cross the shuffle: no distinct pre-aggregation and no sort of the values, and
-a hot seller or state costs one sketch per task.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``), mergeable
+aggregates of which only sketches cross the shuffle: no distinct pre-aggregation, and a
+hot seller costs one sketch per task. Delivery-day quantiles need no sketch: day counts
+are small whole numbers, so a bounded histogram gives them exactly (see
+:func:`approx_delivery_quantiles_by_state`).
 
 A DataSketches HLL sketch starts as a short list of hashed values and only becomes a full
 register array once a group holds many values, so the many small sellers of a task ship a
 few bytes each while the few very large sellers ship a bounded array. (Spark's
 ``approx_count_distinct`` always ships the full array, about 13 KB per group and task at
 this accuracy.) With ``lg_k`` 14 the relative standard error is about 0.8%, so the stated
-5% bound sits six standard errors away; ``accuracy`` 10000 keeps quantile ranks within
-0.01% of n, inside the stated 1%.
+5% bound sits six standard errors away.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlens.functions import day_count, is_delivered, month_label
-from marketlens.operators.kpis import _customer_states
+from marketlens.operators.kpis import customer_state_copies
 
 SKETCH_LG_K = 14
-QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(column: str, lg_k: int = SKETCH_LG_K):
@@ -67,32 +66,54 @@ def approx_seller_distinct_orders(items: DataFrame, orders: DataFrame, lg_k: int
     )
 
 
-def approx_delivery_quantiles_by_state(
-    orders: DataFrame, customers: DataFrame, accuracy: int = QUANTILE_ACCURACY
-) -> DataFrame:
-    """Approximate median and 90th percentile of actual delivery days per customer state.
+def approx_delivery_quantiles_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Median and 90th percentile of actual delivery days per customer state.
 
-    ``state, total_orders, p50_days, p90_days``; ``total_orders`` is exact. Pairs follow the
-    delivery-by-state rule: delivered rows with delivery and purchase times, times each
-    customers row of the order's customer.
+    ``state, total_orders, p50_days, p90_days``, over the pairs of delivery by state (a
+    delivered row with delivery and purchase times, times each customers row of its
+    customer). Delivery days are small whole numbers, so each state's values fit in a
+    histogram of (day count, weight) whose size is bounded by the calendar span, not by the
+    data. The histogram is built from map-side-combined counts: (customer, days) counts
+    joined to (customer, state, copies), then summed per (state, days). A running sum over
+    each state's histogram picks the value at rank ``ceil(q * n)``: the exact quantile,
+    which is the value the approximation bound is measured from, at the cost of a sketch.
     """
     spans = orders.where(
         is_delivered()
         & F.col("delivered_customer_at").isNotNull()
         & F.col("purchase_timestamp").isNotNull()
     ).select("customer_id", day_count("delivered_customer_at", "purchase_timestamp").alias("days"))
-    paired = spans.join(_customer_states(customers), "customer_id")
+    per_customer = spans.groupBy("customer_id", "days").agg(F.count(F.lit(1)).alias("k"))
+    histogram = (
+        per_customer.join(customer_state_copies(customers), "customer_id")
+        .groupBy("state", "days")
+        .agg(F.sum(F.col("k") * F.col("m")).alias("w"))
+    )
+    by_state = Window.partitionBy("state")
+    running = by_state.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = histogram.select(
+        "state",
+        "days",
+        F.sum("w").over(running).alias("upto"),
+        F.sum("w").over(by_state).alias("n"),
+    )
+
+    def rank_of(tenths: int):
+        """``ceil(tenths / 10 * n)`` in exact integer arithmetic."""
+        return F.call_function("div", F.col("n") * F.lit(tenths) + F.lit(9), F.lit(10))
+
     return (
-        paired.groupBy("state")
+        ranked.groupBy("state")
         .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.percentile_approx("days", [0.5, 0.9], accuracy).alias("q"),
+            F.first("n").alias("total_orders"),
+            F.min(F.when(F.col("upto") >= rank_of(5), F.col("days"))).alias("p50_days"),
+            F.min(F.when(F.col("upto") >= rank_of(9), F.col("days"))).alias("p90_days"),
         )
         .select(
             "state",
-            "total_orders",
-            F.col("q")[0].cast("int").alias("p50_days"),
-            F.col("q")[1].cast("int").alias("p90_days"),
+            F.col("total_orders").cast("long").alias("total_orders"),
+            F.col("p50_days").cast("int").alias("p50_days"),
+            F.col("p90_days").cast("int").alias("p90_days"),
         )
         .orderBy(F.asc_nulls_first("state"))
     )

@@ -130,11 +130,6 @@ def _delivered_with_time(orders: DataFrame) -> DataFrame:
     return orders.where(is_delivered() & F.col("delivered_customer_at").isNotNull())
 
 
-def _customer_states(customers: DataFrame) -> DataFrame:
-    """``customer_id, state`` with the state upper-cased; one row per customers row."""
-    return customers.select("customer_id", F.upper("state").alias("state"))
-
-
 def customer_state_copies(customers: DataFrame) -> DataFrame:
     """``customer_id, state, m``: upper-cased state and how many customers rows carry it.
 

@@ -91,6 +91,7 @@ COMBINED = [
     "order_dedup_canonical",
     "approx_monthly_orders",
     "approx_seller_distinct_orders",
+    "approx_delivery_quantiles_by_state",
 ]
 
 
