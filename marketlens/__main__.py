@@ -21,10 +21,13 @@ from marketlens.session import build_session
 
 
 def _jobs(module) -> dict:
+    """Public functions of ``module`` that take exactly ``(spark, folder)``."""
     return {
         name: fn
         for name, fn in inspect.getmembers(module, inspect.isfunction)
-        if fn.__module__ == module.__name__ and not name.startswith("_")
+        if fn.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(fn).parameters) == ["spark", "folder"]
     }
 
 
