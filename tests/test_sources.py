@@ -142,3 +142,26 @@ def test_csv_manifest_load_matches_parquet_verdicts(spark, scratch_dir):
     from_csv = ingest.load_csv_manifest(spark, manifest, os.path.join(scratch_dir, "t1")).collect()
     from_parquet = ingest.load_extracts(spark, ingest.read_extracts(spark, folder), os.path.join(scratch_dir, "t2")).collect()
     assert as_bag(from_csv) == as_bag(from_parquet)
+
+
+def test_jdbc_round_trip_with_partitioned_read(spark):
+    """Append a table over JDBC and read it back in parallel range queries.
+
+    Uses Derby's embedded in-memory database, which lives inside this test's JVM: no
+    server and no port.
+    """
+    import uuid
+
+    from marketlens.sources.jdbc import append_jdbc_table, read_marketplace_table
+
+    url = f"jdbc:derby:memory:roundtrip_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    payments = read_table(spark, data_dir("odd"), "payments")
+    append_jdbc_table(payments, url, "payments", props, num_partitions=2)
+    back = read_marketplace_table(
+        spark, url, "payments", properties=props,
+        partition_column="payment_sequential", lower_bound=1, upper_bound=8, num_partitions=4,
+    )
+    assert back.rdd.getNumPartitions() == 4
+    assert back.schema == SCHEMAS["payments"]
+    assert as_bag(back.collect()) == as_bag(payments.collect())
