@@ -122,3 +122,15 @@ def test_late_arrivals_update_earlier_weeks(spark, folder, scratch_dir):
         later.get(week, 0) > count for earlier, later in zip(seen_weeks, seen_weeks[1:]) for week, count in earlier.items()
     )
     assert grew
+
+
+def test_stream_path_reads_file_or_folder_tables(spark, folder, scratch_dir):
+    from marketlens.sources.tables import stream_path
+
+    orders = read_table(spark, folder, "shop_orders")
+    orders.repartition(3).write.parquet(os.path.join(scratch_dir, "shop_orders.parquet"))
+    for source in (folder, scratch_dir):
+        monitor = LateRateMonitor(os.path.join(scratch_dir, f"monitor-{len(source)}"))
+        monitor.start(read_stream(spark, "shop_orders", stream_path(source, "shop_orders"))).awaitTermination()
+        expected = kpis.weekly_late_rate(orders).collect()
+        assert as_bag(monitor.current_rates(spark).collect()) == as_bag(expected)
