@@ -129,8 +129,8 @@ def test_stream_path_reads_file_or_folder_tables(spark, folder, scratch_dir):
 
     orders = read_table(spark, folder, "shop_orders")
     orders.repartition(3).write.parquet(os.path.join(scratch_dir, "shop_orders.parquet"))
-    for source in (folder, scratch_dir):
-        monitor = LateRateMonitor(os.path.join(scratch_dir, f"monitor-{len(source)}"))
+    for i, source in enumerate((folder, scratch_dir)):
+        monitor = LateRateMonitor(os.path.join(scratch_dir, f"monitor-{i}"))
         monitor.start(read_stream(spark, "shop_orders", stream_path(source, "shop_orders"))).awaitTermination()
         expected = kpis.weekly_late_rate(orders).collect()
         assert as_bag(monitor.current_rates(spark).collect()) == as_bag(expected)
