@@ -1,4 +1,8 @@
-"""The five marketplace KPIs and the per-state late rate.
+"""The five marketplace KPIs and the delivery reports built on the same rules.
+
+Monthly revenue, delivery by state, the seller scorecard, category performance and the
+weekly late rate, plus the late rate by state and by seller, the monthly delivery trend per
+state and review scores of late versus on-time orders.
 
 All of them keep delivered orders only (status ``delivered`` in any case). Results count
 rows as the tables hold them: a repeated order row, payment, line or review multiplies
@@ -6,12 +10,14 @@ the pairs it joins, exactly as an inner join of the raw tables would.
 
 Plan shape, chosen for very large, skewed tables:
 
-- No raw row is shuffled into a join. Every side is first folded with map-side partial
-  aggregation: payments, reviews and delivered-row counts to one row per ``order_id``;
-  lines to one row per (order, seller) or (order, category); delivered rows to one row per
-  (order, month); customer copies to one row per (customer, state). A hot order, seller,
-  customer or group of copies therefore costs one partial row per task, never a task
-  holding a third of the table.
+- No raw row is shuffled into a join on an order or customer key. Every side is first
+  folded with map-side partial aggregation: payments, reviews and delivered-row counts to
+  one row per ``order_id``; lines to one row per (order, seller) or (order, category);
+  delivered rows to one row per (order, month); customer copies to one row per (customer,
+  state). A hot order, seller, customer or group of copies therefore costs one partial row
+  per task, never a task holding a third of the table. The one raw join, lines to product
+  categories, is salted so that a hot product spreads over many tasks
+  (``marketlens.operators.skew``).
 - Repeats are carried as weights: a line total joined to an order with ``d`` delivered rows
   and ``r`` reviews counts ``d * max(r, 1)`` times, exactly as the joined raw rows would.
 - After the join, rows are already one per (group, order), so distinct order counts are a
