@@ -11,8 +11,9 @@ Each rule is a Spark job over the whole extract. The rules read only keys, refer
 required columns, the score and limited text, so each extract is first collapsed to its
 distinct combinations of those columns with a copy count, combined map-side: a group of
 exact copies, however large, becomes one weighted row, and free-text columns never cross
-the network. Key counts and parent keys are joined to those rows and the verdicts are
-summed with their weights. All eight verdict counts are computed by one Spark job and
+the network. Key counts and parent keys are joined to those rows (references to customers,
+products and sellers through a salted join, since one seller or product can hold a large
+share of the lines) and the verdicts are summed with their weights. All eight verdict counts are computed by one Spark job and
 reach the driver as sixteen numbers.
 """
 
