@@ -2,7 +2,7 @@
 
 Monthly revenue, delivery by state, the seller scorecard, category performance and the
 weekly late rate, plus the late rate by state and by seller, the monthly delivery trend per
-state and review scores of late versus on-time orders.
+state, review scores of late versus on-time orders and the monthly payment mix.
 
 All of them keep delivered orders only (status ``delivered`` in any case). Results count
 rows as the tables hold them: a repeated order row, payment, line or review multiplies
@@ -28,7 +28,7 @@ Plan shape, chosen for very large, skewed tables:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlens.functions import (
     day_count,
@@ -441,3 +441,47 @@ def state_delivery_trend(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("total_orders").cast("long").alias("total_orders"),
         half_up_ratio(F.col("s"), F.col("c"), 1).alias("actual_days"),
     ).orderBy(F.asc_nulls_first("state"), F.asc_nulls_first("month"))
+
+
+def payment_mix_by_month(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """How delivered orders pay, per purchase month and payment type.
+
+    Over the pairs of monthly revenue (each delivered order row with each payment row of its
+    order). Columns ``month, payment_type, payments, payment_value, value_pct,
+    avg_installments``: pair count, sum of ``payment_value``, its share of the month's value
+    (one place, exact; NULL when the month's value is 0 or NULL) and the mean of non-NULL
+    ``payment_installments`` (two places, exact). Payments are combined per (order, type) and
+    delivered rows per (order, month) before the join; the share uses a window over one
+    month's few payment types.
+    """
+    per_type = payments.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.sum(to_cents(F.col("payment_value"))).alias("cents"),
+        F.sum(F.col("payment_installments").cast("long")).alias("inst"),
+        F.count("payment_installments").alias("inst_n"),
+    )
+    delivered = (
+        orders.where(is_delivered())
+        .groupBy("order_id", month_label("purchase_timestamp").alias("month"))
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+    k = F.col("k")
+    mix = (
+        delivered.join(per_type, "order_id")
+        .groupBy("month", "payment_type")
+        .agg(
+            F.sum(k * F.col("cnt")).alias("payments"),
+            F.sum(k * F.col("cents")).alias("cents"),
+            F.sum(k * F.col("inst")).alias("inst"),
+            F.sum(k * F.col("inst_n")).alias("inst_n"),
+        )
+    )
+    month_total = F.sum("cents").over(Window.partitionBy("month"))
+    return mix.select(
+        "month",
+        "payment_type",
+        F.col("payments").cast("long").alias("payments"),
+        from_cents(F.col("cents")).alias("payment_value"),
+        half_up_ratio(F.col("cents") * F.lit(100), month_total, 1).alias("value_pct"),
+        half_up_ratio(F.col("inst"), F.col("inst_n"), 2).alias("avg_installments"),
+    ).orderBy(F.asc_nulls_first("month"), F.desc_nulls_last("payment_value"), F.asc_nulls_first("payment_type"))

@@ -83,6 +83,11 @@ def state_delivery_trend(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.state_delivery_trend(*read_tables(spark, folder, "shop_orders", "customers"))
 
 
+def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows, value, value share and mean installments per month and payment type."""
+    return kpis.payment_mix_by_month(*read_tables(spark, folder, "shop_orders", "payments"))
+
+
 # Order facts ----------------------------------------------------------------------------
 
 

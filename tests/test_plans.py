@@ -92,6 +92,7 @@ COMBINED = [
     "approx_monthly_orders",
     "approx_seller_distinct_orders",
     "approx_delivery_quantiles_by_state",
+    "payment_mix_by_month",
 ]
 
 
