@@ -140,22 +140,28 @@ def validate_extracts(
     return {r["table_name"]: (r["rows_read"], r["bad_rows"]) for r in verdicts.collect()}
 
 
-def load_extracts(spark: SparkSession, extracts: dict[str, DataFrame], target: str) -> DataFrame:
+def load_extracts(
+    spark: SparkSession, extracts: dict[str, DataFrame], target: str, staged: bool = False
+) -> DataFrame:
     """Validate all eight extracts, then append them under ``target`` only if all are clean.
 
     Returns ``table_name, rows_read, bad_rows, loaded, rows_written`` per table. Tables are
     written as Parquet folders ``<target>/<table>``, parents before children; the rows each
-    append writes are counted by an observation on the write itself. Writes are appends, so
-    a failure part-way leaves earlier tables appended; their keys then make a rerun refuse,
-    as a keyed database would.
+    append writes are counted by an observation on the write itself. All eight tables are
+    first staged as Parquet in a fresh folder, so a failure while reading or converting the
+    extracts leaves the target untouched; the appends then only copy staged files. Pass
+    ``staged=True`` when the frames already read staged Parquet. A failure
+    during the appends can still leave earlier tables appended; their keys then make a
+    rerun refuse, as a keyed database would.
     """
     verdicts = validate_extracts(spark, extracts, target)
     loaded = all(bad == 0 for _, bad in verdicts.values())
     written = {t: 0 for t in TABLES}
     if loaded:
+        sources = extracts if staged else stage_extracts(spark, extracts, work_dir(spark, "load-staging"))
         for table in TABLES:
             seen = Observation(f"rows_written_{table}")
-            observed = extracts[table].observe(seen, F.count(F.lit(1)).alias("rows"))
+            observed = sources[table].observe(seen, F.count(F.lit(1)).alias("rows"))
             observed.write.mode("append").parquet(os.path.join(target, table))
             written[table] = seen.get["rows"]
     rows = [(t, verdicts[t][0], verdicts[t][1], loaded, written[t]) for t in TABLES]
@@ -197,4 +203,4 @@ def load_csv_manifest(spark: SparkSession, manifest: dict[str, str], target: str
     The typed extracts are staged in a fresh folder below the shared checkpoint folder.
     """
     staged = stage_extracts(spark, read_csv_extracts(spark, manifest), work_dir(spark, "extract-staging"))
-    return load_extracts(spark, staged, target)
+    return load_extracts(spark, staged, target, staged=True)
