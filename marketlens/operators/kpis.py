@@ -41,7 +41,7 @@ from marketlens.functions import (
     to_cents,
     week_label,
 )
-from marketlens.operators.skew import salted_join
+from marketlens.operators.skew import spread_join
 
 
 def delivered_multiplicity(orders: DataFrame) -> DataFrame:
@@ -252,7 +252,8 @@ def category_totals(
     Category use is skewed, so lines meet their product's category through a salted join:
     a product on a large share of all lines is spread over many tasks.
     """
-    lines = salted_join(items.select("order_id", "product_id", "price"), product_categories(products, translation), "product_id")
+    priced = items.select("order_id", "order_item_id", "product_id", "price")  # the line number tells copies of a line apart
+    lines = spread_join(priced, product_categories(products, translation), "product_id")
     fanned = _fanned_lines(line_totals(lines, "category_name"), "category_name", orders, reviews, 2, per_order)
     return fanned.groupBy("category_name").agg(
         F.count(F.lit(1)).alias("total_orders"),

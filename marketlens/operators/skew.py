@@ -1,64 +1,53 @@
 """Joins that stay balanced when a few keys hold a large share of the rows.
 
-A sort-merge join sends every row of a key to one task, so a product that appears on a
-third of all order lines would make one task do a third of the work. ``salted_join``
-finds the hottest keys with a grouped count (partial aggregation, one row per key) and a
-top-k cut, so the hot set has at most ``hot_limit`` rows: a proven bound, which makes it
-safe to broadcast. Rows of hot keys on the large side get a salt from 0 to ``salts - 1``;
-the small side's rows of hot keys are repeated once per salt, and the join runs on
-(key, salt). Every large row still meets exactly the small rows of its key, so the result
-is unchanged, but a hot key is spread over ``salts`` tasks. Keys below the threshold join
-as usual (salt 0), so no row is dropped or sampled.
+A sort-merge join sends every row of a key to one task, so a product that appears on a third of
+all order lines would make one task do a third of the work. ``spread_join`` counts the rows of
+each key and compares them with an even share: all rows divided by the number of shuffle
+partitions. A key that holds several shares is spread over as many tasks: its rows on the large
+side get a salt, and its rows on the small side are repeated once for each salt. Every large row
+still meets exactly the small rows of its key.
+
+Fewer keys than there are partitions can hold more than an even share, so the table of hot keys
+is small enough to broadcast whatever the data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-HOT_LIMIT = 1000
-HOT_MIN_ROWS = 200_000
-SALTS = 32
 
-
-def hot_keys(df: DataFrame, key: str, hot_limit: int = HOT_LIMIT, min_rows: int = HOT_MIN_ROWS) -> DataFrame:
-    """At most ``hot_limit`` values of ``key`` held by ``min_rows`` rows or more, hottest first."""
+def hot_keys(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """Keys that hold more than an even share of the rows, and ``_salts``: over how many tasks to spread each."""
+    tasks = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    present = df.dropna(subset=keys).select(*keys)
+    share = present.agg((F.count(F.lit(1)) / F.lit(tasks)).alias("_share"))
     return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+        present.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= F.lit(min_rows))
-        .orderBy(F.desc("_rows"), F.asc(key))
-        .limit(hot_limit)
-        .select(key)
+        .join(F.broadcast(share), F.col("_rows") > F.col("_share"))
+        .select(*keys, F.ceil(F.col("_rows") / F.col("_share")).cast("int").alias("_salts"))
     )
 
 
-def salted_join(
-    large: DataFrame,
-    small: DataFrame,
-    key: str,
-    hot_limit: int = HOT_LIMIT,
-    min_rows: int = HOT_MIN_ROWS,
-    salts: int = SALTS,
-    how: str = "inner",
+def spread_join(
+    large: DataFrame, small: DataFrame, keys: str | list[str], how: str = "inner", hot: DataFrame | None = None
 ) -> DataFrame:
-    """Equi-join of ``large`` and ``small`` on ``key`` (``inner`` or ``left``) that spreads hot keys.
+    """Equi-join of ``large`` and ``small`` on ``keys`` (``inner`` or ``left``) that spreads hot keys.
 
-    ``small`` should hold few rows per key (a dimension); its rows of hot keys are repeated
-    ``salts`` times, at most ``hot_limit * salts`` extra rows per row of a key. With ``left``,
-    every ``large`` row is kept, matched or not, exactly as a plain left join keeps it.
+    ``small`` should hold few rows per key, as its rows of hot keys are repeated. The salt is a hash
+    of the other columns of ``large``, so these should tell rows apart. ``hot`` may give the hot keys
+    (see :func:`hot_keys`) where ``large`` is costly to count.
     """
     if how not in ("inner", "left"):
-        raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
-    hot = F.broadcast(hot_keys(large, key, hot_limit, min_rows).withColumn("_hot", F.lit(True)))
-    large_cols = [c for c in large.columns if c != key]
-    spread = F.abs(F.xxhash64(*[F.col(c) for c in large_cols] or [F.col(key)])) % F.lit(salts)
-    salted_large = large.join(hot, key, "left").select(
-        *large.columns, F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int").alias("_salt")
+        raise ValueError(f"spread_join supports inner and left joins, not {how!r}")
+    keys = [keys] if isinstance(keys, str) else keys
+    hot = F.broadcast(hot if hot is not None else hot_keys(large, keys))
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    others = [F.col(c) for c in large.columns if c not in keys] or [F.lit(0)]
+    salted_large = large.join(hot, keys, "left").select(
+        *large.columns, F.pmod(F.xxhash64(*others), salts).cast("int").alias("_salt")
     )
-    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-    salted_small = small.join(hot, key, "left").select(
-        *small.columns,
-        F.explode(F.when(F.col("_hot"), every_salt).otherwise(F.array(F.lit(0)))).alias("_salt"),
+    salted_small = small.join(hot, keys, "left").select(
+        *small.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
-    return salted_large.join(salted_small, [key, "_salt"], how).drop("_salt")
+    return salted_large.join(salted_small, [*keys, "_salt"], how).drop("_salt")

@@ -34,7 +34,7 @@ from marketlens.schema import (
     TEXT_LIMITS,
     text_columns,
 )
-from marketlens.operators.skew import salted_join
+from marketlens.operators.skew import hot_keys, spread_join
 from marketlens.session import work_dir
 from marketlens.sources.csv_extract import read_extract
 from marketlens.sources.tables import read_table
@@ -92,7 +92,7 @@ def flag_bad_rows(
         )
         if parent in DIMENSIONS:
             # One seller or product can sit on a large share of the lines.
-            flagged = salted_join(flagged, parents, column, how="left")
+            flagged = spread_join(flagged, parents, column, how="left", hot=hot_keys(df, [column]))
         else:
             flagged = flagged.join(parents, column, "left")
         reasons.append(F.col(column).isNotNull() & F.col(marker).isNull())

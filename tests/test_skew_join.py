@@ -1,14 +1,14 @@
-"""The salted join returns exactly the plain join and bounds what it broadcasts."""
+"""The salted join returns exactly the plain join, spreads hot keys and bounds what it broadcasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from marketlens.operators.skew import hot_keys, salted_join
+from marketlens.operators.skew import hot_keys, spread_join
 from tests.helpers import as_bag
 
 
-def test_salted_join_equals_plain_join(spark):
+def test_spread_join_equals_plain_join(spark):
     # Made-up lines: a third of them on one key, a NULL key and keys without a partner.
     large = spark.range(9000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot"))
@@ -23,12 +23,18 @@ def test_salted_join_equals_plain_join(spark):
     )
     for how in ("inner", "left"):
         expected = as_bag(large.join(small, "k", how).collect())
-        for min_rows in (1, 100, 10**9):
-            got = salted_join(large, small, "k", min_rows=min_rows, salts=5, how=how).collect()
-            assert as_bag(got) == expected
+        for partitions in (1, 4, 300):
+            hot = hot_keys(large, ["k"], partitions)
+            assert as_bag(spread_join(large, small, "k", how, hot).collect()) == expected
+        assert as_bag(spread_join(large, small, "k", how).collect()) == expected
 
 
-def test_hot_set_is_bounded(spark):
+def test_hot_key_gets_a_salt_for_each_even_share(spark):
+    df = spark.range(1000).select(F.when(F.col("id") < 500, F.lit(0)).otherwise(F.col("id")).alias("k"))
+    assert [tuple(r) for r in hot_keys(df, ["k"], 10).collect()] == [(0, 5)]
+
+
+def test_fewer_hot_keys_than_partitions(spark):
     df = spark.range(5000).select((F.col("id") % 50).cast("string").alias("k"))
-    assert hot_keys(df, "k", hot_limit=7, min_rows=1).count() == 7
-    assert hot_keys(df, "k", hot_limit=7, min_rows=101).count() == 0
+    assert hot_keys(df, ["k"], 50).count() == 0
+    assert hot_keys(df, ["k"], 51).count() == 50
