@@ -6,15 +6,16 @@ The join is exact and works by prefix filtering:
    representative from then on.
 2. The n-grams of a set are put in one global order, rare ones first. Two sets that are similar
    enough must share an n-gram among the first few of each, so only these prefixes are joined.
-   How rare an n-gram is comes from counts over all documents in a fixed number of hash buckets;
-   the order only decides how many candidates there are, not which pairs are found.
+   How rare an n-gram is comes from counts over all documents in a fixed number of hash buckets:
+   n-grams in unusually full buckets are frequent and come last, and the others go by how rare
+   their words are. The order only decides how many candidates there are, not which pairs are found.
 3. Candidates must pass a length filter, a positional filter (what is left of both sets after the
    shared n-gram must suffice) and a suffix filter (counts of the sets' n-grams in a few hash
    ranges differ no more than the sets may).
 4. The rest are verified on the whole sets, each pair once.
 
-To find groups, not all pairs of a large group are needed. First each prefix n-gram's documents
-are compared with one of them only. After that, just pairs in groups not joined yet are left, and
+To find groups, not all pairs of a large group are needed. First each document is compared, for
+each n-gram of its prefix, with one document of its own size and one of each size just above. After that, just pairs in groups not joined yet are left, and
 these are all verified, so no link between two groups is lost.
 """
 
@@ -34,45 +35,57 @@ from marketlens.session import work_dir
 
 FREQUENCY_BITS = 18
 ID_BITS = 20
-RANGES = 32
+RANGES = 64
+NEXT_SIZES = 3
 
 
-def ngram_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    """The sorted distinct hashes of each row's word n-grams; a shorter text is one n-gram, an empty one has none."""
+def ngram_sets(texts: pa.Array, words: int, weights: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray | None]]:
+    """The sorted distinct hashes of each row's word n-grams; a shorter text is one n-gram, an empty one has none.
+
+    With ``weights`` (of words by hash bucket), also the total weight of each n-gram's words.
+    """
     hashes, bounds = word_hashes(texts)
-    grams = np.zeros(max(len(hashes) - words + 1, 0), dtype=np.uint64)
+    count = max(len(hashes) - words + 1, 0)
+    grams = np.zeros(count, dtype=np.uint64)
     for i in range(words):
-        grams = mix(grams + hashes[i : i + len(grams)])
+        grams = mix(grams + hashes[i : i + count])
+    if weights is not None:
+        each = weights[_buckets(hashes)]
+        weights = sum((each[i : i + count] for i in range(words)), np.zeros(count, dtype=each.dtype))
     sets = []
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
         if b - a >= words or b == a:
-            sets.append(np.unique(grams[a : max(a, b - words + 1)]))
+            own, first = np.unique(grams[a : max(a, b - words + 1)], return_index=True)
+            sets.append((own, None if weights is None else weights[a + first]))
         else:
             whole = np.zeros(1, dtype=np.uint64)
             for i in range(a, b):
                 whole = mix(whole + hashes[i : i + 1])
-            sets.append(whole)
+            sets.append((whole, None if weights is None else np.zeros(1, dtype=weights.dtype)))
     return sets
 
 
-def _buckets(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
 
-def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """How many n-grams of all documents fall into each of 2**18 hash buckets."""
+def frequencies(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many n-grams, and how many words, of all documents fall into each of 2**18 hash buckets."""
+    buckets = 1 << FREQUENCY_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
+        total = np.zeros(2 * buckets, dtype=np.int64)
         for batch in small_batches(batches):
-            total += np.bincount(_buckets(np.concatenate(ngram_sets(batch.column("text"), words))), minlength=len(total))
+            grams = np.concatenate([own for own, _ in ngram_sets(batch.column("text"), words)])
+            total[:buckets] += np.bincount(_buckets(grams), minlength=buckets)
+            total[buckets:] += np.bincount(_buckets(word_hashes(batch.column("text"))[0]), minlength=buckets)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
 
     counted = id_and_text(docs).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    table, found = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64), counted.toArrow()
+    table, found = np.zeros(2 * buckets, dtype=np.int64), counted.toArrow()
     table[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
-    return table
+    return table[:buckets], table[buckets:]
 
 
 def set_summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -81,14 +94,18 @@ def set_summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     Equal sets have equal keys. ``prefix`` holds the n-grams that a set must share one of with any
     set at least ``percent`` similar, rare ones first. ``ranges`` counts the set by hash range.
     """
-    frequencies = docs.sparkSession.sparkContext.broadcast(ngram_frequencies(docs, words))
+    gram_counts, word_counts = frequencies(docs, words)
+    usual = gram_counts.mean() + 5 * np.sqrt(gram_counts.mean()) + 1
+    excess = np.ceil(np.log2(np.maximum(gram_counts / usual, 1))).astype(np.int8)
+    shared = docs.sparkSession.sparkContext.broadcast((excess, np.log2(word_counts + 1).astype(np.float32)))
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        excess, weights = shared.value
         for batch in small_batches(batches):
             rows = []
-            for grams in ngram_sets(batch.column("text"), words):
+            for grams, weight in ngram_sets(batch.column("text"), words, weights):
                 size = len(grams)
-                order = np.lexsort((grams, frequencies.value[_buckets(grams)]))
+                order = np.lexsort((grams, weight, excess[_buckets(grams)]))
                 first = order[: size - -(-percent * size // 100) + 1] if size else order
                 keys = [int(mix(grams ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for salt in (1, 2)]
                 ranges = np.bincount((grams & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
@@ -112,16 +129,17 @@ def _fits(percent: int) -> Column:
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) at least ``percent`` similar, after the suffix filter and on whole sets."""
+def _near(percent: int) -> Column:
+    """Suffix filter for ``a`` and ``b``: the sets differ by no less than their counts by hash range do."""
+    apart = F.aggregate(F.zip_with("a.ranges", "b.ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
+    return apart * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b``) that are at least ``percent`` similar, compared on whole sets."""
     spark = pairs.sparkSession
-    for side in ("a", "b"):
-        one = sets.select(F.col("doc_id").alias(side), F.col("ranges").alias(f"ranges_{side}"), F.col("size").alias(f"size_{side}"))
-        pairs = pairs.join(one, side)
-    apart = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
-    room = (F.col("size_a") + F.col("size_b")) * (100 - percent)
     folder = work_dir(spark, "candidate-pairs")
-    pairs.where(apart * (100 + percent) <= room).select("a", "b").write.parquet(folder)
+    pairs.write.parquet(folder)
     pairs = spark.read.schema("a long, b long").parquet(folder)
 
     # A bitmap of bounded size finds most documents that no pair needs before their sets leave the task.
@@ -136,7 +154,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, per
         for batch in batches:
             batch = batch.filter(pa.array(bits[batch.column("bit").to_numpy()]))
             for part in small_batches([batch]):
-                grams = pa.array([g.tobytes() for g in ngram_sets(part.column("text"), words)], pa.binary())
+                grams = pa.array([g.tobytes() for g, _ in ngram_sets(part.column("text"), words)], pa.binary())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), grams], ["doc_id", "grams"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,22 +199,28 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     )
     sets = stored(sets, "sets")
     entries = sets.select("doc_id", "size", F.posexplode("prefix").alias("place", "gram"))
-    firsts = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("size", "doc_id", "place")).alias("first"))
-    shared = stored(entries.join(firsts.where("n > 1").drop("n"), "gram"), "shared")
+    several = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
+    shared = stored(entries.join(several, "gram"), "shared")
 
-    to_first = shared.alias("b").select("b.*", F.col("first").alias("a")).where("a.doc_id <> doc_id")
-    to_first = to_first.select(F.struct("size", "place", "doc_id").alias("b"), "a").where(_fits(percent))
     pair = [F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")]
-    near_first = to_first.select(*pair).distinct()
-    links = stored(_similar(near_first, sets, docs, words, percent), "first-links")
+    ranges = sets.select("doc_id", "ranges")
+    firsts = shared.groupBy("gram", "size").agg(F.min(F.struct("doc_id", "place", "size")).alias("a"))
+    sizes = F.explode(F.sequence("size", F.col("size") + NEXT_SIZES)).alias("size")
+    to_first = shared.select("gram", F.struct("doc_id", "place", "size").alias("b"), sizes).join(firsts, ["gram", "size"])
+    near_first = to_first.where((F.col("a.doc_id") != F.col("b.doc_id")) & _fits(percent)).select(*pair).distinct()
+    sides = [sets.select(F.col("doc_id").alias(side), F.struct("size", "ranges").alias(f"set_{side}")) for side in ("a", "b")]
+    near_first = near_first.join(sides[0], "a").join(sides[1], "b").select(F.struct("a", "set_a.*").alias("a"), F.struct("b", "set_b.*").alias("b"))
+    near_first = stored(near_first.where(_near(percent)).select("a.a", "b.b"), "near-first")
+    links = stored(_similar(near_first, docs, words, percent), "first-links")
     groups = connected_components(links)
 
-    apart = shared.drop("first").join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    apart = shared.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     split = apart.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = stored(apart.join(split.select("gram"), "gram"), "apart")
-    rest = apart.alias("a").join(apart.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") < F.col("b.group")) & _fits(percent))
+    apart = stored(apart.join(split.select("gram"), "gram").join(ranges, "doc_id"), "apart")
+    different = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") < F.col("b.group"))
+    rest = apart.alias("a").join(apart.alias("b"), different & _fits(percent) & _near(percent))
     rest = rest.select(*pair).distinct().join(near_first, ["a", "b"], "left_anti")
-    links = links.unionByName(_similar(rest, sets, docs, words, percent))
+    links = links.unionByName(_similar(rest, docs, words, percent))
     groups = connected_components(links)
 
     grouped = sets.select(*keys, "doc_id").join(groups, "doc_id", "left")
