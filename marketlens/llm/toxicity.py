@@ -16,6 +16,7 @@ Training reads at most ``LABELLED_ROWS`` labelled documents; scoring covers ever
 from __future__ import annotations
 
 import os
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -130,13 +131,29 @@ def train(labelled: DataFrame, rows: int = LABELLED_ROWS) -> ToxicityModel:
 
     Rows without a label or id are left out. Without toxic examples every document scores below 0.5.
     """
-    sample = labelled.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select(
-        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("order")
+    usable = labelled.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
+    order = F.xxhash64("doc_id").alias("order")
+    chosen = usable.select("doc_id", order).orderBy("order", "doc_id").limit(rows).select("doc_id").distinct()  # ids only
+    sample = usable.join(F.broadcast(chosen), "doc_id").select(
+        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"), order
     )
-    table = sample.orderBy("order").limit(rows).toArrow().combine_chunks()
-    if not table.num_rows:
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if batches:
+            model = _learn(pa.Table.from_batches(batches).sort_by([("order", "ascending"), ("text", "ascending")]))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    # One task learns from the bounded sample; only the model comes to the driver.
+    models = sample.repartition(1).mapInArrow(learn, "model binary").collect()
+    if not models:
         return ToxicityModel(b" " * 64, b" " * 64, np.zeros(0, np.uint64), np.array([-5.0, 0.0, 0.0]))
-    texts, toxic = table.column("text").combine_chunks(), table.column("toxic").to_numpy()
+    return pickle.loads(models[0].model)
+
+
+def _learn(table: pa.Table) -> ToxicityModel:
+    """Dictionaries from two thirds of the labelled texts, and the weights of the score from the rest."""
+    texts, toxic = table.column("text").cast(pa.large_string()).combine_chunks(), table.column("toxic").to_numpy()
     calibrate = np.arange(len(toxic)) % 3 == 0
     bad, good = (_surroundings(texts.filter(pa.array(~calibrate & (toxic == label)))) for label in (1, 0))
     bad_total, good_total = sum(n for n, _ in bad.values()), sum(n for n, _ in good.values())
