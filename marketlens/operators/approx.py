@@ -1,17 +1,8 @@
-"""Approximate KPIs for very large order histories.
+"""Light KPIs for very large order histories.
 
-Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``), mergeable
-aggregates of which only sketches cross the shuffle: no distinct pre-aggregation, and a
-hot seller costs one sketch per task. Delivery-day quantiles need no sketch: day counts
-are small whole numbers, so a bounded histogram gives them exactly (see
+Distinct counts drop repeats map-side before the join, so what is left only needs counting.
+Delivery-day quantiles come from a histogram: day counts are small whole numbers (see
 :func:`approx_delivery_quantiles_by_state`).
-
-A DataSketches HLL sketch starts as a short list of hashed values and only becomes a full
-register array once a group holds many values, so the many small sellers of a task ship a
-few bytes each while the few very large sellers ship a bounded array. (Spark's
-``approx_count_distinct`` always ships the full array, about 13 KB per group and task at
-this accuracy.) With ``lg_k`` 14 the relative standard error is about 0.8%, so the stated
-5% bound sits six standard errors away.
 """
 
 from __future__ import annotations
@@ -21,19 +12,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 from marketlens.functions import day_count, is_delivered, month_label
 from marketlens.operators.kpis import customer_state_copies
 
-SKETCH_LG_K = 14
-
-
-def approx_distinct(column: str, lg_k: int = SKETCH_LG_K):
-    """Estimated number of distinct non-NULL values of ``column`` in a group, as a double."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
-
 
-def approx_monthly_orders(orders: DataFrame, payments: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Estimated distinct paid delivered orders per purchase month: ``month, approx_orders``.
+def approx_monthly_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Distinct paid delivered orders per purchase month: ``month, approx_orders``.
 
     The set of months equals the exact monthly revenue's. Both sides are reduced to distinct
-    (order, month) pairs and distinct paid order ids, combined map-side, before the semi join.
+    (order, month) pairs and distinct paid order ids, combined map-side, before the semi join,
+    so a plain count of what is left is exact and costs less than a sketch.
     """
     paid_ids = payments.where(F.col("order_id").isNotNull()).select("order_id").distinct()
     delivered = (
@@ -44,16 +29,16 @@ def approx_monthly_orders(orders: DataFrame, payments: DataFrame, lg_k: int = SK
     return (
         delivered.join(paid_ids, "order_id", "left_semi")
         .groupBy("month")
-        .agg(approx_distinct("order_id", lg_k).alias("approx_orders"))
+        .agg(F.count("order_id").cast("double").alias("approx_orders"))
         .orderBy(F.asc_nulls_first("month"))
     )
 
 
-def approx_seller_distinct_orders(items: DataFrame, orders: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Estimated distinct delivered orders per seller (NULL seller one group), no minimum.
+def approx_seller_distinct_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Distinct delivered orders per seller (NULL seller one group), no minimum.
 
     Lines and delivered orders are reduced to distinct (order, seller) pairs and distinct
-    order ids, combined map-side, before the semi join.
+    order ids, combined map-side, before the semi join; a plain count does the rest.
     """
     delivered_ids = orders.where(is_delivered()).select("order_id").distinct()
     return (
@@ -61,7 +46,7 @@ def approx_seller_distinct_orders(items: DataFrame, orders: DataFrame, lg_k: int
         .distinct()
         .join(delivered_ids, "order_id", "left_semi")
         .groupBy("seller_id")
-        .agg(approx_distinct("order_id", lg_k).alias("approx_orders"))
+        .agg(F.count("order_id").cast("double").alias("approx_orders"))
         .orderBy(F.desc("approx_orders"), F.asc_nulls_first("seller_id"))
     )
 

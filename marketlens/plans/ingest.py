@@ -49,7 +49,9 @@ def _stored(spark: SparkSession, target: str, table: str) -> DataFrame | None:
     path = os.path.join(target, table)
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

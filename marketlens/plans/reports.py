@@ -12,18 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import alerts, approx, audits, constraints, kpis, orders, rankings
 from marketlens.schema import TABLES
-from marketlens.session import prepare_for_skew
 from marketlens.sources import tables as _tables
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of ``folder``, with the session prepared for skewed joins."""
-    return _tables.read_table(prepare_for_skew(spark), folder, name)
+    return _tables.read_table(spark, folder, name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables of ``folder``, with the session prepared for skewed joins."""
-    return _tables.read_tables(prepare_for_skew(spark), folder, *names)
+    return _tables.read_tables(spark, folder, *names)
 
 
 # KPIs ---------------------------------------------------------------------------------

@@ -44,25 +44,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-# Settings that only change how a plan executes, never its result. Jobs switch on the
-# skew handling below unless the session already decided on it: a hot order id in the
-# order-line joins is then split across tasks even though the split costs one more
-# exchange before the (seller, order) aggregation that follows the join.
-SKEW_SETTINGS: dict[str, str] = {
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
-
-def prepare_for_skew(spark: SparkSession) -> SparkSession:
-    """Enable skewed-join splitting unless the session set these options explicitly."""
-    explicit = spark.sparkContext.getConf()
-    for key, value in SKEW_SETTINGS.items():
-        if not explicit.contains(key) and spark.conf.get(key, None) != value:
-            spark.conf.set(key, value)
-    return spark
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 

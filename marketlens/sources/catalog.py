@@ -26,7 +26,8 @@ def publish_table(df: DataFrame, table: str) -> str:
     then is the table pointed at it, in one catalog update: a reader sees the old version
     or the new one, never a partial table, and a job that fails part-way leaves the table
     as it was. Frames already reading the old version keep reading it. Earlier versions
-    are left in place for readers in flight; nothing is deleted.
+    are left in place for readers in flight; nothing is deleted. If the table has other
+    columns, this raises ``ValueError`` and leaves it alone.
     """
     spark = df.sparkSession
     location = work_dir(spark, "table-version")
@@ -37,7 +38,7 @@ def publish_table(df: DataFrame, table: str) -> str:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             spark.sql(f"REFRESH TABLE {name}")
             return location
-        spark.sql(f"DROP TABLE {name}")
+        raise ValueError(f"{table} has other columns than the new rows; the table is left as it was")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
     return location
 

@@ -205,7 +205,8 @@ class MonthlyRevenueMonitor:
         sums_path, counts_path = self._path("month_sums"), self._path("month_orders")
         return [
             _start(sums, "monthly_revenue_sums", self._path("checkpoint_sums"),
-                   lambda df, b: snapshots.write_batch(df, sums_path, b), available_now),
+                   lambda df, b: snapshots.write_batch(df, sums_path, b), available_now,
+                   state_partitions=None),
             _start(counts, "monthly_revenue_orders", self._path("checkpoint_orders"),
                    lambda df, b: snapshots.write_batch(df, counts_path, b), available_now,
                    state_partitions=None),

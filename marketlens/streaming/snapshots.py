@@ -34,7 +34,9 @@ def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
     full = f"{schema}, {BATCH} long"
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

@@ -36,9 +36,8 @@ def spark():
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
         "spark.driver.memory": "4g",
     }
+    extra["spark.checkpoint.dir"] = os.path.join(scratch, "checkpoints")
     session = build_session("marketlens-tests", master="local[4]", shuffle_partitions=4, extra=extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

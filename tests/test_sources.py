@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 import os
 from decimal import Decimal
@@ -165,3 +167,12 @@ def test_jdbc_round_trip_with_partitioned_read(spark):
     assert back.rdd.getNumPartitions() == 4
     assert back.schema == SCHEMAS["payments"]
     assert as_bag(back.collect()) == as_bag(payments.collect())
+
+
+def test_publishing_other_columns_leaves_the_table_alone(spark):
+    from marketlens.sources.catalog import publish_table
+
+    publish_table(spark.range(3), "published_once")
+    with pytest.raises(ValueError, match="other columns"):
+        publish_table(spark.range(3).selectExpr("id AS other"), "published_once")
+    assert spark.table("published_once").count() == 3
