@@ -92,7 +92,7 @@ def set_summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id, size, key1, key2, prefix, ranges`` of each document's set.
 
     Equal sets have equal keys. ``prefix`` holds the n-grams that a set must share one of with any
-    set at least ``percent`` similar, rare ones first. ``ranges`` counts the set by hash range.
+    set at least ``percent`` similar, rare ones first. ``ranges`` counts the set by hash range, modulo 256.
     """
     gram_counts, word_counts = frequencies(docs, words)
     usual = gram_counts.mean() + 5 * np.sqrt(gram_counts.mean()) + 1
@@ -109,13 +109,13 @@ def set_summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 first = order[: size - -(-percent * size // 100) + 1] if size else order
                 keys = [int(mix(grams ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for salt in (1, 2)]
                 ranges = np.bincount((grams & np.uint64(RANGES - 1)).astype(np.int64), minlength=RANGES)
-                rows.append((size, *keys, grams[first].astype(np.int64), ranges.astype(np.int32)))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()))
+                rows.append((size, *keys, grams[first].astype(np.int64), ranges.astype(np.uint8).view(np.int8)))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int8()))
             arrays = [pa.array(list(c), k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
             names = ["doc_id", "size", "key1", "key2", "prefix", "ranges"]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], names)
 
-    columns = "doc_id long, size long, key1 long, key2 long, prefix array<long>, ranges array<int>"
+    columns = "doc_id long, size long, key1 long, key2 long, prefix array<long>, ranges array<tinyint>"
     return id_and_text(docs).where("doc_id IS NOT NULL").mapInArrow(summarize, columns)
 
 
@@ -131,7 +131,13 @@ def _fits(percent: int) -> Column:
 
 def _near(percent: int) -> Column:
     """Suffix filter for ``a`` and ``b``: the sets differ by no less than their counts by hash range do."""
-    apart = F.aggregate(F.zip_with("a.ranges", "b.ranges", lambda x, y: F.abs(x - y)), F.lit(0), lambda t, x: t + x)
+
+    def gap(x: Column, y: Column) -> Column:
+        """The smallest difference that two counts known modulo 256 can have."""
+        difference = F.abs(x.cast("int") - y.cast("int"))
+        return F.least(difference, 256 - difference)
+
+    apart = F.aggregate(F.zip_with("a.ranges", "b.ranges", gap), F.lit(0), lambda t, x: t + x)
     return apart * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
 
 
