@@ -3,9 +3,13 @@
     python -m marketlens list
     python -m marketlens report monthly_revenue /data/marketplace [--out /data/out/monthly_revenue] [--show 20]
     python -m marketlens run late_delivery_alert /data/marketplace
+    python -m marketlens run late_rate_stream_monitor /data/marketplace --target /data/monitors/late_rate
+    python -m marketlens load-csv /data/tables customers=/in/customers.csv shop_orders=/in/orders.csv
 
 ``report`` runs a read-only report and either shows it or writes it as Parquet; ``run``
-starts a job with side effects (load, KPI refresh, daily alert, streaming monitors). The
+starts a job with side effects (load, KPI refresh, daily alert, streaming monitors), which
+keeps its tables or state in ``--target`` if given; ``load-csv`` adds CSV extracts to the tables
+of a folder, all or nothing. The
 session comes from ``spark-submit`` or the local defaults; jobs that keep state need
 ``spark.checkpoint.dir``.
 """
@@ -16,18 +20,18 @@ import argparse
 import inspect
 import sys
 
-from marketlens.plans import reports, runs, streams
+from marketlens.plans import ingest, reports, runs, streams
 from marketlens.session import build_session
 
 
 def _jobs(module) -> dict:
-    """Public functions of ``module`` that take exactly ``(spark, folder)``."""
+    """Public functions of ``module`` that take ``(spark, folder)`` and perhaps a ``target``."""
     return {
         name: fn
         for name, fn in inspect.getmembers(module, inspect.isfunction)
         if fn.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+        and list(inspect.signature(fn).parameters) in (["spark", "folder"], ["spark", "folder", "target"])
     }
 
 
@@ -47,6 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     job = sub.add_parser("run", help="run a job with side effects")
     job.add_argument("name", choices=sorted(RUNS))
     job.add_argument("folder")
+    job.add_argument("--target", help="folder for the job's tables or state; running it again there continues")
+    csv = sub.add_parser("load-csv", help="add CSV extracts to stored tables, all or nothing")
+    csv.add_argument("target", help="folder of the stored tables")
+    csv.add_argument("files", nargs="+", metavar="TABLE=PATH", help="a table's name and its CSV file, folder or glob")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -54,6 +62,10 @@ def main(argv: list[str] | None = None) -> int:
             for name, fn in sorted(table.items()):
                 print(f"{kind:6} {name:36} {(fn.__doc__ or '').strip().splitlines()[0]}")
         return 0
+    if args.command == "run" and args.target and "target" not in inspect.signature(RUNS[args.name]).parameters:
+        parser.error(f"{args.name} takes no --target")
+    if args.command == "load-csv" and not all("=" in f for f in args.files):
+        parser.error("name each file as TABLE=PATH")
     spark = build_session("marketlens")
     if args.command == "report":
         result = REPORTS[args.name](spark, args.folder)
@@ -61,8 +73,11 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("error").parquet(args.out)
         else:
             result.show(args.show, truncate=False)
+    elif args.command == "load-csv":
+        ingest.load_csv_manifest(spark, dict(f.split("=", 1) for f in args.files), args.target).show(truncate=False)
     else:
-        RUNS[args.name](spark, args.folder).show(truncate=False)
+        chosen = {"target": args.target} if args.target else {}
+        RUNS[args.name](spark, args.folder, **chosen).show(truncate=False)
     return 0
 
 

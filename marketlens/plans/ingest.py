@@ -4,8 +4,8 @@ The loader validates every extract before it writes any table: a row is bad when
 primary key is NULL in a part or held by another row (all copies are bad), when a
 reference has no parent, when a required value is missing, when a review score lies
 outside 1 to 5, when text exceeds its declared limit, or when its key is already stored
-in the target (a repeated load). Only when no table has a bad row are the tables
-appended, parents before children.
+in the target (a repeated load). Parents may also be stored already. Each load writes its
+tables into folders of its own, and one commit record then makes all of them visible.
 
 Each rule is a Spark job over the whole extract. The rules read only keys, references,
 required columns, the score and limited text, so each extract is first collapsed to its
@@ -20,6 +20,7 @@ reach the driver as sixteen numbers.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
@@ -35,7 +36,6 @@ from marketlens.schema import (
     text_columns,
 )
 from marketlens.operators.skew import hot_keys, spread_join
-from marketlens.session import work_dir
 from marketlens.sources.csv_extract import read_extract
 from marketlens.sources.tables import read_table
 
@@ -44,26 +44,46 @@ REPORT_SCHEMA = "table_name string, rows_read bigint, bad_rows bigint, loaded bo
 # Parent tables that are dimensions: references to them can concentrate on a few keys.
 DIMENSIONS = ("customers", "products", "sellers")
 
+# Folder of the target that lists its loads.
+LOADS = "loads"
 
-def _stored(spark: SparkSession, target: str, table: str) -> DataFrame | None:
-    path = os.path.join(target, table)
+
+def committed_loads(spark: SparkSession, target: str) -> list[str]:
+    """Ids of the loads whose rows count as stored under ``target``."""
     try:
-        return spark.read.parquet(path)
+        loads = spark.read.schema("load_id string").parquet(os.path.join(target, LOADS))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return []
+    return sorted(r["load_id"] for r in loads.collect())
+
+
+def stored_table(spark: SparkSession, target: str, table: str) -> DataFrame:
+    """The rows of ``table`` that loads have stored under ``target``; no rows before the first load.
+
+    Files of loads that failed or were refused are not listed as loads, so they are never read.
+    """
+    paths = [_load_path(target, table, load) for load in committed_loads(spark, target)]
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS[table])
+    return spark.read.schema(SCHEMAS[table]).parquet(*paths)
+
+
+def _load_path(target: str, table: str, load: str) -> str:
+    return os.path.join(target, table, f"load={load}")
 
 
 def flag_bad_rows(
     table: str,
     df: DataFrame,
     extracts: dict[str, DataFrame],
-    stored: DataFrame | None = None,
+    stored: dict[str, DataFrame] | None = None,
     weight: str | None = None,
 ) -> DataFrame:
     """``df`` with a boolean ``_bad`` column: true when the row breaks any load rule.
 
+    ``stored`` holds the tables of earlier loads: their keys are taken, and their rows are parents.
     When ``weight`` names a column, each row of ``df`` stands for that many extract rows
     (see :func:`weighted_rows`), and key copies are counted with it.
     """
@@ -78,16 +98,18 @@ def flag_bad_rows(
             reasons.append(F.col(k).isNull())
         reasons.append(F.coalesce(F.col("_copies") > 1, F.lit(False)))
         if stored is not None:
-            held = stored.select(*keys).distinct().withColumn("_stored", F.lit(True))
+            held = stored[table].select(*keys).distinct().withColumn("_stored", F.lit(True))
             flagged = flagged.join(held, keys, "left")
             reasons.append(F.coalesce(F.col("_stored"), F.lit(False)))
     for i, (child, column, parent, parent_column) in enumerate(FOREIGN_KEYS):
         if child != table:
             continue
         marker = f"_parent_{i}"
+        known = extracts[parent].select(parent_column)
+        if stored is not None:
+            known = known.unionByName(stored[parent].select(parent_column))
         parents = (
-            extracts[parent]
-            .select(F.col(parent_column).alias(column))
+            known.select(F.col(parent_column).alias(column))
             .where(F.col(column).isNotNull())
             .distinct()
             .withColumn(marker, F.lit(True))
@@ -129,9 +151,10 @@ def validate_extracts(
     spark: SparkSession, extracts: dict[str, DataFrame], target: str | None = None
 ) -> dict[str, tuple[int, int]]:
     """``{table: (rows_read, bad_rows)}`` for every extract, from one Spark job."""
-    verdicts = None
+    verdicts, stored = None, None
+    if target and committed_loads(spark, target):
+        stored = {t: stored_table(spark, target, t) for t in TABLES}
     for table in TABLES:
-        stored = _stored(spark, target, table) if target else None
         flagged = flag_bad_rows(table, weighted_rows(extracts[table], table), extracts, stored, weight="_w")
         counted = flagged.agg(
             F.lit(table).alias("table_name"),
@@ -142,34 +165,49 @@ def validate_extracts(
     return {r["table_name"]: (r["rows_read"], r["bad_rows"]) for r in verdicts.collect()}
 
 
-def load_extracts(
-    spark: SparkSession, extracts: dict[str, DataFrame], target: str, staged: bool = False
-) -> DataFrame:
-    """Validate all eight extracts, then append them under ``target`` only if all are clean.
-
-    Returns ``table_name, rows_read, bad_rows, loaded, rows_written`` per table. Tables are
-    written as Parquet folders ``<target>/<table>``, parents before children; the rows each
-    append writes are counted by an observation on the write itself. All eight tables are
-    first staged as Parquet in a fresh folder, so a failure while reading or converting the
-    extracts leaves the target untouched; the appends then only copy staged files. Pass
-    ``staged=True`` when the frames already read staged Parquet. A failure
-    during the appends can still leave earlier tables appended; their keys then make a
-    rerun refuse, as a keyed database would.
+def write_load(extracts: dict[str, DataFrame], target: str, load: str) -> dict[str, int]:
+    """Write each extract once below ``target``, as part of ``load``; returns the rows written per table.
+
+    Nobody sees these rows until :func:`commit_load` lists the load.
     """
-    verdicts = validate_extracts(spark, extracts, target)
-    loaded = all(bad == 0 for _, bad in verdicts.values())
-    written = {t: 0 for t in TABLES}
-    if loaded:
-        sources = extracts if staged else stage_extracts(spark, extracts, work_dir(spark, "load-staging"))
-        for table in TABLES:
-            seen = Observation(f"rows_written_{table}")
-            observed = sources[table].observe(seen, F.count(F.lit(1)).alias("rows"))
-            observed.write.mode("append").parquet(os.path.join(target, table))
-            written[table] = seen.get["rows"]
-    rows = [(t, verdicts[t][0], verdicts[t][1], loaded, written[t]) for t in TABLES]
+    written = {}
+    for table in TABLES:
+        seen = Observation(f"rows_written_{table}")
+        observed = extracts[table].observe(seen, F.count(F.lit(1)).alias("rows"))
+        observed.write.parquet(_load_path(target, table, load))
+        written[table] = seen.get["rows"]
+    return written
+
+
+def commit_load(spark: SparkSession, target: str, load: str) -> None:
+    """Make all eight tables of ``load`` part of ``target`` at once, by adding one file."""
+    spark.createDataFrame([(load,)], "load_id string").coalesce(1).write.mode("append").parquet(os.path.join(target, LOADS))
+
+
+def _report(spark: SparkSession, verdicts: dict[str, tuple[int, int]], written: dict[str, int] | None) -> DataFrame:
+    rows = [(t, *verdicts[t], written is not None, written[t] if written else 0) for t in TABLES]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def _clean(verdicts: dict[str, tuple[int, int]]) -> bool:
+    return all(bad == 0 for _, bad in verdicts.values())
+
+
+def load_extracts(spark: SparkSession, extracts: dict[str, DataFrame], target: str) -> DataFrame:
+    """Validate all eight extracts, then add them to the tables under ``target`` only if all are clean.
+
+    Returns ``table_name, rows_read, bad_rows, loaded, rows_written`` per table. Rows stored by
+    earlier loads count as parents, and their keys can't be loaded again. A load that fails midway
+    leaves nothing that :func:`stored_table` reads, so it can simply be run again.
+    """
+    verdicts, written = validate_extracts(spark, extracts, target), None
+    if _clean(verdicts):
+        load = uuid.uuid4().hex
+        written = write_load(extracts, target, load)
+        commit_load(spark, target, load)
+    return _report(spark, verdicts, written)
+
+
 def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The eight extracts of ``folder``, each read with its declared schema."""
     return {t: read_table(spark, folder, t) for t in TABLES}
@@ -181,28 +219,28 @@ def read_csv_extracts(spark: SparkSession, manifest: dict[str, str]) -> dict[str
     Each file is scanned as text, its header cleaned and renamed, and its values converted
     to the declared types by column name. Only the reviews extract carries free text with
     line breaks, so only it is read record-by-record across lines; the others split freely.
+    A table that the manifest lacks has no new rows.
     """
-    missing = [t for t in TABLES if t not in manifest]
-    if missing:
-        raise ValueError(f"manifest lacks {missing}")
-    return {t: read_extract(spark, manifest[t], t, multi_line=(t == "reviews")) for t in TABLES}
-
-
-def stage_extracts(spark: SparkSession, extracts: dict[str, DataFrame], staging: str) -> dict[str, DataFrame]:
-    """Write typed extracts once as Parquet under ``staging`` and read them back.
-
-    Text extracts are parsed a single time; validation and the final append then read
-    columnar files, and a lost executor re-reads staged files instead of re-parsing text.
-    """
-    for table, df in extracts.items():
-        df.write.parquet(os.path.join(staging, table))
-    return {t: spark.read.schema(extracts[t].schema).parquet(os.path.join(staging, t)) for t in extracts}
+    unknown = sorted(set(manifest) - set(TABLES))
+    if unknown:
+        raise ValueError(f"manifest names unknown tables {unknown}")
+    return {
+        t: read_extract(spark, manifest[t], t, multi_line=(t == "reviews")) if t in manifest else spark.createDataFrame([], SCHEMAS[t])
+        for t in TABLES
+    }
 
 
 def load_csv_manifest(spark: SparkSession, manifest: dict[str, str], target: str) -> DataFrame:
     """Load the CSV extracts of ``manifest`` all or nothing into ``target`` and report each table.
 
-    The typed extracts are staged in a fresh folder below the shared checkpoint folder.
+    The text is parsed once: typed rows go straight to their final place and are validated there.
+    Only a clean load is committed; the files of a refused one stay unlisted.
     """
-    staged = stage_extracts(spark, read_csv_extracts(spark, manifest), work_dir(spark, "extract-staging"))
-    return load_extracts(spark, staged, target, staged=True)
+    load = uuid.uuid4().hex
+    written = write_load(read_csv_extracts(spark, manifest), target, load)
+    extracts = {t: spark.read.schema(SCHEMAS[t]).parquet(_load_path(target, t, load)) for t in TABLES}
+    verdicts = validate_extracts(spark, extracts, target)
+    if not _clean(verdicts):
+        return _report(spark, verdicts, None)
+    commit_load(spark, target, load)
+    return _report(spark, verdicts, written)

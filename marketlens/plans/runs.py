@@ -18,10 +18,10 @@ KPI_DATABASE = "marketlens_kpis"
 ALERT_DATABASE = "marketlens_alerts"
 
 
-def load_marketplace_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate the eight extracts and load them all or none into a fresh target folder."""
+def load_marketplace_extracts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Validate the eight extracts and add them all or none to the tables under ``target`` (default: a fresh folder)."""
     extracts = {t: read_table(spark, folder, t) for t in TABLES}
-    return ingest.load_extracts(spark, extracts, work_dir(spark, "marketplace-load"))
+    return ingest.load_extracts(spark, extracts, target or work_dir(spark, "marketplace-load"))
 
 
 def kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:

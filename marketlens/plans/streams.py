@@ -2,8 +2,9 @@
 
 Each job starts its monitor with an ``availableNow`` trigger on the table's files, waits
 until every row has been processed, and returns the published result. State and results
-live in a fresh folder below the cluster's shared ``spark.checkpoint.dir``; a scheduler
-that keeps that folder and reruns the job resumes from the checkpoint instead.
+live in the folder ``target``. A job that is run again with the same ``target`` resumes there
+and reads new files only. Without one, it starts afresh in a new folder below the cluster's
+shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -16,33 +17,33 @@ from marketlens.sources.tables import stream_path
 from marketlens.streaming.monitors import LateRateMonitor, MonthlyRevenueMonitor, ReviewScoreMonitor, read_stream
 
 
-def _run_late_rate(spark: SparkSession, folder: str) -> LateRateMonitor:
-    monitor = LateRateMonitor(work_dir(spark, "late-rate-monitor"))
+def _run_late_rate(spark: SparkSession, folder: str, target: str | None = None) -> LateRateMonitor:
+    monitor = LateRateMonitor(target or work_dir(spark, "late-rate-monitor"))
     monitor.start(read_stream(spark, "shop_orders", stream_path(folder, "shop_orders"))).awaitTermination()
     return monitor
 
 
-def late_rate_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def late_rate_stream_monitor(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Weekly late rates kept by the streaming monitor over all order rows."""
-    return _run_late_rate(spark, folder).current_rates(spark)
+    return _run_late_rate(spark, folder, target).current_rates(spark)
 
 
-def alert_outbox_stream(spark: SparkSession, folder: str) -> DataFrame:
+def alert_outbox_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Alert records the streaming monitor queued, at most one per micro-batch."""
-    return _run_late_rate(spark, folder).outbox(spark).orderBy(F.col("batch_id"))
+    return _run_late_rate(spark, folder, target).outbox(spark).orderBy(F.col("batch_id"))
 
 
-def monthly_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Monthly revenue kept current from streamed order rows and the payments table."""
-    monitor = MonthlyRevenueMonitor(work_dir(spark, "monthly-revenue-monitor"))
+    monitor = MonthlyRevenueMonitor(target or work_dir(spark, "monthly-revenue-monitor"))
     orders = read_stream(spark, "shop_orders", stream_path(folder, "shop_orders"))
     for query in monitor.start(spark, orders, read_table(spark, folder, "payments")):
         query.awaitTermination()
     return monitor.current(spark)
 
 
-def review_score_stream(spark: SparkSession, folder: str) -> DataFrame:
+def review_score_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Review score distribution kept current from streamed review rows."""
-    monitor = ReviewScoreMonitor(work_dir(spark, "review-score-monitor"))
+    monitor = ReviewScoreMonitor(target or work_dir(spark, "review-score-monitor"))
     monitor.start(read_stream(spark, "reviews", stream_path(folder, "reviews"))).awaitTermination()
     return monitor.current(spark)

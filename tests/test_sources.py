@@ -101,11 +101,37 @@ def test_loader_writes_clean_data_once(spark, scratch_dir):
     extracts = clean_extracts(spark)
     first = {r["table_name"]: r for r in ingest.load_extracts(spark, extracts, target).collect()}
     assert all(r["loaded"] and r["bad_rows"] == 0 and r["rows_written"] == r["rows_read"] for r in first.values())
-    assert spark.read.parquet(os.path.join(target, "order_items")).count() == 2
+    assert ingest.stored_table(spark, target, "order_items").count() == 2
     again = {r["table_name"]: r for r in ingest.load_extracts(spark, extracts, target).collect()}
     assert not any(r["loaded"] for r in again.values())
     assert again["shop_orders"]["bad_rows"] == 1
-    assert spark.read.parquet(os.path.join(target, "order_items")).count() == 2
+    assert ingest.stored_table(spark, target, "order_items").count() == 2
+
+
+def test_failed_load_leaves_nothing_and_can_run_again(spark, scratch_dir, monkeypatch):
+    target = os.path.join(scratch_dir, "target")
+    extracts = clean_extracts(spark)
+    broken = dict(extracts, payments=extracts["payments"].withColumn("payment_type", F.raise_error(F.lit("disk full")).cast("string")))
+    monkeypatch.setattr(ingest, "validate_extracts", lambda *a: {t: (1, 0) for t in TABLES})
+    with pytest.raises(Exception, match="disk full"):
+        ingest.load_extracts(spark, broken, target)
+    monkeypatch.undo()
+    assert ingest.stored_table(spark, target, "customers").count() == 0
+    assert all(r["loaded"] for r in ingest.load_extracts(spark, extracts, target).collect())
+    assert ingest.stored_table(spark, target, "customers").count() == extracts["customers"].count()
+
+
+def test_second_load_refers_to_stored_parents(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "target")
+    extracts = clean_extracts(spark)
+    ingest.load_extracts(spark, extracts, target)
+    order = extracts["shop_orders"].withColumn("order_id", F.lit("o2"))
+    later = {t: df.limit(0) for t, df in extracts.items()} | {"shop_orders": order}
+    report = {r["table_name"]: r for r in ingest.load_extracts(spark, later, target).collect()}
+    assert report["shop_orders"]["loaded"] and report["shop_orders"]["rows_written"] == 1
+    orphan = later | {"shop_orders": order.withColumns({"order_id": F.lit("o3"), "customer_id": F.lit("c9")})}
+    assert not ingest.load_extracts(spark, orphan, target).first()["loaded"]
+    assert ingest.stored_table(spark, target, "shop_orders").count() == 2
 
 
 def test_loader_flags_every_copy_and_orphan(spark, scratch_dir):
