@@ -12,7 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import alerts, approx, audits, constraints, kpis, orders, rankings
 from marketlens.schema import TABLES
-from marketlens.sources import tables as _tables
+from marketlens.sources import catalog, tables as _tables
+
+#: What the sellers of each state sell: lines of delivered orders, summed by seller and order first.
+SALES_BY_STATE = """
+SELECT upper(s.state) AS state,
+       count(DISTINCT s.seller_id) AS sellers,
+       count(DISTINCT sold.order_id) AS total_orders,
+       CAST(coalesce(sum(sold.price), 0) AS DECIMAL(38, 2)) AS revenue
+FROM sellers s
+LEFT JOIN (
+    SELECT seller_id, order_id, sum(price) AS price
+    FROM order_items
+    WHERE order_id IN (SELECT order_id FROM shop_orders WHERE lower(order_status) = 'delivered')
+    GROUP BY seller_id, order_id
+) sold ON sold.seller_id = s.seller_id
+GROUP BY upper(s.state)
+"""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -283,3 +299,11 @@ def approx_seller_distinct_orders(spark: SparkSession, folder: str) -> DataFrame
 def approx_delivery_quantiles_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile delivery days per state."""
     return approx.approx_delivery_quantiles_by_state(*read_tables(spark, folder, "shop_orders", "customers"))
+
+
+# Questions in SQL --------------------------------------------------------------------
+
+
+def sql_over_tables(spark: SparkSession, folder: str, text: str = SALES_BY_STATE) -> DataFrame:
+    """The result of any reading SQL statement over the eight tables, by default sales by seller state."""
+    return catalog.sql_query(spark, folder, text)

@@ -134,3 +134,17 @@ def test_stream_path_reads_file_or_folder_tables(spark, folder, scratch_dir):
         monitor.start(read_stream(spark, "shop_orders", stream_path(source, "shop_orders"))).awaitTermination()
         expected = kpis.weekly_late_rate(orders).collect()
         assert as_bag(monitor.current_rates(spark).collect()) == as_bag(expected)
+
+
+def test_stream_job_resumes_in_its_folder(spark, folder, scratch_dir):
+    from marketlens.plans import streams
+
+    reviews = read_table(spark, folder, "reviews")
+    parts = land_in_parts(reviews, os.path.join(scratch_dir, "parts"), 2, "review_id")
+    tables, target = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "monitor")
+    for part in parts:
+        move_into([part], os.path.join(tables, "reviews.parquet"))
+        result = streams.review_score_stream(spark, tables, target).collect()
+    expected = audits.review_score_distribution(reviews).collect()
+    assert as_bag(result) == as_bag(expected), bag_diff(result, expected)
+    assert len(os.listdir(os.path.join(target, "checkpoint", "commits"))) >= 2
