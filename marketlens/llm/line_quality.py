@@ -4,8 +4,9 @@ Menus, notices and other boilerplate are lines that many documents of one host s
 normalised and hashed, and the documents that hold them are counted for each host. Lines above the
 limit are removed. A document that has hardly any text of its own left is rejected.
 
-Copies of a document share all lines without any of these being boilerplate. Documents therefore
-count by the smallest hash of their words, which copies and nearly all near copies have in common.
+Copies of a document share all lines without any of these being boilerplate. A line therefore counts
+as boilerplate only if enough documents hold it of which no two are copies or near copies. Documents
+are compared by a sample of their words, which is all of them in short texts.
 
 Everything is a DataFrame expression. Each text is split once; what is counted across documents are
 hashes, summed up before they are shuffled.
@@ -26,6 +27,9 @@ REPEAT_WINDOW = 5
 
 LINE_SHARE = 0.01  # a line in more of a host's documents than this share is boilerplate
 LINE_DOCUMENTS = 20  # but only from this number on
+SAMPLE_WORDS = 64  # distinct words by which near copies are told
+COPY_PERCENT = 90  # near copies share at least so much of their samples
+GROUP_DOCUMENTS = 500  # documents compared in one go
 OWN_SHARE = 0.2  # a document with less of its words left, and fewer than MIN_WORDS, is depleted
 
 
@@ -59,10 +63,10 @@ def repeated_words(hashes: Column, width: int = REPEAT_WINDOW) -> Column:
 
 
 def text_measures(docs: DataFrame, *more: str) -> DataFrame:
-    """Counts for each document's text, its ``lines`` (hash and words of each) and its ``family``.
+    """Counts for each document's text, its ``lines`` (hash and words of each), its hash and a sample of its words.
 
-    Adds ``row, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, lines, family`` to
-    ``doc_id`` and the columns in ``more``.
+    Adds ``row, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, lines, text_hash, sample``
+    to ``doc_id`` and the columns in ``more``.
     """
     text = F.col("text")
     split = id_and_text(docs, *more).select(
@@ -70,6 +74,7 @@ def text_measures(docs: DataFrame, *more: str) -> DataFrame:
         F.filter(F.split(text, SPACE), lambda w: w != "").alias("words"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("whole_lines"),
         F.regexp_count(text, F.lit(SYMBOLS)).alias("n_symbols"),
+        F.xxhash64(text).alias("text_hash"),
     )
     hashed = split.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     line = F.transform("whole_lines", lambda x: F.struct(line_hash(x).alias("line"), F.size(F.split(F.trim(x), SPACE)).alias("words")))
@@ -81,10 +86,46 @@ def text_measures(docs: DataFrame, *more: str) -> DataFrame:
         (F.size("whole_lines") - F.size(F.array_distinct("whole_lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("hashes")).cast("long").alias("n_repeat_words"),
         line.alias("lines"),
-        F.array_min("hashes").alias("family"),
+        "text_hash",
+        word_sample(F.col("hashes")).alias("sample"),
     )
 
 
+def word_sample(hashes: Column) -> Column:
+    """The smallest distinct hashes, cut to 31 bits: near copies have nearly all of them in common."""
+    short = F.transform(hashes, lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    return F.slice(F.sort_array(F.array_distinct(short)), 1, SAMPLE_WORDS)
+
+
+def different_samples(samples: Column) -> Column:
+    """Up to ``LINE_DOCUMENTS`` of the samples, no two of them from near copies."""
+
+    def near(a: Column, b: Column) -> Column:
+        return 100 * F.size(F.array_intersect(a, b)) >= COPY_PERCENT * F.greatest(F.size(a), F.size(b))
+
+    def add(found: Column, sample: Column) -> Column:
+        known = (F.size(found) >= LINE_DOCUMENTS) | F.exists(found, lambda x: near(x, sample))
+        return F.when(known, found).otherwise(F.concat(found, F.array(sample)))
+
+    return F.aggregate(samples, F.array().cast("array<array<int>>"), add)
+
+
+def boilerplate_lines(measures: DataFrame) -> DataFrame:
+    """``host, line`` of all lines that ``LINE_DOCUMENTS`` documents of a host hold, copies and near copies aside.
+
+    Lines in too few distinct texts are left out first. The documents of each other line are compared
+    in groups of limited size, and then what is left of the groups, so no task gets all of a line.
+    """
+    texts = measures.select("host", "text_hash", F.explode("lines.line").alias("line")).distinct()
+    shared = texts.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LINE_DOCUMENTS)
+    held = measures.select("host", "text_hash", "sample", F.explode(F.array_distinct("lines.line")).alias("line"))
+    group = F.pmod("text_hash", F.ceil(F.col("n") / GROUP_DOCUMENTS)).alias("group")
+    grouped = held.join(shared, ["host", "line"]).groupBy("host", "line", "n", group)
+    grouped = grouped.agg(different_samples(F.collect_set("sample")).alias("samples"))
+    merged = grouped.groupBy("host", "line", "n").agg(different_samples(F.flatten(F.collect_list("samples"))).alias("samples"))
+    return merged.where(F.size("samples") >= LINE_DOCUMENTS)
+
+
 def line_hash(line: Column) -> Column:
     """Hash of a line, whatever its letter case, spacing and numbers."""
     return F.xxhash64(F.regexp_replace(F.regexp_replace(F.lower(F.trim(line)), SPACE, " "), "[0-9]+", "0"))
@@ -104,17 +145,16 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     measures.write.parquet(folder)
     measures = spark.read.schema(measures.schema).parquet(folder)
 
-    held = measures.select("row", "host", "family", F.explode("lines").alias("x")).select("row", "host", "family", "x.*")
-    counted = held.select("host", "line", "family").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-    hosts = measures.groupBy("host").agg(F.count_distinct("family").alias("documents"))
-    frequent = counted.where(F.col("n") >= LINE_DOCUMENTS).join(hosts, "host").where(F.col("n") > F.col("documents") * LINE_SHARE)
+    held = measures.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.*")
+    hosts = measures.groupBy("host").agg(F.count_distinct("text_hash").alias("documents"))
+    frequent = boilerplate_lines(measures).join(hosts, "host").where(F.col("n") > F.col("documents") * LINE_SHARE)
     removed = held.join(frequent.select("host", "line"), ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines")
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     own = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     depleted = (own < MIN_WORDS) & (own < OWN_SHARE * F.col("n_words"))
-    return measures.drop("lines", "family", "host").join(removed, "row", "left").select(
+    return measures.drop("lines", "text_hash", "sample", "host").join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), own.alias("own_words"),
         F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"),

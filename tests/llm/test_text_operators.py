@@ -99,6 +99,18 @@ def test_boilerplate_is_removed_but_copies_are_kept(spark):
     assert "Menu" not in kept[3] and kept[200] == copies[0][1]
 
 
+def test_pages_of_one_menu_are_rejected_but_near_copies_are_kept(spark):
+    """Made-up pages: a menu with a few own words each, and one text with a single word changed in each copy."""
+    menu = " ".join(f"menu{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(40))
+    letters = "abcdefghij"
+    pages = [(i, menu + "\n" + " ".join(f"own{letters[i // 10]}{letters[i % 10]}{letters[k]}" for k in range(8)), "a") for i in range(100)]
+    text = "\n".join(" ".join(f"word{letters[k]}{letters[n]}" for k in range(10)) for n in range(6))
+    near = [(1000 + i, f"{text}\nchanged{i}", "b") for i in range(1500)]
+    docs = spark.createDataFrame([*pages, *near], "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in line_quality.keep_good_documents(docs).collect()}
+    assert kept == {i: t for i, t, _ in near}
+
+
 def test_secrets(documents, no_documents):
     found = {r.doc_id: [secrets.KINDS[s.kind] for s in r.spans] for r in secrets.find_secrets(documents).collect()}
     assert found[9] == ["assign", "access", "hex"]
