@@ -1,8 +1,8 @@
 """Quality rules for documents: signs of junk in a text itself, and lines that a host repeats everywhere.
 
 Menus, notices and other boilerplate are lines that many documents of one host share. Lines are
-normalised and hashed, and the documents that hold them are counted for each host. Lines above the
-limit are removed. A document that has hardly any text of its own left is rejected.
+normalised and hashed, and the documents that hold them are counted for each host. Lines that reach
+the limit are removed. A document that has hardly any text of its own left is rejected.
 
 Copies of a document share all lines without any of these being boilerplate. A line therefore counts
 as boilerplate only if enough documents hold it of which no two are copies or near copies. Documents
@@ -25,8 +25,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
-LINE_SHARE = 0.01  # a line in more of a host's documents than this share is boilerplate
-LINE_DOCUMENTS = 20  # but only from this number on
+LINE_DOCUMENTS = 20  # a line in so many documents of a host is boilerplate, however large the host
 SAMPLE_WORDS = 64  # distinct words by which near copies are told
 COPY_PERCENT = 90  # near copies share at least so much of their samples
 GROUP_DOCUMENTS = 500  # documents compared in one go
@@ -116,14 +115,15 @@ def boilerplate_lines(measures: DataFrame) -> DataFrame:
     Lines in too few distinct texts are left out first. The documents of each other line are compared
     in groups of limited size, and then what is left of the groups, so no task gets all of a line.
     """
-    texts = measures.select("host", "text_hash", F.explode("lines.line").alias("line")).distinct()
+    texts = measures.select("host", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
     shared = texts.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LINE_DOCUMENTS)
-    held = measures.select("host", "text_hash", "sample", F.explode(F.array_distinct("lines.line")).alias("line"))
+    held = texts.join(shared, ["host", "line"])
+    samples = measures.groupBy("text_hash").agg(F.first("sample").alias("sample"))
     group = F.pmod("text_hash", F.ceil(F.col("n") / GROUP_DOCUMENTS)).alias("group")
-    grouped = held.join(shared, ["host", "line"]).groupBy("host", "line", "n", group)
+    grouped = held.join(samples, "text_hash").groupBy("host", "line", group)
     grouped = grouped.agg(different_samples(F.collect_set("sample")).alias("samples"))
-    merged = grouped.groupBy("host", "line", "n").agg(different_samples(F.flatten(F.collect_list("samples"))).alias("samples"))
-    return merged.where(F.size("samples") >= LINE_DOCUMENTS)
+    merged = grouped.groupBy("host", "line").agg(different_samples(F.flatten(F.collect_list("samples"))).alias("samples"))
+    return merged.where(F.size("samples") >= LINE_DOCUMENTS).select("host", "line")
 
 
 def line_hash(line: Column) -> Column:
@@ -146,9 +146,7 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     measures = spark.read.schema(measures.schema).parquet(folder)
 
     held = measures.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.*")
-    hosts = measures.groupBy("host").agg(F.count_distinct("text_hash").alias("documents"))
-    frequent = boilerplate_lines(measures).join(hosts, "host").where(F.col("n") > F.col("documents") * LINE_SHARE)
-    removed = held.join(frequent.select("host", "line"), ["host", "line"]).groupBy("row").agg(
+    removed = held.join(boilerplate_lines(measures), ["host", "line"]).groupBy("row").agg(
         F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines")
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -111,6 +111,19 @@ def test_pages_of_one_menu_are_rejected_but_near_copies_are_kept(spark):
     assert kept == {i: t for i, t, _ in near}
 
 
+def test_boilerplate_is_removed_from_a_host_with_a_third_of_all_rows(spark):
+    notice = "this notice stands below a few pages of a very large host"
+    name = F.translate(F.col("doc_id").cast("string"), "0123456789", "abcdefghij")
+    own = F.concat_ws(" ", *[F.concat(F.lit(f"{'klmnopqrstuv'[k]}-"), name) for k in range(12)])
+    docs = spark.range(9000).select(F.col("id").alias("doc_id")).select(
+        "doc_id",
+        F.when(F.col("doc_id") < 25, F.concat_ws("\n", own, F.lit(notice))).otherwise(own).alias("text"),
+        F.when(F.col("doc_id") < 3000, "large").otherwise(F.concat(F.lit("h"), F.col("doc_id") % 50)).alias("source"),
+    )
+    kept = line_quality.keep_good_documents(docs)
+    assert kept.count() == 9000 and kept.where(F.col("text").contains(notice)).count() == 0
+
+
 def test_secrets(documents, no_documents):
     found = {r.doc_id: [secrets.KINDS[s.kind] for s in r.spans] for r in secrets.find_secrets(documents).collect()}
     assert found[9] == ["assign", "access", "hex"]
