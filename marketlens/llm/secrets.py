@@ -6,9 +6,10 @@ Three kinds are certain enough by themselves: values assigned to a name such as
 Others are weak: a mixed string of twenty or more characters may be a key or just an identifier.
 It is reported (``linked``) only if a complementary part is near: an access key id, an assigned
 user or client name, or the address of a service. Texts are scanned once. Weak candidates and
-complementary parts then meet in an interval join: both are put into stretches of ``REACH``
-characters of their document, complementary parts also into the neighbouring ones, so candidates
-are compared with what is near only.
+complementary parts then meet in an interval join. A part before a candidate is near if its end is
+near the candidate's start, a part behind it if its start is near the candidate's end. These places
+are put into stretches of ``REACH`` characters, those of parts also into the neighbouring one, so
+candidates of any length are compared with all that is near, and with nothing else.
 """
 
 from __future__ import annotations
@@ -96,14 +97,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     scanned.write.parquet(folder)
     scanned = spark.read.schema(scanned.schema).parquet(folder)
 
-    stretch = F.floor(F.col("part.start") / REACH)
-    weak = scanned.select("row", F.explode("weak").alias("part")).withColumn("stretch", stretch).alias("w")
-    near = scanned.select("row", F.explode("near").alias("part"))
-    near = near.withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1))).alias("n")
-    close = (F.col("n.part.start") - F.col("w.part.end") <= REACH) & (F.col("w.part.start") - F.col("n.part.end") <= REACH)
-    other = (F.col("n.part.end") <= F.col("w.part.start")) | (F.col("n.part.start") >= F.col("w.part.end"))
-    same = (F.col("w.row") == F.col("n.row")) & (F.col("w.stretch") == F.col("n.stretch"))
-    linked = weak.join(near, same & close & other, "left_semi").groupBy("row").agg(F.collect_list("part").alias("linked"))
+    def places(side: str, *found: tuple[int, str, int]) -> DataFrame:
+        """Each part of a side once for each edge that can be near, its place, and the stretch it is put into."""
+        edges = [F.struct(F.lit(e).alias("edge"), F.col(f"part.{at}").alias("at"), (F.floor(F.col(f"part.{at}") / REACH) + k).alias("stretch")) for e, at, k in found]
+        return scanned.select("row", F.explode(side).alias("part")).select("row", "part", F.explode(F.array(*edges)).alias("x")).select("row", "part", "x.*")
+
+    weak = places("weak", (0, "start", 0), (1, "end", 0)).alias("w")
+    near = places("near", (0, "end", 0), (0, "end", 1), (1, "start", 0), (1, "start", -1)).alias("n")
+    same = (F.col("w.row") == F.col("n.row")) & (F.col("w.edge") == F.col("n.edge")) & (F.col("w.stretch") == F.col("n.stretch"))
+    apart = F.when(F.col("w.edge") == 0, F.col("w.at") - F.col("n.at")).otherwise(F.col("n.at") - F.col("w.at"))
+    linked = weak.join(near, same & apart.between(0, REACH), "left_semi").groupBy("row").agg(F.collect_set("part").alias("linked"))
     spans = F.array_sort(F.concat("certain", F.coalesce("linked", F.array().cast(_SPANS))))
     return scanned.select("row", "doc_id", "certain").join(linked, "row", "left").select("doc_id", spans.alias("spans"))
 

@@ -133,6 +133,21 @@ def test_secrets(documents, no_documents):
     assert secrets.find_secrets(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("length", [24, 100, 300, 900])
+def test_parts_within_reach_link_a_key_of_any_length(spark, length):
+    """Made-up keys with an address or a user name at any distance before or behind them."""
+    key = ("Ab3dEf6hIj9l" * 80)[:length]
+    rows = []
+    for shift in range(0, 200, 13):
+        for gap in (1, 5, 190, 200, 201):
+            space = " " * gap
+            rows.append((len(rows), "." * shift + " " + key + space + "db://host", gap <= 200))
+            rows.append((len(rows), "." * shift + " db://host/" + "x" * length + space + key, gap <= 200))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, near boolean")
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secrets.find_secrets(docs).collect()}
+    assert found == {i: [3] if near else [] for i, _, near in rows}
+
+
 def test_language_model(documents, no_documents):
     model = language_model.train(documents)
     counts = Counter(w for t in [*TEXTS, TEXTS[4]] for w in [*words((t or "").translate(LOWER)), None])
