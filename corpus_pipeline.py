@@ -1,7 +1,8 @@
 """Turn raw documents into training sequences, stage by stage.
 
 Each stage reads what the one before it kept, written as Parquet below ``spark.checkpoint.dir``, so a
-lost executor costs at most the stage at work. All but the last return the columns of their input.
+lost executor costs at most the stage at work. All but the last return the columns of their input. The
+first also gives every row a key, by which later stages tell rows apart whose ids are NULL or repeat.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm.documents import read_documents
+from marketlens.llm.documents import ROW_KEY, read_documents, with_row_key
 from marketlens.llm.jaccard_join import similar_groups
 from marketlens.llm.line_quality import keep_good_documents
 from marketlens.llm.packing import pack_documents
@@ -21,7 +22,7 @@ from marketlens.session import work_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop junk and depleted documents, and boilerplate lines from the others."""
-    return keep_good_documents(docs)
+    return keep_good_documents(with_row_key(docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,11 +34,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies.
 
-    Documents without an id can't be told apart and all stay.
+    A document without an id is kept only if no other document of its group has one.
     """
-    first = similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    unique = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return unique.select(*docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    keyed = with_row_key(docs)
+    groups = similar_groups(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    first = keyed.select(ROW_KEY, "doc_id").join(groups, ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,12 +8,30 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketlens.session import work_dir
+
+ROW_KEY = "row_key"
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a folder of Parquet tables."""
     return spark.read.parquet(os.path.join(folder, "documents.parquet"))
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row in ``row_key``, also where ids are NULL or repeat.
+
+    The rows are stored with their keys, so keys stay the same however often they are read. Rows that
+    have keys already are returned as they are.
+    """
+    if ROW_KEY in docs.columns:
+        return docs
+    folder = work_dir(docs.sparkSession, "keyed")
+    keyed = docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
+    keyed.write.parquet(folder)
+    return docs.sparkSession.read.schema(keyed.schema).parquet(folder)
+
+
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
     """Only ``doc_id``, ``text`` (NULL becomes empty) and the named columns.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marketlens.llm.documents import id_and_text, read_documents
+from marketlens.llm.documents import ROW_KEY, id_and_text, read_documents, with_row_key
 from marketlens.session import work_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -162,12 +162,13 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that the rules keep, without their boilerplate lines; ``n_chars``, if there, is updated.
 
-    Rows without an id are kept or rejected alike if their texts differ, so give each row an id.
+    Every row is judged by its own text, whether its id is NULL, repeated or neither.
     """
-    judged = judge_documents(docs, host).where("kept").dropDuplicates(["doc_id"])
-    judged = judged.select(F.col("doc_id").alias("judged_doc"), F.col("removed_lines").alias("boilerplate"))
+    keyed = with_row_key(docs)
+    judged = judge_documents(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text", F.col(host).alias("host")), "host").where("kept")
+    judged = judged.select(F.col("doc_id").alias(ROW_KEY), F.col("removed_lines").alias("boilerplate"))
     own = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("boilerplate", line_hash(x))), "\n")
-    kept = docs.join(judged, F.col("doc_id").eqNullSafe(F.col("judged_doc")))
+    kept = keyed.join(judged, ROW_KEY)
     kept = kept.withColumn("text", F.when(F.size("boilerplate") > 0, own).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

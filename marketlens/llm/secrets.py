@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marketlens.llm.documents import id_and_text, read_documents, small_batches
+from marketlens.llm.documents import ROW_KEY, id_and_text, read_documents, small_batches, with_row_key
 from marketlens.session import work_dir
 
 REACH = 200
@@ -120,7 +120,7 @@ def spans_text(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind in brackets.
 
-    Needs distinct ids: of rows that share a ``doc_id``, each must hold the same text.
+    Every row loses the secrets of its own text, whether its id is NULL, repeated or neither.
     """
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,10 +137,10 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
             index = batch.schema.get_field_index("text")
             yield batch.set_column(index, "text", pa.array(texts, pa.string())).drop_columns(["secret_spans"])
 
-    found = find_secrets(docs).where("size(spans) > 0").dropDuplicates(["doc_id"])
-    found = found.select(F.col("doc_id").alias("secret_doc"), F.col("spans").alias("secret_spans"))
-    same = F.col("doc_id").eqNullSafe(F.col("secret_doc"))
-    return docs.join(found, same, "left").drop("secret_doc").mapInArrow(redact, docs.schema)
+    keyed = with_row_key(docs)
+    found = find_secrets(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")).where("size(spans) > 0")
+    found = found.select(F.col("doc_id").alias(ROW_KEY), F.col("spans").alias("secret_spans"))
+    return keyed.join(found, ROW_KEY, "left").select(*docs.columns, "secret_spans").mapInArrow(redact, docs.schema)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
