@@ -13,6 +13,9 @@ is small enough to broadcast whatever the data.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, functions as F
 
 
@@ -24,8 +27,9 @@ def hot_keys(df: DataFrame, keys: list[str], partitions: int | None = None) -> D
     return (
         present.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .join(F.broadcast(share), F.col("_rows") > F.col("_share"))
-        .select(*keys, F.ceil(F.col("_rows") / F.col("_share")).cast("int").alias("_salts"))
+        .withColumn("_salts", F.ceil(F.col("_rows") / share.scalar()).cast("int"))
+        .where(F.col("_salts") > 1)
+        .select(*keys, "_salts")
     )
 
 
@@ -44,8 +48,11 @@ def spread_join(
     hot = F.broadcast(hot if hot is not None else hot_keys(large, keys))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     others = [F.col(c) for c in large.columns if c not in keys] or [F.lit(0)]
+    # Rows with a NULL key meet nothing, so a left join may spread them at will.
+    tasks = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    unkeyed = reduce(or_, [F.col(k).isNull() for k in keys])
     salted_large = large.join(hot, keys, "left").select(
-        *large.columns, F.pmod(F.xxhash64(*others), salts).cast("int").alias("_salt")
+        *large.columns, F.pmod(F.xxhash64(*others), F.when(unkeyed, F.lit(tasks)).otherwise(salts)).cast("int").alias("_salt")
     )
     salted_small = small.join(hot, keys, "left").select(
         *small.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")

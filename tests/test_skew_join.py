@@ -38,3 +38,17 @@ def test_fewer_hot_keys_than_partitions(spark):
     df = spark.range(5000).select((F.col("id") % 50).cast("string").alias("k"))
     assert hot_keys(df, ["k"], 50).count() == 0
     assert hot_keys(df, ["k"], 51).count() == 50
+
+
+def test_null_keys_are_spread_in_a_left_join(spark):
+    large = spark.range(4000).select(F.lit(None).cast("string").alias("k"), F.col("id").alias("v"))
+    small = spark.createDataFrame([("a", 1)], "k string, w int")
+    with_limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = spread_join(large, small, "k", "left").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_limit)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 4000
