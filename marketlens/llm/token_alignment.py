@@ -214,6 +214,13 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
     return docs.sparkSession.read.schema(STORED).parquet(folder)
 
 
+def _vector(rows: DataFrame, size: int) -> np.ndarray:
+    """The column ``n`` of ``rows`` by ``id``, of which there are ``size`` at most."""
+    table, out = rows.toArrow(), np.zeros(size, dtype=np.int64)
+    out[table["id"].to_numpy()] = table["n"].to_numpy()
+    return out
+
+
 def same_byte_counts(aligned: DataFrame, size: int) -> np.ndarray:
     """How often each of the ``size`` ids of the first tokenizer stands alone against the same bytes.
 
@@ -230,10 +237,7 @@ def same_byte_counts(aligned: DataFrame, size: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 
     summed = aligned.select("same", "same_times").mapInArrow(add_up, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    out = np.zeros(size, dtype=np.int64)
-    for row in summed.toLocalIterator():
-        out[row["id"]] = row["n"]
-    return out
+    return _vector(summed, size)
 
 
 def link_counts(aligned: DataFrame, byte_level_file: str, piece_file: str) -> tuple[np.ndarray, np.ndarray, DataFrame]:
@@ -250,10 +254,7 @@ def link_counts(aligned: DataFrame, byte_level_file: str, piece_file: str) -> tu
     folder = work_dir(spark, "token-pairs")
     links.write.parquet(folder)
     links = spark.read.schema("pair long, n long").parquet(folder)
-    # One row for each id of the second vocabulary, at most.
-    top = np.zeros(size_b, dtype=np.int64)
-    for row in links.groupBy((F.col("pair") % size_b).alias("b")).agg(F.max("n").alias("n")).toLocalIterator():
-        top[row["b"]] = row["n"]
+    top = _vector(links.groupBy((F.col("pair") % size_b).alias("id")).agg(F.max("n").alias("n")), size_b)
     used = np.flatnonzero(same_n)
     np.maximum.at(top, aligner.same[used], same_n[used])
     highest = spark.createDataFrame(pa.table({"b": np.arange(size_b), "top": top}))
