@@ -66,7 +66,7 @@ def line_totals(lines: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _fanned_lines(
+def fanned_lines(
     totals: DataFrame,
     group: str,
     orders: DataFrame,
@@ -115,23 +115,25 @@ def monthly_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("k"))
     )
     per_order = delivered.join(payment_totals(payments), "order_id")
-    return (
-        per_order.groupBy("month")
-        .agg(
+    return monthly_figures(
+        per_order.groupBy("month").agg(
             F.count(F.lit(1)).alias("total_orders"),
             F.sum(F.col("k") * F.col("paid")).alias("paid"),
             F.sum(F.col("k") * F.col("n_paid")).alias("n_paid"),
         )
-        .select(
-            "month",
-            "total_orders",
-            from_cents(F.col("paid")).alias("gross_revenue"),
-            mean_from_cents(F.col("paid"), F.col("n_paid")).alias("avg_order_value"),
-        )
-        .orderBy(F.asc_nulls_first("month"))
     )
 
 
+def monthly_figures(sums: DataFrame) -> DataFrame:
+    """Monthly revenue from ``month, total_orders, paid`` (cents) and ``n_paid`` (payments)."""
+    return sums.select(
+        "month",
+        "total_orders",
+        from_cents(F.col("paid")).alias("gross_revenue"),
+        mean_from_cents(F.col("paid"), F.col("n_paid")).alias("avg_order_value"),
+    ).orderBy(F.asc_nulls_first("month"))
+
+
 def _delivered_with_time(orders: DataFrame) -> DataFrame:
     return orders.where(is_delivered() & F.col("delivered_customer_at").isNotNull())
 
@@ -159,7 +161,7 @@ def delivery_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
         day_count("estimated_delivery", "purchase_timestamp").alias("promised"),
         day_count("estimated_delivery", "delivered_customer_at").alias("margin"),
     )
-    measures = ("actual", "promised", "margin")
+    measures = DAY_MEASURES
     per_customer = spans.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.sum(m).alias(f"{m}_sum") for m in measures],
@@ -175,11 +177,19 @@ def delivery_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
             *[F.sum(F.col(f"{m}_cnt") * copies).alias(f"{m}_cnt") for m in measures],
         )
     )
-    names = {"actual": "actual_days", "promised": "promised_days", "margin": "days_early_late"}
-    return per_state.select(
+    return state_figures(per_state)
+
+
+#: Day counts of a delivery, and the columns that hold their means.
+DAY_MEASURES = {"actual": "actual_days", "promised": "promised_days", "margin": "days_early_late"}
+
+
+def state_figures(sums: DataFrame) -> DataFrame:
+    """Delivery by state from ``state, total_orders`` and a ``_sum`` and ``_cnt`` for each day count."""
+    return sums.select(
         "state",
         F.col("total_orders").cast("long").alias("total_orders"),
-        *[half_up_ratio(F.col(f"{m}_sum"), F.col(f"{m}_cnt"), 1).alias(names[m]) for m in measures],
+        *[half_up_ratio(F.col(f"{m}_sum"), F.col(f"{m}_cnt"), 1).alias(name) for m, name in DAY_MEASURES.items()],
     ).orderBy(F.desc_nulls_last("actual_days"), F.asc_nulls_first("state"))
 
 
@@ -198,7 +208,7 @@ def seller_scorecard(
     reviews double the revenue and ``poor_reviews`` counts pairs scoring ``poor_score`` or
     less. Revenue is price only. Mean score ascending, NULL first.
     """
-    fanned = _fanned_lines(line_totals(items, "seller_id"), "seller_id", orders, reviews, poor_score, per_order)
+    fanned = fanned_lines(line_totals(items, "seller_id"), "seller_id", orders, reviews, poor_score, per_order)
     per_seller = fanned.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("w_price").alias("rev"),
@@ -206,8 +216,13 @@ def seller_scorecard(
         F.sum("w_scored").alias("sc"),
         F.sum("w_poor").alias("pr"),
     )
+    return seller_figures(per_seller, min_orders)
+
+
+def seller_figures(sums: DataFrame, min_orders: int = 10) -> DataFrame:
+    """The scorecard from ``seller_id, total_orders``, price cents ``rev``, score sum ``ss`` and count ``sc``, and poor pairs ``pr``."""
     return (
-        per_seller.where(F.col("total_orders") >= F.lit(min_orders))
+        sums.where(F.col("total_orders") >= F.lit(min_orders))
         .select(
             "seller_id",
             "total_orders",
@@ -239,6 +254,12 @@ def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame
     )
 
 
+def categorised_lines(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Order lines of known products with their ``category_name``; hot products are spread over many tasks."""
+    priced = items.select("order_id", "order_item_id", "product_id", "price")  # the line number tells copies of a line apart
+    return spread_join(priced, product_categories(products, translation), "product_id")
+
+
 def category_totals(
     items: DataFrame,
     products: DataFrame,
@@ -252,13 +273,25 @@ def category_totals(
     Category use is skewed, so lines meet their product's category through a salted join:
     a product on a large share of all lines is spread over many tasks.
     """
-    priced = items.select("order_id", "order_item_id", "product_id", "price")  # the line number tells copies of a line apart
-    lines = spread_join(priced, product_categories(products, translation), "product_id")
-    fanned = _fanned_lines(line_totals(lines, "category_name"), "category_name", orders, reviews, 2, per_order)
-    return fanned.groupBy("category_name").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        from_cents(F.sum("w_price")).alias("revenue"),
-        half_up_ratio(F.sum("w_score"), F.sum("w_scored"), 2).alias("avg_score"),
+    lines = categorised_lines(items, products, translation)
+    fanned = fanned_lines(line_totals(lines, "category_name"), "category_name", orders, reviews, 2, per_order)
+    return category_figures(
+        fanned.groupBy("category_name").agg(
+            F.count(F.lit(1)).alias("total_orders"),
+            F.sum("w_price").alias("rev"),
+            F.sum("w_score").alias("ss"),
+            F.sum("w_scored").alias("sc"),
+        )
+    )
+
+
+def category_figures(sums: DataFrame) -> DataFrame:
+    """Category performance from ``category_name, total_orders``, price cents ``rev``, score sum ``ss`` and count ``sc``."""
+    return sums.select(
+        "category_name",
+        "total_orders",
+        from_cents(F.col("rev")).alias("revenue"),
+        half_up_ratio(F.col("ss"), F.col("sc"), 2).alias("avg_score"),
     )
 
 
@@ -271,9 +304,17 @@ def category_performance_all(
     per_order: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """All categories: ``category_name, total_orders, revenue, avg_score``, revenue descending."""
-    return category_totals(items, products, orders, reviews, translation, per_order).orderBy(
-        F.desc_nulls_last("revenue"), F.asc_nulls_first("category_name")
-    )
+    return by_revenue(category_totals(items, products, orders, reviews, translation, per_order))
+
+
+def by_revenue(categories: DataFrame) -> DataFrame:
+    """Categories with the highest revenue first, ties by name (NULL first)."""
+    return categories.orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_first("category_name"))
+
+
+def top_categories(categories: DataFrame, limit: int = 20) -> DataFrame:
+    """The ``limit`` categories with the highest revenue."""
+    return by_revenue(categories).limit(limit)
 
 
 def category_performance(
@@ -296,9 +337,13 @@ def weekly_late_rate(orders: DataFrame, min_orders: int = 10) -> DataFrame:
     delivery time count; late means delivered strictly after the estimate (a NULL estimate
     is on time but stays in the count). ``late_pct`` is exact to one place. Week ascending.
     """
+    return weekly_figures(weekly_late_counts(orders), min_orders)
+
+
+def weekly_figures(counts: DataFrame, min_orders: int = 10) -> DataFrame:
+    """The weekly late rate from ``week, total_orders, late_orders``."""
     return (
-        weekly_late_counts(orders)
-        .where(F.col("total_orders") >= F.lit(min_orders))
+        counts.where(F.col("total_orders") >= F.lit(min_orders))
         .select(
             "week",
             "total_orders",

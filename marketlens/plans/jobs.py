@@ -14,9 +14,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.operators import alerts, kpis, rankings
 from marketlens.operators.orders import ORDER_COLUMNS, merge_orders
+from marketlens.plans.long_form import stacked
 from marketlens.sources.catalog import publish_table
 
-KPI_NAMES = ("monthly_revenue", "delivery_by_state", "seller_scorecard", "category_performance", "weekly_late_rate")
+#: The stored KPI tables and the column that names their rows.
+KPI_LABELS = {
+    "monthly_revenue": "month",
+    "delivery_by_state": "state",
+    "seller_scorecard": "seller_id",
+    "category_performance": "category_name",
+    "weekly_late_rate": "week",
+}
+KPI_NAMES = tuple(KPI_LABELS)
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -108,6 +117,34 @@ def stored_dashboard(spark: SparkSession, database: str) -> dict[str, DataFrame]
     }
 
 
+#: Sections of the dashboard and the column that names their rows, if any.
+SECTION_LABELS = {
+    "headlines": None,
+    "revenue": "month",
+    "delivery": "state",
+    "categories": "category_name",
+    "sellers": "seller_label",
+    "late_weeks": "week",
+    "alert": None,
+}
+
+
+def dashboard_pages(spark: SparkSession, database: str) -> DataFrame:
+    """Everything the dashboard shows, from the stored KPIs only: ``section, label, figure, value``."""
+    pages = stored_dashboard(spark, database)
+    kpi = {name: stored_kpi(spark, database, name) for name in KPI_NAMES}
+    sections = {
+        "headlines": pages["headlines"],
+        "revenue": kpi["monthly_revenue"],
+        "delivery": kpi["delivery_by_state"],
+        "categories": kpi["category_performance"],
+        "sellers": pages["worst_sellers"],
+        "late_weeks": kpi["weekly_late_rate"],
+        "alert": pages["alert_status"].select("breach_count"),
+    }
+    return stacked(sections, "section", SECTION_LABELS, "decimal(38,4)")
+
+
 def late_delivery_alert(
     spark: SparkSession,
     orders: DataFrame,

@@ -31,6 +31,12 @@ def kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.kpi_refresh(spark, tables, KPI_DATABASE)
 
 
+def stored_kpi_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Renew the stored KPIs once, then serve headline figures and all pages from them alone."""
+    kpi_refresh(spark, folder)
+    return jobs.dashboard_pages(spark, KPI_DATABASE)
+
+
 def late_delivery_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily late-delivery check, record it and queue an alert on a breach."""
     jobs.ensure_database(spark, ALERT_DATABASE, work_dir(spark, ALERT_DATABASE))

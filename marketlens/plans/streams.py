@@ -11,9 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketlens.plans.jobs import KPI_LABELS
+from marketlens.plans.long_form import stacked
 from marketlens.plans.reports import read_table
+from marketlens.schema import TABLES
 from marketlens.session import work_dir
 from marketlens.sources.tables import stream_path
+from marketlens.streaming.kpi_tables import KpiTables
 from marketlens.streaming.monitors import LateRateMonitor, MonthlyRevenueMonitor, ReviewScoreMonitor, read_stream
 
 
@@ -47,3 +51,11 @@ def review_score_stream(spark: SparkSession, folder: str, target: str | None = N
     monitor = ReviewScoreMonitor(target or work_dir(spark, "review-score-monitor"))
     monitor.start(read_stream(spark, "reviews", stream_path(folder, "reviews"))).awaitTermination()
     return monitor.current(spark)
+
+
+def kpi_refresh_stream(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The five KPI tables kept current from streamed order rows: one row per table, stored row and figure."""
+    store = KpiTables(target or work_dir(spark, "kpi-tables"))
+    orders = read_stream(spark, "shop_orders", stream_path(folder, "shop_orders"))
+    store.start(orders, {t: read_table(spark, folder, t) for t in TABLES if t != "shop_orders"}).awaitTermination()
+    return stacked(store.current(spark), "kpi_name", KPI_LABELS, "decimal(38,2)")

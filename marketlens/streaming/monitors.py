@@ -94,11 +94,10 @@ def _start(
         spark.conf.set(key, previous)
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     """Keep large streaming state on executor disk unless the session chose a provider."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    if key not in spark.conf.getAll:
         spark.conf.set(key, ROCKSDB)
 
 
@@ -191,7 +190,7 @@ class MonthlyRevenueMonitor:
         return os.path.join(self.root, name)
 
     def start(self, spark: SparkSession, orders: DataFrame, payments: DataFrame, available_now: bool = True):
-        _use_rocksdb(spark)
+        use_rocksdb(spark)
         paid = payment_totals(payments)
         delivered = orders.where(is_delivered()).select(
             "order_id", month_label("purchase_timestamp").alias("month")

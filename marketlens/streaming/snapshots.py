@@ -3,7 +3,8 @@
 A micro-batch may be replayed after a failure with the same batch id. Each batch therefore
 writes its output into its own ``batch_id=<n>`` partition with dynamic partition
 overwrite: a replay replaces that partition with the same rows, so every batch's output
-lands exactly once, and readers take the newest partition.
+lands exactly once. A small file names the newest batch, so readers of the current result open
+that one only.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from marketlens.streaming.pointer import pointer_path, read_pointer, write_pointer
+
 BATCH = "batch_id"
 
 
@@ -23,6 +26,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy(BATCH)
         .parquet(path)
     )
+    write_pointer(df.sparkSession, pointer_path(path), {BATCH: int(batch_id)})
 
 
 def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -31,22 +35,24 @@ def read_all(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Read with the snapshot's declared schema, so a folder holding only empty batches reads
     as empty rather than failing schema inference.
     """
-    full = f"{schema}, {BATCH} long"
+    return _read(spark, path, f"{schema}, {BATCH} long")
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(full).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)
 
 
 def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows of the newest batch under ``path`` (``batch_id`` dropped), pruned to one partition.
+    """Rows of the newest batch under ``path``, without ``batch_id``; no older batch is listed.
 
     ``schema`` is the snapshot's DDL schema, used when nothing has been written yet.
     """
-    everything = read_all(spark, path, schema)
-    newest = everything.select(F.max(BATCH)).first()[0]
+    newest = read_pointer(spark, pointer_path(path))
     if newest is None:
         return spark.createDataFrame([], schema)
-    return everything.where(F.col(BATCH) == F.lit(newest)).drop(BATCH)
+    return _read(spark, f"{path}/{BATCH}={newest[BATCH]}", schema)
