@@ -7,14 +7,10 @@ outside 1 to 5, when text exceeds its declared limit, or when its key is already
 in the target (a repeated load). Parents may also be stored already. Each load writes its
 tables into folders of its own, and one commit record then makes all of them visible.
 
-Each rule is a Spark job over the whole extract. The rules read only keys, references,
-required columns, the score and limited text, so each extract is first collapsed to its
-distinct combinations of those columns with a copy count, combined map-side: a group of
-exact copies, however large, becomes one weighted row, and free-text columns never cross
-the network. Key counts and parent keys are joined to those rows (references to customers,
-products and sellers through a salted join, since one seller or product can hold a large
-share of the lines) and the verdicts are summed with their weights. All eight verdict counts are computed by one Spark job and
-reach the driver as sixteen numbers.
+The keys and references of all extracts are stacked and grouped once
+(``marketlens.operators.faults``). That leaves the faulty keys, which a second scan of each
+extract meets again. Free-text columns never cross the network, a hot key or a group of copies
+is combined before it does, and the verdicts reach the driver as sixteen numbers.
 """
 
 from __future__ import annotations
@@ -22,41 +18,28 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
-
-from marketlens.schema import (
-    FOREIGN_KEYS,
-    PRIMARY_KEYS,
-    REQUIRED_COLUMNS,
-    SCHEMAS,
-    SCORE_RANGE,
-    TABLES,
-    TEXT_LIMITS,
-    text_columns,
-)
-from marketlens.operators.skew import hot_keys, spread_join
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+
+from marketlens.operators.faults import FAULTS, judge_rows, key_faults, parent_entries, row_entries
+from marketlens.schema import PRIMARY_KEYS, SCHEMAS, TABLES
+from marketlens.session import work_dir
+from marketlens.sources.catalog import add_partition, create_tables
 from marketlens.sources.csv_extract import read_extract
 from marketlens.sources.tables import read_table
+from marketlens.streaming.pointer import path_exists
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, bad_rows bigint, loaded boolean, rows_written bigint"
 
-# Parent tables that are dimensions: references to them can concentrate on a few keys.
-DIMENSIONS = ("customers", "products", "sellers")
-
 # Folder of the target that lists its loads.
 LOADS = "loads"
 
 
 def committed_loads(spark: SparkSession, target: str) -> list[str]:
     """Ids of the loads whose rows count as stored under ``target``."""
-    try:
-        loads = spark.read.schema("load_id string").parquet(os.path.join(target, LOADS))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    path = os.path.join(target, LOADS)
+    if not path_exists(spark, path):
         return []
-    return sorted(r["load_id"] for r in loads.collect())
+    return sorted(r["load_id"] for r in spark.read.schema("load_id string").parquet(path).collect())
 
 
 def stored_table(spark: SparkSession, target: str, table: str) -> DataFrame:
@@ -74,92 +57,24 @@ def _load_path(target: str, table: str, load: str) -> str:
     return os.path.join(target, table, f"load={load}")
 
 
-def flag_bad_rows(
-    table: str,
-    df: DataFrame,
-    extracts: dict[str, DataFrame],
-    stored: dict[str, DataFrame] | None = None,
-    weight: str | None = None,
-) -> DataFrame:
-    """``df`` with a boolean ``_bad`` column: true when the row breaks any load rule.
-
-    ``stored`` holds the tables of earlier loads: their keys are taken, and their rows are parents.
-    When ``weight`` names a column, each row of ``df`` stands for that many extract rows
-    (see :func:`weighted_rows`), and key copies are counted with it.
-    """
-    reasons: list[Column] = []
-    flagged = df
-    keys = list(PRIMARY_KEYS.get(table, ()))
-    if keys:
-        rows = F.sum(weight) if weight else F.count(F.lit(1))
-        copies = df.groupBy(*keys).agg(rows.alias("_copies"))
-        flagged = flagged.join(copies, keys, "left")
-        for k in keys:
-            reasons.append(F.col(k).isNull())
-        reasons.append(F.coalesce(F.col("_copies") > 1, F.lit(False)))
-        if stored is not None:
-            held = stored[table].select(*keys).distinct().withColumn("_stored", F.lit(True))
-            flagged = flagged.join(held, keys, "left")
-            reasons.append(F.coalesce(F.col("_stored"), F.lit(False)))
-    for i, (child, column, parent, parent_column) in enumerate(FOREIGN_KEYS):
-        if child != table:
-            continue
-        marker = f"_parent_{i}"
-        known = extracts[parent].select(parent_column)
-        if stored is not None:
-            known = known.unionByName(stored[parent].select(parent_column))
-        parents = (
-            known.select(F.col(parent_column).alias(column))
-            .where(F.col(column).isNotNull())
-            .distinct()
-            .withColumn(marker, F.lit(True))
-        )
-        if parent in DIMENSIONS:
-            # One seller or product can sit on a large share of the lines.
-            flagged = spread_join(flagged, parents, column, how="left", hot=hot_keys(df, [column]))
-        else:
-            flagged = flagged.join(parents, column, "left")
-        reasons.append(F.col(column).isNotNull() & F.col(marker).isNull())
-    for column in REQUIRED_COLUMNS.get(table, ()):
-        reasons.append(F.col(column).isNull())
-    if table == "reviews":
-        low, high = SCORE_RANGE
-        reasons.append(F.coalesce(~F.col("score").between(low, high), F.lit(False)))
-    for column in text_columns(table):
-        reasons.append(F.coalesce(F.char_length(column) > F.lit(TEXT_LIMITS[column]), F.lit(False)))
-    bad = F.lit(False)
-    for r in reasons:
-        bad = bad | r
-    return flagged.withColumn("_bad", bad)
-
-
-def rule_columns(table: str) -> list[str]:
-    """Columns the load rules read for ``table``, in schema order."""
-    wanted = set(PRIMARY_KEYS.get(table, ())) | set(REQUIRED_COLUMNS.get(table, ())) | set(text_columns(table))
-    wanted |= {column for child, column, _, _ in FOREIGN_KEYS if child == table}
-    if table == "reviews":
-        wanted.add("score")
-    return [f.name for f in SCHEMAS[table].fields if f.name in wanted]
-
-
-def weighted_rows(df: DataFrame, table: str) -> DataFrame:
-    """Distinct combinations of the rule columns with ``_w``, the number of rows holding each."""
-    return df.groupBy(*rule_columns(table)).agg(F.count(F.lit(1)).alias("_w"))
-
-
 def validate_extracts(
     spark: SparkSession, extracts: dict[str, DataFrame], target: str | None = None
 ) -> dict[str, tuple[int, int]]:
-    """``{table: (rows_read, bad_rows)}`` for every extract, from one Spark job."""
-    verdicts, stored = None, None
+    """``{table: (rows_read, bad_rows)}`` for every extract.
+
+    Each extract is scanned twice: once for the keys of all tables together, and once to judge its rows.
+    """
+    entries = [row_entries(t, extracts[t]) for t in PRIMARY_KEYS]
     if target and committed_loads(spark, target):
-        stored = {t: stored_table(spark, target, t) for t in TABLES}
+        entries += [parent_entries(t, stored_table(spark, target, t), stored=True) for t in PRIMARY_KEYS]
+    folder = work_dir(spark, "load-faults")
+    key_faults(entries).write.parquet(folder)
+    faults, verdicts = spark.read.schema(FAULTS).parquet(folder), None
     for table in TABLES:
-        flagged = flag_bad_rows(table, weighted_rows(extracts[table], table), extracts, stored, weight="_w")
-        counted = flagged.agg(
+        counted = judge_rows(table, extracts[table], faults).agg(
             F.lit(table).alias("table_name"),
-            F.coalesce(F.sum("_w"), F.lit(0)).cast("long").alias("rows_read"),
-            F.coalesce(F.sum(F.when(F.col("_bad"), F.col("_w"))), F.lit(0)).cast("long").alias("bad_rows"),
+            F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(F.size("bad") > 0).alias("bad_rows"),
         )
         verdicts = counted if verdicts is None else verdicts.unionByName(counted)
     return {r["table_name"]: (r["rows_read"], r["bad_rows"]) for r in verdicts.collect()}
@@ -179,6 +94,18 @@ def write_load(extracts: dict[str, DataFrame], target: str, load: str) -> dict[s
     return written
 
 
+def declare_tables(spark: SparkSession, target: str, database: str) -> None:
+    """Show the tables under ``target`` in the catalog as ``database``, with the rows of committed loads only.
+
+    Call it again after a load. New rows appear table by table, parents first, so no reader sees a row
+    before the rows it refers to; :func:`stored_table` shows all tables of a load at once.
+    """
+    create_tables(spark, database, target, partition="load")
+    for load in committed_loads(spark, target):
+        for table in TABLES:
+            add_partition(spark, f"{database}.{table}", "load", load)
+
+
 def commit_load(spark: SparkSession, target: str, load: str) -> None:
     """Make all eight tables of ``load`` part of ``target`` at once, by adding one file."""
     spark.createDataFrame([(load,)], "load_id string").coalesce(1).write.mode("append").parquet(os.path.join(target, LOADS))
@@ -200,10 +127,15 @@ def load_extracts(spark: SparkSession, extracts: dict[str, DataFrame], target: s
     earlier loads count as parents, and their keys can't be loaded again. A load that fails midway
     leaves nothing that :func:`stored_table` reads, so it can simply be run again.
     """
+    before = committed_loads(spark, target)
     verdicts, written = validate_extracts(spark, extracts, target), None
     if _clean(verdicts):
         load = uuid.uuid4().hex
         written = write_load(extracts, target, load)
+        if committed_loads(spark, target) != before:  # another load has ended since; its keys are taken now
+            verdicts = validate_extracts(spark, extracts, target)
+            if not _clean(verdicts):
+                return _report(spark, verdicts, None)
         commit_load(spark, target, load)
     return _report(spark, verdicts, written)
 
@@ -244,3 +176,26 @@ def load_csv_manifest(spark: SparkSession, manifest: dict[str, str], target: str
         return _report(spark, verdicts, None)
     commit_load(spark, target, load)
     return _report(spark, verdicts, written)
+
+
+DELIVERY_SCHEMA = "delivery int, table_name string, rows_read bigint, bad_rows bigint, loaded boolean, rows_stored bigint"
+
+
+def load_deliveries(spark: SparkSession, manifests: list[dict[str, str]], target: str, database: str | None = None) -> DataFrame:
+    """Load successive CSV deliveries into ``target``, each all or nothing, and report every table after each.
+
+    A delivery may lack tables. Rows may refer to rows of earlier deliveries. With ``database``, the tables
+    are also kept in the catalog.
+    """
+    rows = []
+    for number, manifest in enumerate(manifests, 1):
+        report = {r["table_name"]: r for r in load_csv_manifest(spark, manifest, target).collect()}
+        if database:
+            declare_tables(spark, target, database)
+        counts = None
+        for table in TABLES:
+            part = stored_table(spark, target, table).agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("n"))
+            counts = part if counts is None else counts.unionByName(part)
+        stored = {r["table_name"]: r["n"] for r in counts.collect()}
+        rows += [(number, t, report[t]["rows_read"], report[t]["bad_rows"], report[t]["loaded"], stored[t]) for t in TABLES]
+    return spark.createDataFrame(rows, DELIVERY_SCHEMA)

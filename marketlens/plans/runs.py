@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import ingest, jobs
+from marketlens.plans import ingest, jobs, quarantine
 from marketlens.plans.reports import read_table
 from marketlens.schema import TABLES
 from marketlens.session import work_dir
@@ -24,6 +24,12 @@ def load_marketplace_extracts(spark: SparkSession, folder: str, target: str | No
     return ingest.load_extracts(spark, extracts, target or work_dir(spark, "marketplace-load"))
 
 
+def extract_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Split the eight extracts into loadable and quarantined rows under ``target``, and count both per table."""
+    extracts = {t: read_table(spark, folder, t) for t in TABLES}
+    return quarantine.quarantine_extracts(spark, extracts, target or work_dir(spark, "quarantine"))
+
+
 def kpi_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the five KPIs as tables of the KPI database and report their row counts."""
     jobs.ensure_database(spark, KPI_DATABASE, work_dir(spark, KPI_DATABASE))

@@ -43,19 +43,34 @@ def publish_table(df: DataFrame, table: str) -> str:
     return location
 
 
-def create_tables(spark: SparkSession, database: str, location: str | None = None) -> list[str]:
-    """Create ``database`` and the eight empty typed Parquet tables in it (existing ones are kept)."""
+def create_tables(spark: SparkSession, database: str, location: str | None = None, partition: str | None = None) -> list[str]:
+    """Create ``database`` and the eight empty typed Parquet tables in it (existing ones are kept).
+
+    With ``partition``, the tables lie in the folders ``location/<table>/<partition>=<value>`` and show
+    only the partitions that :func:`add_partition` names.
+    """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
     created = []
     for name in TABLES:
         qualified = f"`{database}`.`{name}`"
-        if not spark.catalog.tableExists(f"{database}.{name}"):
+        if partition:
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[name].fields)
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}, `{partition}` string) USING parquet "
+                f"PARTITIONED BY (`{partition}`) LOCATION '{location}/{name}'"
+            )
+        elif not spark.catalog.tableExists(f"{database}.{name}"):
             spark.catalog.createTable(f"{database}.{name}", source="parquet", schema=SCHEMAS[name])
         created.append(qualified)
     return created
 
 
+def add_partition(spark: SparkSession, table: str, partition: str, value: str) -> None:
+    """Let ``table`` show the rows of one more partition; does nothing if it does already."""
+    spark.sql(f"ALTER TABLE {_quoted(table)} ADD IF NOT EXISTS PARTITION (`{partition}` = '{value}')")
+
+
 def append_table(df: DataFrame, table: str) -> None:
     """Append ``df`` to the catalog table ``table``, matching columns by name."""
     target_columns = df.sparkSession.table(table).columns

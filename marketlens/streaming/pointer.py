@@ -18,6 +18,12 @@ def _path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    target = _path(spark, path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def write_pointer(spark: SparkSession, path: str, value: dict) -> None:
     """Store ``value`` at ``path`` in one step: readers see the earlier value or this one."""
     jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
@@ -35,11 +41,10 @@ def write_pointer(spark: SparkSession, path: str, value: dict) -> None:
 
 def read_pointer(spark: SparkSession, path: str) -> dict | None:
     """The value stored at ``path``, or None before the first one."""
-    target = _path(spark, path)
-    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(target):
+    if not path_exists(spark, path):
         return None
-    stream = files.open(target)
+    target = _path(spark, path)
+    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).open(target)
     try:
         return json.loads(bytes(stream.readAllBytes()).decode("utf-8"))
     finally:
