@@ -8,9 +8,11 @@ scheduler, notebook or dashboard calls; the operators they chain live in
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import alerts, approx, audits, constraints, kpis, orders, rankings
+from marketlens.operators import alerts, approx, audits, baskets, constraints, customers, forecast, kpis, orders, rankings, service_times
 from marketlens.schema import TABLES
 from marketlens.sources import catalog, tables as _tables
 
@@ -307,3 +309,31 @@ def approx_delivery_quantiles_by_state(spark: SparkSession, folder: str) -> Data
 def sql_over_tables(spark: SparkSession, folder: str, text: str = SALES_BY_STATE) -> DataFrame:
     """The result of any reading SQL statement over the eight tables, by default sales by seller state."""
     return catalog.sql_query(spark, folder, text)
+
+
+# Customers, products and delivery times -----------------------------------------------
+
+
+def product_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought together in one delivered order, and how much more often than by chance."""
+    return baskets.product_bundles(*read_tables(spark, folder, "order_items", "shop_orders"))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new customers who buy again in later months."""
+    return customers.customer_retention(*read_tables(spark, folder, "shop_orders", "customers"))
+
+
+def review_answer_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from a review to its answer per product category."""
+    return service_times.review_answer_delay(*read_tables(spark, folder, "reviews", "order_items", "products", "category_translation"))
+
+
+def shipping_lane_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Handling and transit days per seller state and customer state."""
+    return service_times.shipping_lane_times(*read_tables(spark, folder, "shop_orders", "order_items", "sellers", "customers"))
+
+
+def delivery_day_forecast(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2023, 7, 1)) -> DataFrame:
+    """Expected delivery days of every order purchased from ``cutoff`` on, learned from earlier deliveries."""
+    return forecast.delivery_day_forecast(*read_tables(spark, folder, "shop_orders", "customers", "order_items", "sellers"), cutoff)
