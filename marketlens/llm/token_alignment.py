@@ -252,14 +252,16 @@ def link_counts(aligned: DataFrame, byte_level_file: str, piece_file: str) -> tu
     same_n = same_byte_counts(aligned, len(aligner.a.tokens))
     links = aligned.select(F.explode(F.arrays_zip("pairs", "pair_times")).alias("x")).groupBy(F.col("x.pairs").alias("pair")).agg(F.sum("x.pair_times").alias("n"))
     folder = work_dir(spark, "token-pairs")
-    links.write.parquet(folder)
-    links = spark.read.schema("pair long, n long").parquet(folder)
+    links.write.parquet(f"{folder}/counted")
+    links = spark.read.schema("pair long, n long").parquet(f"{folder}/counted")
     top = _vector(links.groupBy((F.col("pair") % size_b).alias("id")).agg(F.max("n").alias("n")), size_b)
     used = np.flatnonzero(same_n)
     np.maximum.at(top, aligner.same[used], same_n[used])
     highest = spark.createDataFrame(pa.table({"b": np.arange(size_b), "top": top}))
     pairs = links.withColumn("b", F.col("pair") % size_b).join(F.broadcast(highest), "b").select("pair", "n", (F.col("n") == F.col("top")).alias("best"))
-    return same_n, (same_n > 0) & (same_n == top[aligner.same]), pairs
+    # Stored, so that the planner knows the size: documents' links are only shuffled to a table too large to send to them.
+    pairs.write.parquet(f"{folder}/compared")
+    return same_n, (same_n > 0) & (same_n == top[aligner.same]), spark.read.schema("pair long, n long, best boolean").parquet(f"{folder}/compared")
 
 
 def score_alignments(aligned: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
