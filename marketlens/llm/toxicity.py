@@ -126,17 +126,18 @@ def _fit(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def train(labelled: DataFrame, rows: int = LABELLED_ROWS) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1) of at most ``rows`` documents, chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> ToxicityModel:
+    """Learn from the ``text`` of at most ``rows`` documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    Rows without a label or id are left out. Without toxic examples every document scores below 0.5.
+    They are chosen by a hash of their id, before any text is read. Rows without a label or id are left out,
+    and of rows that repeat an id one is used. Without toxic examples, or with empty tables, every document
+    scores below 0.5.
     """
-    usable = labelled.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
+    marked = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     order = F.xxhash64("doc_id").alias("order")
-    chosen = usable.select("doc_id", order).orderBy("order", "doc_id").limit(rows).select("doc_id").distinct()  # ids only
-    sample = usable.join(F.broadcast(chosen), "doc_id").select(
-        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"), order
-    )
+    present = id_and_text(docs).select("doc_id").distinct().join(marked, "doc_id").select("doc_id", "toxic", order)
+    chosen = present.orderBy("order", "doc_id").limit(rows)  # so few that every task can have them
+    sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic", "order").agg(F.min("text").alias("text")).select("text", "toxic", "order")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
@@ -192,16 +193,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.mapInArrow(rate, docs.withColumn("toxicity", F.lit(0.0)).schema)
 
 
-def labelled_documents(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, text, toxic`` of the documents that the ``labels`` table of a folder covers."""
-    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "toxic")
-    return id_and_text(docs).join(labels, "doc_id")
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id, toxic`` of the ``labels`` table of a folder."""
+    return spark.read.parquet(os.path.join(folder, "labels.parquet")).select("doc_id", "toxic")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from four fifths of the labelled documents and score all documents."""
     docs = read_documents(spark, folder)
-    model = train(labelled_documents(docs.where(~is_held_out(5, 0)), spark, folder))
+    model = train(docs.where(~is_held_out(5, 0)), read_labels(spark, folder))
     return score_toxicity(id_and_text(docs), model).select(
         "doc_id", is_held_out(5, 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),

@@ -177,9 +177,9 @@ def test_toxicity_on_held_out_text(spark):
             w[rng.integers(30)] = rng.choice(["grumblefink", "snortwaddle", "blatherskit"])
         rows.append((i, " ".join(w), i % 2))
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(docs.where("doc_id < 600"))
+    model = toxicity.train(docs, docs.where("doc_id < 600").select("doc_id", "toxic"))
     scored = toxicity.score_toxicity(docs.where("doc_id >= 600"), model).collect()
     assert sum((r.toxicity >= 0.5) == bool(r.toxic) for r in scored) >= 0.95 * len(scored)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "x")], "doc_id long, text string")
     assert all(0 <= r.toxicity < 0.5 for r in toxicity.score_toxicity(odd, model).collect())
-    assert toxicity.score_toxicity(odd, toxicity.train(docs.limit(0))).where("toxicity < 0.5").count() == 3
+    assert toxicity.score_toxicity(odd, toxicity.train(docs, docs.limit(0))).where("toxicity < 0.5").count() == 3
