@@ -16,7 +16,7 @@ from marketlens.llm.jaccard_join import similar_groups
 from marketlens.llm.line_quality import keep_good_documents
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.secrets import redact_secrets
-from marketlens.llm.toxicity import labelled_documents, score_toxicity, train
+from marketlens.llm.toxicity import read_labels, score_toxicity, train
 from marketlens.session import work_dir
 
 
@@ -27,7 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, as learned from the labelled ones."""
-    model = train(labelled_documents(docs, spark, folder))
+    model = train(docs, read_labels(spark, folder))
     return score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
 
 
