@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from marketlens.llm.hashing import flat_text, span_hashes
 
@@ -121,11 +122,11 @@ class BatchEncoder:
     """Token ids of whole texts, a batch at a time.
 
     ``encode`` turns a list of texts into arrays of ids; ``provable`` tells whether the cuts above
-    hold around a chunk.
+    hold around a chunk. Texts with one of the ``unbroken`` strings, in either case, are encoded whole.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], provable: Callable[[str], bool]):
-        self.encode_texts = encode
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], provable: Callable[[str], bool], unbroken: Sequence[str] = ()):
+        self.encode_texts, self.unbroken = encode, unbroken
         self.table = ChunkTable(
             lambda chunks: [v if provable(c) else None for c, v in zip(chunks, encode(chunks), strict=True)]
         )
@@ -145,9 +146,11 @@ class BatchEncoder:
         lengths = self.table.lengths[entries]
         chunk_of_row = np.searchsorted(starts, offsets)
         bounds = np.concatenate([[0], np.cumsum(np.abs(lengths))])[chunk_of_row]
-        if (lengths < 0).any():
+        unbroken = [pc.match_substring(texts, s, ignore_case=True).fill_null(False).to_numpy(zero_copy_only=False) for s in self.unbroken]
+        whole = np.flatnonzero(np.any(unbroken, axis=0)) if unbroken else np.zeros(0, dtype=np.int64)
+        if (lengths < 0).any() or len(whole):
             rows = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            whole = np.unique(np.searchsorted(chunk_of_row, np.flatnonzero(lengths < 0), side="right") - 1)
+            whole = np.union1d(whole, np.searchsorted(chunk_of_row, np.flatnonzero(lengths < 0), side="right") - 1)
             for row, own in zip(whole, self.encode_texts([texts[int(r)].as_py() for r in whole]), strict=True):
                 rows[row] = own
             ids = np.concatenate(rows).astype(np.uint32)
@@ -155,24 +158,26 @@ class BatchEncoder:
         return ids, bounds
 
 
-_encoders: dict[str, BatchEncoder] = {}
+_encoders: dict[tuple[str, bool], BatchEncoder] = {}
 
 
-def text_encoder(path: str) -> BatchEncoder:
+def text_encoder(path: str, special: bool = True) -> BatchEncoder:
     """The worker's encoder for a ``tokenizers`` file; it keeps its table from task to task.
 
-    Strings of special tokens inside a text are ordinary text, and none are added.
+    Strings of special tokens inside a text become those tokens, as the library has it, or ordinary text
+    if ``special`` is false. No tokens are added.
     """
-    if path not in _encoders:
+    if (path, special) not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = not special
+        unbroken = [t.content for t in tokenizer.get_added_tokens_decoder().values()] if special else []
 
         def encode(texts: list[str]) -> list[np.ndarray]:
             encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
             return [np.array(e.ids, dtype=np.uint32) for e in encoded]
 
-        _encoders[path] = BatchEncoder(encode, lambda chunk: not OTHER_SPACE.search(chunk))
-    return _encoders[path]
+        _encoders[path, special] = BatchEncoder(encode, lambda chunk: not OTHER_SPACE.search(chunk), unbroken)
+    return _encoders[path, special]

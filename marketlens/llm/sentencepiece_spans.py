@@ -74,6 +74,20 @@ class Normalizer:
     def keeps_text(self) -> bool:
         return not self.trie and not self.squeeze
 
+    def unmark(self, text: str) -> tuple[bytes, np.ndarray]:
+        """:meth:`normalize` for models that keep text: only the mark for a space is read as a space."""
+        source = text.encode("utf-8")
+        out, origin, at = bytearray(b" " if source and self.prefix else b""), [0] if source and self.prefix else [], 0
+        for i, part in enumerate(source.split(_SPACE_MARK.encode())):
+            if i:
+                out += b" "
+                origin.append(at)
+                at += len(_SPACE_MARK.encode())
+            out += part
+            origin += range(at, at + len(part))
+            at += len(part)
+        return bytes(out), np.array([*origin, len(source)], dtype=np.int64)
+
     def longest_prefix(self, text: bytes, at: int) -> tuple[bytes, int]:
         """The replacement of the longest known prefix of ``text[at:]`` and its length, or else one character."""
         found = None
@@ -151,13 +165,15 @@ class SpanEncoder:
         """Ids of all rows end to end, the source bytes where each piece starts and ends, and the rows' bounds."""
         texts = texts.cast(pa.large_string()).fill_null("")
         sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
-        if self.normalizer.keeps_text:
+        marked = self.normalizer.keeps_text and pc.any(pc.match_substring(texts, _SPACE_MARK)).as_py()
+        if self.normalizer.keeps_text and not marked:
             origins = None
             if self.normalizer.prefix:
                 prefix = pc.if_else(pc.greater(pc.binary_length(texts), 0), " ", "").cast(pa.large_string())
                 texts = pc.binary_join_element_wise(prefix, texts, pa.scalar("", pa.large_string()))
         else:
-            normal, origins = zip(*map(self.normalizer.normalize, texts.to_pylist()), strict=True)
+            normalize = self.normalizer.unmark if marked else self.normalizer.normalize
+            normal, origins = zip(*map(normalize, texts.to_pylist()), strict=True)
             texts = pa.array([n.decode("utf-8", "replace") for n in normal], pa.large_string())
         ids, bounds = self.batches.encode(texts)
         if self.unknown >= 0 and (ids == self.unknown).any():

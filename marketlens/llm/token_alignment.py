@@ -116,7 +116,7 @@ class Aligner:
     """Aligns batches of text; a worker keeps it from task to task."""
 
     def __init__(self, byte_level_file: str, piece_file: str):
-        self.encoder_a, self.encoder_b = text_encoder(byte_level_file), span_encoder(piece_file)
+        self.encoder_a, self.encoder_b = text_encoder(byte_level_file, special=False), span_encoder(piece_file)
         self.a, self.b = byte_level_tokens(byte_level_file), piece_tokens(piece_file)
         self.same = same_bytes(self.a, self.b)
         self.lists = DecimalLists(max(len(self.a.tokens), len(self.b.tokens)))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from marketlens.llm.chunks import text_encoder
 from marketlens.llm.packing import pack_documents, piece_lengths
 from marketlens.llm.sentencepiece_spans import SpanEncoder, _fields, decode_pieces, encode_pieces
 from marketlens.llm.token_files import ChecksumError, TokenFileReader, read_token_files, write_token_files
@@ -19,7 +21,6 @@ def library_ids(path: str, end: int) -> list[list[int]]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return [[*tokenizer.encode(t or "", add_special_tokens=False).ids, end] for t in TEXTS]
 
 
@@ -108,3 +109,24 @@ def test_compiled_character_map(tokenizer_dir, tmp_path, flags):
 
 def test_checksum_is_of_little_endian_ids():
     assert zlib.crc32(np.array([1], "<u4").tobytes()) == zlib.crc32(b"\1\0\0\0")
+
+
+def test_texts_of_special_strings_equal_plain_library_calls(tokenizer_dir):
+    """Random texts of spaces, marks, letters and the strings of special tokens; all made up."""
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    pick = random.Random(1)
+    parts = ["▁", " ", "  ", "a", "Word", "é", "\n", ".", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</s>", "<|", "12"]
+    texts = ["".join(pick.choice(parts) for _ in range(pick.randrange(9))) for _ in range(3000)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        ids, bounds = text_encoder(f"{tokenizer_dir}/{name}").encode(pa.array(texts))
+        library = Tokenizer.from_file(f"{tokenizer_dir}/{name}").encode_batch(texts, add_special_tokens=False)
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [e.ids for e in library]
+    path = f"{tokenizer_dir}/piece_bpe_32k.model"
+    ids, starts, ends, bounds = SpanEncoder(path).encode(pa.array(texts))
+    library = SentencePieceProcessor(model_file=path)
+    for text, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[a:b].tolist() == library.encode(text)
+        assert starts[a + 1 : b].tolist() == ends[a : b - 1].tolist() if b > a else not text
+        assert b == a or ends[b - 1] == len(text.encode())
