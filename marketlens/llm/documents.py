@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.session import work_dir
 
-ROW_KEY = "row_key"
+_IS_KEY = "unique_row_key"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,18 +19,50 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, "documents.parquet"))
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for every row in ``row_key``, also where ids are NULL or repeat.
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for every row, also where ids are NULL or repeat; and that column's name.
 
     The rows are stored with their keys, so keys stay the same however often they are read. Rows that
-    have keys already are returned as they are.
+    :func:`number_rows` has numbered are returned as they are. Other columns named alike are left alone.
     """
-    if ROW_KEY in docs.columns:
-        return docs
-    folder = work_dir(docs.sparkSession, "keyed")
-    keyed = docs.withColumn(ROW_KEY, F.monotonically_increasing_id())
-    keyed.write.parquet(folder)
-    return docs.sparkSession.read.schema(keyed.schema).parquet(folder)
+    for field in docs.schema:
+        if field.metadata.get(_IS_KEY):
+            return docs, field.name
+    keyed = number_rows(docs)
+    return stored(keyed, work_dir(docs.sparkSession, "keyed")), keyed.columns[-1]
+
+
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for every row as last column. It must be written before it is used more than once."""
+    return docs.select("*", F.monotonically_increasing_id().alias(free_name(docs, "row_key"), metadata={_IS_KEY: True}))
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or the name with underscores behind it if ``docs`` has such a column."""
+    while name.lower() in (c.lower() for c in docs.columns):
+        name += "_"
+    return name
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and read it from there. Shuffle files behind it are removed once it is written."""
+    spark = df.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES, None)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_FREE_SHUFFLES)
+        else:
+            spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller got from ``work_dir`` in this run and needs no more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def id_and_text(docs: DataFrame, *more: str) -> DataFrame:

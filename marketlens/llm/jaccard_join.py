@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marketlens.llm.documents import id_and_text, read_documents, small_batches
+from marketlens.llm.documents import id_and_text, read_documents, remove_own_folder, small_batches, stored
 from marketlens.llm.hashing import mix, word_hashes
 from marketlens.llm.links import connected_components
 from marketlens.operators.skew import spread_join
@@ -142,11 +142,8 @@ def _near(percent: int) -> Column:
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) that are at least ``percent`` similar, compared on whole sets."""
+    """The stored ``pairs`` (``a, b``) that are at least ``percent`` similar, compared on whole sets."""
     spark = pairs.sparkSession
-    folder = work_dir(spark, "candidate-pairs")
-    pairs.write.parquet(folder)
-    pairs = spark.read.schema("a long, b long").parquet(folder)
 
     # A bitmap of bounded size finds most documents that no pair needs before their sets leave the task.
     id_bit = F.pmod(F.xxhash64("doc_id"), F.lit(1 << ID_BITS))
@@ -194,19 +191,18 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     spark = docs.sparkSession
     folder = work_dir(spark, "ngram-join")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return stored(df, f"{folder}/{name}")
 
-    summaries = stored(set_summaries(docs, words, percent), "summaries")
+    summaries = keep(set_summaries(docs, words, percent), "summaries")
     keys = ["size", "key1", "key2"]
     sets = summaries.where("size > 0").groupBy(*keys).agg(
         F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"), F.first("ranges").alias("ranges")
     )
-    sets = stored(sets, "sets")
+    sets = keep(sets, "sets")
     entries = sets.select("doc_id", "size", F.posexplode("prefix").alias("place", "gram"))
     several = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    shared = stored(entries.join(several, "gram"), "shared")
+    shared = keep(entries.join(several, "gram"), "shared")
 
     pair = [F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")]
     ranges = sets.select("doc_id", "ranges")
@@ -216,24 +212,28 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     near_first = to_first.where((F.col("a.doc_id") != F.col("b.doc_id")) & _fits(percent)).select(*pair).distinct()
     sides = [sets.select(F.col("doc_id").alias(side), F.struct("size", "ranges").alias(f"set_{side}")) for side in ("a", "b")]
     near_first = near_first.join(sides[0], "a").join(sides[1], "b").select(F.struct("a", "set_a.*").alias("a"), F.struct("b", "set_b.*").alias("b"))
-    near_first = stored(near_first.where(_near(percent)).select("a.a", "b.b"), "near-first")
-    links = stored(_similar(near_first, docs, words, percent), "first-links")
+    near_first = keep(near_first.where(_near(percent)).select("a.a", "b.b"), "near-first")
+    links = keep(_similar(near_first, docs, words, percent), "first-links")
     groups = connected_components(links)
 
     apart = shared.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     split = apart.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    apart = stored(apart.join(split.select("gram"), "gram").join(ranges, "doc_id"), "apart")
+    apart = keep(apart.join(split.select("gram"), "gram").join(ranges, "doc_id"), "apart")
     different = (F.col("a.gram") == F.col("b.gram")) & (F.col("a.group") < F.col("b.group"))
     rest = apart.alias("a").join(apart.alias("b"), different & _fits(percent) & _near(percent))
     rest = rest.select(*pair).distinct().join(near_first, ["a", "b"], "left_anti")
-    links = links.unionByName(_similar(rest, docs, words, percent))
+    rest = keep(rest, "rest")
+    links = links.unionByName(keep(_similar(rest, docs, words, percent), "more-links"))
     groups = connected_components(links)
 
     grouped = sets.select(*keys, "doc_id").join(groups, "doc_id", "left")
     grouped = grouped.select(*keys, F.coalesce("group", "doc_id").alias("component_id"))
-    return spread_join(summaries.select("doc_id", *keys).distinct(), grouped, keys, "left").select(
+    found = spread_join(summaries.select("doc_id", *keys).distinct(), grouped, keys, "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
+    found = stored(found, work_dir(spark, "ngram-groups"))
+    remove_own_folder(spark, folder)
+    return found
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

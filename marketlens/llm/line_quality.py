@@ -1,12 +1,10 @@
 """Quality rules for documents: signs of junk in a text itself, and lines that a host repeats everywhere.
 
 Menus, notices and other boilerplate are lines that many documents of one host share. Lines are
-normalised and hashed, and the documents that hold them are counted for each host. Lines that reach
-the limit are removed. A document that has hardly any text of its own left is rejected.
-
-Copies of a document share all lines without any of these being boilerplate. A line therefore counts
-as boilerplate only if enough documents hold it of which no two are copies or near copies. Documents
-are compared by a sample of their words, which is all of them in short texts.
+normalised and hashed, and the distinct texts that hold them are counted for each host. Lines that reach
+the limit are removed from all of these texts but one, so no line is lost altogether: of a page that was
+published many times with small changes, one stays whole. A document that has hardly any text of its
+own left is rejected. Lines of a few words, such as closing brackets in code, are never removed.
 
 Everything is a DataFrame expression. Each text is split once; what is counted across documents are
 hashes, summed up before they are shuffled.
@@ -16,7 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marketlens.llm.documents import ROW_KEY, id_and_text, read_documents, with_row_key
+from marketlens.llm.documents import id_and_text, read_documents, stored
+from marketlens.operators.skew import spread_join
 from marketlens.session import work_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -25,10 +24,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 REPEAT_WINDOW = 5
 
-LINE_DOCUMENTS = 20  # a line in so many documents of a host is boilerplate, however large the host
-SAMPLE_WORDS = 64  # distinct words by which near copies are told
-COPY_PERCENT = 90  # near copies share at least so much of their samples
-GROUP_DOCUMENTS = 500  # documents compared in one go
+LINE_DOCUMENTS = 20  # a line in so many distinct texts of a host is boilerplate, however large the host
+LINE_WORDS = 5  # shorter lines stay
 OWN_SHARE = 0.2  # a document with less of its words left, and fewer than MIN_WORDS, is depleted
 
 
@@ -62,9 +59,9 @@ def repeated_words(hashes: Column, width: int = REPEAT_WINDOW) -> Column:
 
 
 def text_measures(docs: DataFrame, *more: str) -> DataFrame:
-    """Counts for each document's text, its ``lines`` (hash and words of each), its hash and a sample of its words.
+    """Counts for each document's text, its ``lines`` (hash and words of each) and its hash.
 
-    Adds ``row, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, lines, text_hash, sample``
+    Adds ``row, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, lines, text_hash``
     to ``doc_id`` and the columns in ``more``.
     """
     text = F.col("text")
@@ -86,44 +83,18 @@ def text_measures(docs: DataFrame, *more: str) -> DataFrame:
         repeated_words(F.col("hashes")).cast("long").alias("n_repeat_words"),
         line.alias("lines"),
         "text_hash",
-        word_sample(F.col("hashes")).alias("sample"),
     )
 
 
-def word_sample(hashes: Column) -> Column:
-    """The smallest distinct hashes, cut to 31 bits: near copies have nearly all of them in common."""
-    short = F.transform(hashes, lambda h: h.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
-    return F.slice(F.sort_array(F.array_distinct(short)), 1, SAMPLE_WORDS)
-
-
-def different_samples(samples: Column) -> Column:
-    """Up to ``LINE_DOCUMENTS`` of the samples, no two of them from near copies."""
-
-    def near(a: Column, b: Column) -> Column:
-        return 100 * F.size(F.array_intersect(a, b)) >= COPY_PERCENT * F.greatest(F.size(a), F.size(b))
-
-    def add(found: Column, sample: Column) -> Column:
-        known = (F.size(found) >= LINE_DOCUMENTS) | F.exists(found, lambda x: near(x, sample))
-        return F.when(known, found).otherwise(F.concat(found, F.array(sample)))
-
-    return F.aggregate(samples, F.array().cast("array<array<int>>"), add)
-
-
 def boilerplate_lines(measures: DataFrame) -> DataFrame:
-    """``host, line`` of all lines that ``LINE_DOCUMENTS`` documents of a host hold, copies and near copies aside.
+    """``host, line, keeper`` of all lines that ``LINE_DOCUMENTS`` distinct texts of a host hold.
 
-    Lines in too few distinct texts are left out first. The documents of each other line are compared
-    in groups of limited size, and then what is left of the groups, so no task gets all of a line.
+    ``keeper`` is the hash of the one text that keeps the line.
     """
-    texts = measures.select("host", "text_hash", F.explode(F.array_distinct("lines.line")).alias("line")).distinct()
-    shared = texts.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LINE_DOCUMENTS)
-    held = texts.join(shared, ["host", "line"])
-    samples = measures.groupBy("text_hash").agg(F.first("sample").alias("sample"))
-    group = F.pmod("text_hash", F.ceil(F.col("n") / GROUP_DOCUMENTS)).alias("group")
-    grouped = held.join(samples, "text_hash").groupBy("host", "line", group)
-    grouped = grouped.agg(different_samples(F.collect_set("sample")).alias("samples"))
-    merged = grouped.groupBy("host", "line").agg(different_samples(F.flatten(F.collect_list("samples"))).alias("samples"))
-    return merged.where(F.size("samples") >= LINE_DOCUMENTS).select("host", "line")
+    held = measures.select("host", "text_hash", F.explode("lines").alias("x")).where(F.col("x.words") >= LINE_WORDS)
+    texts = held.select("host", "x.line", "text_hash").distinct()
+    counted = texts.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"), F.min("text_hash").alias("keeper"))
+    return counted.where(F.col("n") >= LINE_DOCUMENTS).select("host", "line", "keeper")
 
 
 def line_hash(line: Column) -> Column:
@@ -131,48 +102,47 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.regexp_replace(F.lower(F.trim(line)), SPACE, " "), "[0-9]+", "0"))
 
 
-def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """One row per document: its counts, ``base_failed``, ``removed_lines``, ``own_words`` and ``kept``.
+def judge_documents(docs: DataFrame, host: str = "source", *more: str | Column) -> DataFrame:
+    """One row per document: its counts, ``base_failed``, ``removed_lines``, ``own_words``, ``kept`` and ``more``.
 
     ``removed_lines`` holds hashes of the boilerplate lines in the document, ``own_words`` the words
     outside them. ``base_failed`` is true for fewer than ten words, or if more than 20% are repeated.
     A NULL or empty text has no words and fails; rows with a NULL host form one host; repeated rows
     are judged alike; an empty table gives no rows.
     """
-    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "line-quality")
-    named = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
-    measures = text_measures(named, "host")
-    measures.write.parquet(folder)
-    measures = spark.read.schema(measures.schema).parquet(folder)
-
-    held = measures.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.*")
-    removed = held.join(boilerplate_lines(measures), ["host", "line"]).groupBy("row").agg(
-        F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines")
-    )
+    named = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), *more)
+    added = named.columns[3:]
+    measures = stored(text_measures(named, "host", *added), work_dir(docs.sparkSession, "line-quality"))
+
+    held = measures.select("row", "host", "text_hash", F.explode("lines").alias("x")).select("row", "host", "text_hash", "x.*")
+    held = held.where(F.col("words") >= LINE_WORDS)
+    removed = spread_join(held, boilerplate_lines(measures), ["host", "line"], "inner").where("text_hash != keeper")
+    removed = removed.groupBy("row").agg(F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     own = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     depleted = (own < MIN_WORDS) & (own < OWN_SHARE * F.col("n_words"))
-    return measures.drop("lines", "text_hash", "sample", "host").join(removed, "row", "left").select(
+    return measures.drop("lines", "text_hash", "host").join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), own.alias("own_words"),
-        F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"),
+        F.coalesce("removed_lines", F.array().cast("array<long>")).alias("removed_lines"), *added,
     )
 
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that the rules keep, without their boilerplate lines; ``n_chars``, if there, is updated.
 
-    Every row is judged by its own text, whether its id is NULL, repeated or neither.
+    Every row is judged by its own text, whether its id is NULL, repeated or neither. Rows with a NULL
+    text are dropped, and an empty table gives no rows. Columns of any other name are passed on.
     """
-    keyed = with_row_key(docs)
-    judged = judge_documents(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text", F.col(host).alias("host")), "host").where("kept")
-    judged = judged.select(F.col("doc_id").alias(ROW_KEY), F.col("removed_lines").alias("boilerplate"))
-    own = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("boilerplate", line_hash(x))), "\n")
-    kept = keyed.join(judged, ROW_KEY)
-    kept = kept.withColumn("text", F.when(F.size("boilerplate") > 0, own).otherwise(F.col("text")))
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+    kept = judge_documents(docs, host, whole).where("kept")
+    text = F.col("document.text")
+    own = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("removed_lines", line_hash(x))), "\n")
+    text = F.when(F.size("removed_lines") > 0, own).otherwise(text)
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+        changed["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from marketlens.llm.documents import stored
 from marketlens.session import work_dir
 
 
@@ -15,18 +16,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     of steps that grows with the logarithm of its size. Steps are written to the shared folder, and
     neither links nor components pass through the driver.
     """
-    spark = links.sparkSession
-    folder = work_dir(spark, "components")
-
-    def stored(df: DataFrame, step: int) -> DataFrame:
-        df.write.parquet(f"{folder}/{step}")
-        return spark.read.schema("a long, b long").parquet(f"{folder}/{step}")
+    folder = work_dir(links.sparkSession, "components")
 
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     # From here on, a is the larger end of a link.
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), 0)
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), f"{folder}/0")
     before, step = None, 0
     while (now := state(edges)) != before and now[0]:
         before, step = now, step + 1
@@ -35,6 +31,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
-        edges = stored(small.where("a <> b").distinct(), step)
+        edges = stored(small.where("a <> b").distinct(), f"{folder}/{step}")
     members = edges.select(F.col("a").alias("doc_id"), F.col("b").alias("group"))
     return members.unionByName(edges.select(F.col("b").alias("doc_id"), F.col("b").alias("group")).distinct())

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marketlens.llm.documents import ROW_KEY, id_and_text, read_documents, small_batches, with_row_key
+from marketlens.llm.documents import free_name, id_and_text, read_documents, small_batches, stored, with_row_key
 from marketlens.session import work_dir
 
 REACH = 200
@@ -35,6 +35,7 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 MIXED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 NAME = re.compile(r"""(?i:user(?:_?name)?|login|client_?id|account_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?[^\s"']+""", re.ASCII)
 ADDRESS = re.compile(r"[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]+")
+PARAMETER = re.compile(r"[?&][A-Za-z_][A-Za-z0-9_.-]*=")
 
 _SPANS = "array<struct<start:long,kind:int,end:long>>"
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
@@ -63,12 +64,14 @@ def weak_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int
 
 
 def complementary_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Access key ids, assigned user or client names, and addresses of services."""
+    """Access key ids, assigned user or client names, addresses of services and names of parameters in these."""
     found = [span for span in certain if span[1] == 1]
     if "=" in text or ":" in text:
         found += [(m.start(), 3, m.end()) for m in NAME.finditer(text)]
     if "://" in text:
-        found += [(m.start(), 3, m.end()) for m in ADDRESS.finditer(text)]
+        for m in ADDRESS.finditer(text):
+            found.append((m.start(), 3, m.end()))
+            found += [(m.start() + p.start(), 3, m.start() + p.end()) for p in PARAMETER.finditer(m[0])]
     return found
 
 
@@ -91,11 +94,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             arrays = [batch.column("row"), batch.column("doc_id"), *(pa.array(c, _SPAN_TYPE) for c in columns)]
             yield pa.RecordBatch.from_arrays(arrays, ["row", "doc_id", "certain", "weak", "near"])
 
-    spark, folder = docs.sparkSession, work_dir(docs.sparkSession, "secret-parts")
     rows = id_and_text(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     scanned = rows.mapInArrow(scan, f"row long, doc_id long, certain {_SPANS}, weak {_SPANS}, near {_SPANS}")
-    scanned.write.parquet(folder)
-    scanned = spark.read.schema(scanned.schema).parquet(folder)
+    scanned = stored(scanned, work_dir(docs.sparkSession, "secret-parts"))
 
     def places(side: str, *found: tuple[int, str, int]) -> DataFrame:
         """Each part of a side once for each edge that can be near, its place, and the stretch it is put into."""
@@ -120,27 +121,31 @@ def spans_text(spans: Column) -> Column:
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind in brackets.
 
-    Every row loses the secrets of its own text, whether its id is NULL, repeated or neither.
+    Every row loses the secrets of its own text, whether its id is NULL, repeated or neither. NULL texts
+    stay NULL, an empty table gives no rows, and columns of any other name are passed on. Only linked
+    secrets are joined with the texts; the certain ones are found again as a text is rewritten.
     """
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("secret_spans").to_pylist(), strict=True):
+            texts, last = [], batch.num_columns - 1
+            index = batch.schema.get_field_index("text")
+            for text, linked in zip(batch.column(index).to_pylist(), batch.column(last).to_pylist(), strict=True):
+                spans = [(s["start"], s["kind"], s["end"]) for s in linked] if linked else certain_spans(text or "")
                 parts, at = [], 0
-                for span in spans or []:
-                    if span["end"] > at:
-                        if span["start"] >= at:
-                            parts += [text[at : span["start"]], f"[{KINDS[span['kind']]}]"]
-                        at = span["end"]
+                for start, kind, end in spans:
+                    if end > at:
+                        if start >= at:
+                            parts += [text[at:start], f"[{KINDS[kind]}]"]
+                        at = end
                 texts.append("".join([*parts, text[at:]]) if parts else text)
-            index = batch.schema.get_field_index("text")
-            yield batch.set_column(index, "text", pa.array(texts, pa.string())).drop_columns(["secret_spans"])
+            yield batch.set_column(index, "text", pa.array(texts, pa.string())).remove_column(last)
 
-    keyed = with_row_key(docs)
-    found = find_secrets(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")).where("size(spans) > 0")
-    found = found.select(F.col("doc_id").alias(ROW_KEY), F.col("spans").alias("secret_spans"))
-    return keyed.join(found, ROW_KEY, "left").select(*docs.columns, "secret_spans").mapInArrow(redact, docs.schema)
+    keyed, key = with_row_key(docs)
+    spans = free_name(keyed, "spans")
+    found = find_secrets(keyed.select(F.col(key).alias("doc_id"), "text")).where(F.exists("spans", lambda s: s.kind == 3))
+    found = found.select(F.col("doc_id").alias(key), F.col("spans").alias(spans))
+    return keyed.join(found, key, "left").select(*[f"`{c}`" for c in docs.columns], spans).mapInArrow(redact, docs.schema)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

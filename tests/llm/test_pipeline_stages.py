@@ -25,3 +25,16 @@ def test_rows_without_an_id_are_treated_one_by_one(spark):
         (8, texts[3].replace("token=zyxwvutsrqpo98", "[assign]") + " indoors"),
     }
     assert len(clean) == 3
+
+
+def test_columns_named_like_those_of_the_stages_are_passed_on(spark):
+    """Made-up texts and credentials."""
+    own = ["row_key", "boilerplate", "secret_spans", "spans", "removed_lines", "document", "row", "host"]
+    text = "the report names every town along the river and its password: abcdefghijkl12"
+    rows = [(i, f"{text} of page {i} of {i}", "h", *[None] * len(own)) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{c} string" for c in own))
+    for stage in (corpus_pipeline.quality_rules, corpus_pipeline.drop_near_duplicates, corpus_pipeline.remove_secrets):
+        docs = stage(spark, docs, "")
+        assert docs.columns[: len(own) + 3] == ["doc_id", "text", "source", *own]
+        assert docs.where("row_key IS NULL AND host IS NULL").count() == docs.count() > 0
+    assert docs.where("text LIKE '%[assign]%'").count() == docs.count()

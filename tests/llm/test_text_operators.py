@@ -95,20 +95,40 @@ def test_boilerplate_is_removed_but_copies_are_kept(spark):
     copies = [(200 + i, "the same short text of a dozen words or so, copied again and again", "b") for i in range(60)]
     docs = spark.createDataFrame([*own, *bare, *copies], "doc_id long, text string, source string")
     kept = {r.doc_id: r.text for r in line_quality.keep_good_documents(docs).collect()}
-    assert set(kept) == set(range(40)) | set(range(200, 260))
-    assert "Menu" not in kept[3] and kept[200] == copies[0][1]
+    bare_kept = set(kept) - set(range(40)) - set(range(200, 260))
+    assert len(kept) - len(bare_kept) == 100 and len(bare_kept) + sum("Menu" in kept[i] for i in range(40)) == 1
+    assert kept[200] == copies[0][1]
+
+
+@pytest.mark.parametrize("length", [40, 100, 150, 300])
+def test_pages_of_one_menu_are_rejected_but_one(spark, length):
+    """Made-up pages: a menu with a few own words each. One page keeps the menu, so that no text is lost."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    menu = " ".join(f"menu{letters[k % 26]}{letters[k // 26]}" for k in range(length))
+    pages = {i: menu + "\n" + " ".join(f"own{letters[i // 10]}{letters[i % 10]}{letters[k]}" for k in range(8)) for i in range(100)}
+    docs = spark.createDataFrame([(i, t, "a") for i, t in pages.items()], "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in line_quality.keep_good_documents(docs).collect()}
+    assert len(kept) == 1 and kept.items() <= pages.items()
 
 
-def test_pages_of_one_menu_are_rejected_but_near_copies_are_kept(spark):
-    """Made-up pages: a menu with a few own words each, and one text with a single word changed in each copy."""
-    menu = " ".join(f"menu{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(40))
+def test_a_text_published_with_small_changes_stays_whole_once(spark):
     letters = "abcdefghij"
-    pages = [(i, menu + "\n" + " ".join(f"own{letters[i // 10]}{letters[i % 10]}{letters[k]}" for k in range(8)), "a") for i in range(100)]
     text = "\n".join(" ".join(f"word{letters[k]}{letters[n]}" for k in range(10)) for n in range(6))
-    near = [(1000 + i, f"{text}\nchanged{i}", "b") for i in range(1500)]
-    docs = spark.createDataFrame([*pages, *near], "doc_id long, text string, source string")
+    near = {i: f"{text}\nchanged{i}" for i in range(1500)}
+    docs = spark.createDataFrame([(i, t, "b") for i, t in near.items()], "doc_id long, text string, source string")
     kept = {r.doc_id: r.text for r in line_quality.keep_good_documents(docs).collect()}
-    assert kept == {i: t for i, t, _ in near}
+    assert len(kept) == 1 and kept.items() <= near.items()
+
+
+def test_short_lines_stay(spark):
+    """Made-up code files that share brackets and short statements."""
+    name = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    own = F.concat_ws(" ", *[F.concat(F.lit(f"call{x}-"), name) for x in "klmnopqrstuv"])
+    docs = spark.range(60).select(
+        F.col("id").alias("doc_id"), F.concat_ws("\n", F.lit("if x:"), own, F.lit("else:"), F.lit("return None"), F.lit("}")).alias("text"),
+        F.lit("code").alias("source"),
+    )
+    assert line_quality.keep_good_documents(docs).exceptAll(docs).count() == 0 and line_quality.keep_good_documents(docs).count() == 60
 
 
 def test_boilerplate_is_removed_from_a_host_with_a_third_of_all_rows(spark):
@@ -121,7 +141,7 @@ def test_boilerplate_is_removed_from_a_host_with_a_third_of_all_rows(spark):
         F.when(F.col("doc_id") < 3000, "large").otherwise(F.concat(F.lit("h"), F.col("doc_id") % 50)).alias("source"),
     )
     kept = line_quality.keep_good_documents(docs)
-    assert kept.count() == 9000 and kept.where(F.col("text").contains(notice)).count() == 0
+    assert kept.count() == 9000 and kept.where(F.col("text").contains(notice)).count() == 1
 
 
 def test_secrets(documents, no_documents):
@@ -133,6 +153,14 @@ def test_secrets(documents, no_documents):
     assert secrets.find_secrets(no_documents).count() == 0
 
 
+def test_a_key_in_a_named_parameter_of_an_address_is_found(spark):
+    """Made-up key."""
+    key = "Ab3dEf6hIj9lMn2pQr5tUv8x"
+    docs = spark.createDataFrame([(1, f"see https://api.example.org/run?a=1&sig={key} now"), (2, f"see {key}")], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in secrets.find_secrets(docs).collect()}
+    assert found == {1: [(40, 64)], 2: []}
+
+
 @pytest.mark.parametrize("length", [24, 100, 300, 900])
 def test_parts_within_reach_link_a_key_of_any_length(spark, length):
     """Made-up keys with an address or a user name at any distance before or behind them."""
