@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.llm.documents import ROW_KEY, read_documents, with_row_key
+from marketlens.llm.documents import number_rows, read_documents, with_row_key
 from marketlens.llm.jaccard_join import similar_groups
 from marketlens.llm.line_quality import keep_good_documents
 from marketlens.llm.packing import pack_documents
@@ -22,13 +22,13 @@ from marketlens.session import work_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop junk and depleted documents, and boilerplate lines from the others."""
-    return keep_good_documents(with_row_key(docs))
+    return number_rows(keep_good_documents(docs))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, as learned from the labelled ones."""
     model = train(docs, read_labels(spark, folder))
-    return score_toxicity(docs, model).where("toxicity < 0.5").select(*docs.columns)
+    return score_toxicity(docs, model).where("toxicity < 0.5").select(*[f"`{c}`" for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,12 +36,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     A document without an id is kept only if no other document of its group has one.
     """
-    keyed = with_row_key(docs)
-    groups = similar_groups(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
-    first = keyed.select(ROW_KEY, "doc_id").join(groups, ROW_KEY).groupBy("component_id").agg(F.min(order).alias("first"))
-    return keyed.join(first.select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi").select(*docs.columns)
+    keyed, key = with_row_key(docs)
+    groups = similar_groups(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("row"))
+    first = keyed.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(F.min(order).alias("first"))
+    return keyed.join(first.select(F.col("first.row").alias(key)), key, "left_semi").select(*[f"`{c}`" for c in docs.columns])
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
