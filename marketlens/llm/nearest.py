@@ -28,6 +28,7 @@ SHARD_ROWS = 20_000
 BLOCK_QUERIES = 2_000
 CONFIDENCE = 0.97
 SEED = 20_240_229
+TIE_DIGITS = 12  # cosines that agree in so many digits are ties, as those of scaled copies do but for rounding
 
 
 def chi_square_quantile(dimensions: int, probability: float) -> float:
@@ -66,8 +67,10 @@ class KdTree:
             yield float(distances[i]), self.leaves[i]
 
 
-def search_shard(vectors: np.ndarray, queries: np.ndarray, k: int, confidence: float = CONFIDENCE) -> list[np.ndarray]:
-    """For each query, the indexes of about the ``k`` vectors with the largest cosine."""
+def search_shard(
+    vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int, confidence: float = CONFIDENCE
+) -> list[np.ndarray]:
+    """For each query, the indexes of about the ``k`` vectors with the largest cosine; ties go to smaller ``ids``."""
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     queries = queries / np.linalg.norm(queries, axis=1, keepdims=True)
     matrix = np.random.default_rng(SEED).standard_normal((vectors.shape[1], PROJECTED))
@@ -79,11 +82,11 @@ def search_shard(vectors: np.ndarray, queries: np.ndarray, k: int, confidence: f
         for distance, leaf in tree.nearest_first(point):
             if len(found) >= k:
                 farthest = 2 - 2 * cosines.min()  # squared distance of the k-th best
-                if distance > limit * farthest:
+                if distance > limit * max(farthest, 10.0**-TIE_DIGITS):
                     break
             found, cosines = np.concatenate([found, leaf]), np.concatenate([cosines, unit[leaf] @ query])
             if len(found) > k:
-                best = np.argpartition(-cosines, k - 1)[:k]
+                best = np.lexsort((ids[found], -cosines.round(TIE_DIGITS)))[:k]
                 found, cosines = found[best], cosines[best]
         results.append(found)
     return results
@@ -100,16 +103,19 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: about the ``k`` rows of ``embeddings`` nearest to each query.
 
-    Both tables have ``vec_id`` and ``embedding``; vectors must have one common length. ``score`` is
-    the cosine in double precision. A query doesn't find rows of its own id; ties go to the smaller
+    Both tables have ``vec_id`` and ``embedding``; vectors of another length than most in
+    ``embeddings`` are left out. ``score`` is the cosine in double precision. A query doesn't find rows of its own id; ties go to the smaller
     ``vec_id``. Vectors that are NULL, zero or not finite take no part; repeated rows count once.
     With fewer than ``k`` candidates all are returned; without any, no rows.
     """
     # One entry for equal vectors: no result names more than k + 1 of them, the query included.
     equal = Window.partitionBy("vector").orderBy("vec_id")
-    rows = usable_vectors(embeddings).distinct().withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1)
+    lengths = usable_vectors(embeddings).groupBy(F.size("vector").alias("length")).count()
+    usual = lengths.orderBy(F.desc("count"), "length").first()
+    same_length = F.size("vector") == (usual.length if usual else 0)
+    rows = usable_vectors(embeddings).where(same_length).distinct().withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1)
     classes = rows.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    asked = usable_vectors(queries).distinct()
+    asked = usable_vectors(queries).where(same_length).distinct()
     shards, blocks = (
         -(-max(n, 1) // size) for n, size in ((classes.count(), SHARD_ROWS), (asked.count(), BLOCK_QUERIES))
     )
@@ -124,7 +130,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5) ->
         if index.num_rows and block.num_rows:
             vectors, asked = (np.array(t.column("vector").to_pylist(), dtype=np.float64) for t in (index, block))
             ids, lengths = index.column("ids").to_pylist(), np.linalg.norm(vectors, axis=1)
-            for query, vector, found in zip(block.column("vec_id").to_pylist(), asked, search_shard(vectors, asked, k + 1), strict=True):
+            nearest = search_shard(vectors, np.array([own[0] for own in ids]), asked, k + 1)
+            for query, vector, found in zip(block.column("vec_id").to_pylist(), asked, nearest, strict=True):
                 for i in found:
                     score = float(vectors[i] @ vector / (lengths[i] * np.linalg.norm(vector)))
                     for vec_id in ids[i]:
@@ -137,7 +144,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5) ->
     index = spread(classes, "shard", shards, "block", blocks).groupBy("shard", "block")
     blocked = spread(asked, "block", blocks, "shard", shards).groupBy("shard", "block")
     found = index.cogroup(blocked).applyInArrow(search, "query_id long, vec_id long, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", TIE_DIGITS)), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 

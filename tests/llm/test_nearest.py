@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from marketlens.llm import nearest
 from marketlens.llm.nearest import chi_square_quantile, nearest_neighbours
 
 
@@ -36,5 +37,17 @@ def test_few_candidates(spark):
     assert nearest_neighbours(table.limit(0), table).count() == 0
 
 
+def test_scaled_copies_are_ties_in_any_shard(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 60)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", 1)
+    rng = np.random.default_rng(2)
+    base = rng.standard_normal(12)
+    rows = [(i, rng.standard_normal(12).tolist()) for i in range(1, 81)] + [(i, (base * i / 7).tolist()) for i in range(81, 201)]
+    table = spark.createDataFrame([*rows, (500, [1.0, 2.0])], "vec_id long, embedding array<double>")  # one of another length
+    queries = spark.createDataFrame([(900, base.tolist()), (83, (base * 3).tolist()), (901, [1.0, 2.0])], table.schema)
+    got = nearest.nearest_neighbours(table, queries).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(83, i) for i in (81, 82, 84, 85, 86)] + [(900, i) for i in range(81, 86)]
+
+
 def test_chi_square_quantile():
     assert chi_square_quantile(8, 0.95) == pytest.approx(15.507, abs=0.001)
