@@ -145,6 +145,14 @@ def dashboard_pages(spark: SparkSession, database: str) -> DataFrame:
     return stacked(sections, "section", SECTION_LABELS, "decimal(38,4)")
 
 
+def append_new(rows: DataFrame, table: str, keys: list[str]) -> None:
+    """Append the ``rows`` whose ``keys`` the catalog table doesn't hold yet; it is created if missing."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(table):
+        rows = rows.join(spark.table(table).select(*keys), keys, "left_anti").select(*rows.columns)
+    rows.write.mode("append").format("parquet").saveAsTable(table)
+
+
 def late_delivery_alert(
     spark: SparkSession,
     orders: DataFrame,
@@ -157,7 +165,8 @@ def late_delivery_alert(
     Recomputes the weekly late rate from every order row, appends the run's outcome to
     ``<database>.alert_runs`` and, when any week breaches, one record to
     ``<database>.alert_outbox`` for a mailer to send. Returns the run's one-row outcome
-    ``breach_count, status, threshold, generated_at``.
+    ``breach_count, status, threshold, generated_at``. A run that is tried again with the same
+    ``generated_at`` adds nothing that it stored before.
     """
     stamp = generated_at or dt.datetime.now().replace(microsecond=0)
     weekly = kpis.weekly_late_rate(orders).persist()
@@ -170,10 +179,9 @@ def late_delivery_alert(
         )
         row = outcome.first()
         if row["status"] == "breach":
-            alerts.alert_payload(weekly, threshold, stamp).write.mode("append").format("parquet").saveAsTable(
-                f"`{database}`.`alert_outbox`"
-            )
-        outcome.write.mode("append").format("parquet").saveAsTable(f"`{database}`.`alert_runs`")
+            payload = alerts.alert_payload(weekly, threshold, stamp)
+            append_new(payload, f"`{database}`.`alert_outbox`", ["generated_at", "subject"])
+        append_new(outcome, f"`{database}`.`alert_runs`", ["generated_at", "threshold"])
     finally:
         weekly.unpersist()
     return spark.createDataFrame([tuple(row)], outcome.schema)

@@ -44,6 +44,8 @@ def test_alert_run_records_every_run_and_queues_only_breaches(spark, scratch_dir
     assert breach["status"] == "breach" and breach["generated_at"] == stamp
     clear = jobs.late_delivery_alert(spark, orders, database, threshold=100.0, generated_at=stamp).collect()[0]
     assert (clear["breach_count"], clear["status"]) == (0, "all_clear")
+    again = jobs.late_delivery_alert(spark, orders, database, generated_at=stamp).collect()[0]
+    assert again == breach  # and nothing is stored twice
     runs = spark.table(f"{database}.alert_runs").collect()
     assert sorted(r["status"] for r in runs) == ["all_clear", "breach"]
     outbox = spark.table(f"{database}.alert_outbox").collect()
