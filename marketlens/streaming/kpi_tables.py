@@ -5,9 +5,10 @@ those say about each order, seller, category and customer is worked out once, wh
 starts, so no batch reads them row by row again.
 
 Revenue, day counts and late orders simply add up. Distinct orders don't: an order row may repeat,
-in the same batch or years later. The stream therefore keeps, for each order id, the purchase months
-it has been delivered in, and marks the rows that bring a new order or a new month. That state is in
-Spark's state store, so a batch touches only its own orders, and earlier rows are never read again.
+in the same batch or years later. Two streaming de-duplications therefore remember the order ids and
+the purchase months that each was delivered in, and let only new ones through, beside the rows
+themselves. That state is in Spark's state store, so a batch touches only its own orders, and earlier
+rows are never read again.
 
 Each batch adds its sums to those of the batch before and writes sums and tables into a folder of
 its own. One pointer then switches readers to all five tables at once. A batch that is run again
@@ -18,14 +19,11 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.functions import day_count, is_delivered, is_late, month_label, week_label
 from marketlens.operators import kpis
@@ -38,9 +36,6 @@ MEASURES = [f"s{i}" for i in range(1, 7)]
 SUMS_SCHEMA = "kpi_name string, label string, total_orders long, " + ", ".join(f"{m} long" for m in MEASURES)
 POOR_SCORE = 2
 
-ROWS = "order_id string, month string, week string, customer_id string, timed boolean, late boolean, actual double, promised double, margin double"
-MARKED = f"{ROWS}, new_order boolean, new_month boolean"
-
 
 def delivered_rows(orders: DataFrame) -> DataFrame:
     """What the KPIs need of each delivered order row; ``timed`` tells whether it has a delivery time."""
@@ -56,19 +51,16 @@ def delivered_rows(orders: DataFrame) -> DataFrame:
     )
 
 
-def mark_new(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Mark an order's first row ever, and its first row of each purchase month."""
-    known = set(state.get[0]) if state.exists else None
-    for frame in frames:
-        months = frame["month"].fillna("")
-        first = ~months.duplicated() & ~months.isin(known or ())
-        new_order = pd.Series(False, index=frame.index)
-        if known is None:
-            known = set()
-            new_order.iloc[0] = True
-        known.update(months)
-        yield frame.assign(new_order=new_order, new_month=first)
-    state.update((sorted(known or ()),))
+def with_new_orders(rows: DataFrame) -> DataFrame:
+    """A stream's rows, one more row for each order never seen before, and one for each new purchase month of an order.
+
+    ``kind`` tells them apart: ``row``, ``new_order`` or ``new_month``. The added rows hold only these keys.
+    """
+    out = rows.withColumn("kind", F.lit("row"))
+    for kind, keys in (("new_order", ["order_id"]), ("new_month", ["order_id", "month"])):
+        new = rows.select(*keys).dropDuplicates().withColumn("kind", F.lit(kind))
+        out = out.unionByName(new, allowMissingColumns=True)
+    return out
 
 
 def order_facts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -88,9 +80,9 @@ def order_facts(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def batch_sums(rows: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
-    """The sums that a batch of marked rows adds, as ``SUMS_SCHEMA``; a label may have several rows."""
-    new_month, new_order = F.count_if("new_month"), F.count_if("new_order")
-    months = rows.groupBy("order_id", "month").agg(F.count(F.lit(1)).alias("k"), new_month.alias("new")).join(facts["payments"], "order_id")
+    """The sums that a batch of :func:`with_new_orders` adds, as ``SUMS_SCHEMA``; a label may have several rows."""
+    arrived, new_order, new_month = (F.count_if(F.col("kind") == kind) for kind in ("row", "new_order", "new_month"))
+    months = rows.where("kind <> 'new_order'").groupBy("order_id", "month").agg(arrived.alias("k"), new_month.alias("new")).join(facts["payments"], "order_id")
     monthly = months.groupBy(F.col("month").alias("label")).agg(
         F.sum("new").alias("total_orders"), F.sum(F.col("k") * F.col("paid")).alias("s1"), F.sum(F.col("k") * F.col("n_paid")).alias("s2")
     )
@@ -101,7 +93,7 @@ def batch_sums(rows: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
     states = customers.join(facts["customers"], "customer_id").groupBy(F.col("state").alias("label")).agg(
         F.sum(F.col("n") * F.col("m")).alias("total_orders"), *[F.sum(F.col(m) * F.col("m")).alias(m) for m in MEASURES]
     )
-    orders = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("d"), new_order.alias("new"))
+    orders = rows.where("kind <> 'new_month'").groupBy("order_id").agg(arrived.alias("d"), new_order.alias("new"))
     lines = orders.join(facts["lines"], "order_id").groupBy("kpi_name", "label").agg(
         F.sum("new").alias("total_orders"), *[F.sum(F.col("d") * F.col(m)).alias(m) for m in MEASURES[:4]]
     )
@@ -144,8 +136,7 @@ class KpiTables:
             path = os.path.join(self.root, "facts", uuid.uuid4().hex)
             frame.write.parquet(path)
             facts[name] = spark.read.schema(frame.schema).parquet(path)
-        marked = delivered_rows(orders).groupBy("order_id").applyInPandasWithState(mark_new, MARKED, "months array<string>", "append", GroupStateTimeout.NoTimeout)
-        writer = marked.writeStream.outputMode("append").option("checkpointLocation", os.path.join(self.root, "checkpoint"))
+        writer = with_new_orders(delivered_rows(orders)).writeStream.outputMode("append").option("checkpointLocation", os.path.join(self.root, "checkpoint"))
         writer = writer.foreachBatch(lambda rows, batch: self.publish(rows, batch, facts))
         return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 

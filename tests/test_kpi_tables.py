@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.plans.jobs import compute_kpis
 from marketlens.schema import TABLES
 from marketlens.sources.tables import read_table
-from marketlens.streaming.kpi_tables import KpiTables
+from marketlens.streaming.kpi_tables import KpiTables, with_new_orders
 from marketlens.streaming.monitors import read_stream
 from marketlens.streaming.pointer import pointer_path, read_pointer, write_pointer
 from tests.conftest import data_dir
@@ -57,6 +57,22 @@ def test_repeated_batch_changes_nothing(spark, tables, scratch_dir):
     check(spark, store, tables)
 
 
+def test_new_orders_are_found_without_a_call_per_order(spark, scratch_dir):
+    """Two batches; the second repeats an order and a month, and brings a new month and a new order."""
+    landing, found = os.path.join(scratch_dir, "landing"), []
+    for rows in ([("a", "2023-01"), ("a", "2023-01"), ("b", None)], [("a", "2023-01"), ("a", "2023-02"), ("b", None), ("c", None)]):
+        spark.createDataFrame(rows, "order_id string, month string").coalesce(1).write.mode("append").parquet(landing)
+        stream = with_new_orders(spark.readStream.schema("order_id string, month string").parquet(landing)).writeStream
+        stream = stream.option("checkpointLocation", os.path.join(scratch_dir, "checkpoint")).trigger(availableNow=True)
+        query = stream.foreachBatch(lambda df, _: found.append(sorted(tuple(r) for r in df.where("kind <> 'row'").fillna("").collect()))).start()
+        query.awaitTermination()
+        assert {s["operatorName"] for p in query.recentProgress for s in p["stateOperators"]} == {"dedupe"}
+    assert found == [
+        [("a", "", "new_order"), ("a", "2023-01", "new_month"), ("b", "", "new_month"), ("b", "", "new_order")],
+        [("a", "2023-02", "new_month"), ("c", "", "new_month"), ("c", "", "new_order")],
+    ]
+
+
 def test_pointer_is_replaced(spark, scratch_dir):
     path = pointer_path(scratch_dir)
     assert read_pointer(spark, path) is None
