@@ -71,13 +71,15 @@ def read_extract(spark: SparkSession, path: str, table: str, multi_line: bool =
     return conform_types(rename_columns(raw, CSV_HEADERS.get(table, {})), SCHEMAS[table])
 
 
-def write_extract(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> None:
+def write_extract(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS", split_by: str | None = None) -> None:
     """Write ``df`` as CSV extract files: header, quoted text, doubled quotes, NULL as empty.
 
-    Spark's writer quotes a field only when needed; readers of this module accept both.
+    Spark's writer quotes a field only when needed; readers of this module accept both. With ``split_by``,
+    each value of that column gets an extract of its own, in the folder ``path/<split_by>=<value>``.
     """
     (
-        df.write.option("header", True)
+        df.write.partitionBy(*[split_by] if split_by else [])
+        .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("escapeQuotes", True)

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators.faults import distinct_rows, row_entries, stored_faults
 from marketlens.plans import ingest
 from marketlens.plans.quarantine import kept_rows, quarantine_extracts, quarantined_rows
 from marketlens.schema import CSV_HEADERS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, SCHEMAS, TABLES, TEXT_LIMITS
@@ -111,3 +112,15 @@ def test_validation_scans_lines_twice(spark, monkeypatch):
     monkeypatch.setattr(ingest, "row_entries", lambda t, *a: scans.append(t) or stack(t, *a))
     ingest.validate_extracts(spark, extracts)
     assert scans.count("order_items") == 2
+
+
+def test_only_copied_keys_are_grouped_and_keys_travel_as_hashes(spark, small, scratch_dir):
+    customers = small["customers"]
+    entries = row_entries("customers", customers, copies_allowed=True)
+    assert [f.name for f in entries.schema if f.dataType.simpleString() == "string"] == ["owner"]
+    faults = stored_faults([entries], scratch_dir + "/faults", copies_allowed=True)
+    assert faults.where("copied").count() == 2  # c1 and c4
+    rows = distinct_rows("customers", customers, faults)
+    assert sorted((r.customer_id or "", r.state or "", r.copies) for r in rows.collect()) == [
+        ("", "SP", 1), ("c1", "SP", 2), ("c2", "SP", 1), ("c3", "SPX", 1), ("c4", "", 1), ("c4", "A", 1),
+    ]
