@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,11 +190,73 @@ def test_language_model(documents, no_documents):
     assert language_model.score(documents, empty).where("n_known = 0 AND score < 0").count() == len(TEXTS) + 1
 
 
-def test_weighted_tree_gives_probabilities():
-    counts = np.zeros(language_model.CELLS, dtype=np.int64)
-    counts[np.random.default_rng(1).integers(0, len(counts), 5000)] = 3
-    table = language_model.weighted_tree(counts).reshape(-1, 256)
-    assert np.allclose((10.0**table.astype(float)).sum(1), 1, atol=1e-4)
+def test_weighted_tree_gives_probabilities(spark):
+    rng = np.random.default_rng(1)
+    known = rng.integers(0, 4, (5000, 5)) @ 256 ** np.arange(1, 6) + rng.integers(0, 256, 5000)
+    contexts = np.union1d(known >> 8, rng.integers(0, 256**5, 500))
+    windows = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    counted = pa.table({"window": windows, "n": np.where(np.isin(windows, known), 3, 0)})
+    table = language_model.weighted_tree(spark.createDataFrame(counted)).toArrow().sort_by("window")
+    assert np.allclose((10.0 ** table["log"].to_numpy()).reshape(-1, 256).sum(1), 1, atol=1e-4)
+
+
+def brute_tree_score(training: list[str], text: str, depth: int = 5) -> float:
+    """Context-tree weighting one decision at a time, with a dictionary of all contexts."""
+    def decisions(text: str):
+        data = b"\xff" * depth + text.encode() + b"\xff"
+        for i in range(depth, len(data)):
+            for bit in range(8):
+                yield data[i - depth : i], (bit, data[i] >> (8 - bit)), data[i] >> (7 - bit) & 1
+
+    counts, children = {}, {}
+    for context, node, one in (d for t in training for d in decisions(t)):
+        for k in range(depth + 1):
+            counts.setdefault((context[k:], node), [0, 0])[one] += 1
+            if k:
+                children.setdefault((context[k:], node), set()).add((context[k - 1 :], node))
+
+    def own(key) -> float:
+        a, b = counts[key]
+        return math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.log(math.pi) - math.lgamma(a + b + 1)
+
+    def evidence(key) -> float:
+        if len(key[0]) == depth:
+            return own(key)
+        return float(np.logaddexp(own(key), sum(map(evidence, children[key])))) - math.log(2)
+
+    def chance(context: bytes, node, k: int) -> float:
+        key = (context[depth - k :], node)
+        a, b = counts.get(key, (0, 0))
+        estimate = (b + 0.5) / (a + b + 1)
+        if k == depth or (context[depth - k - 1 :], node) not in counts:
+            return estimate
+        weight = math.exp(own(key) - math.log(2) - evidence(key))
+        return weight * estimate + (1 - weight) * chance(context, node, k + 1)
+
+    ones = ((chance(context, node, 0), one) for context, node, one in decisions(text))
+    return sum(math.log10(p if one else 1 - p) for p, one in ones)
+
+
+def test_language_model_weighs_all_contexts(spark, monkeypatch):
+    training = ["4 tins, 4 lids", "7 tins, 7 lids", "", "жук и жаба", "4 tins"]
+    texts = [*training, "7 tins, 4 lids", "a", "жаба 4", "new"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = language_model.train(docs.where(f"doc_id < {len(training)}"))
+    expected = [pytest.approx(brute_tree_score(training, t)) for t in texts]
+    assert [r.score for r in language_model.score(docs, model).orderBy("doc_id").collect()] == expected
+    monkeypatch.setattr(language_model, "FREQUENT_WINDOW", 30)  # most windows are joined
+    assert [r.score for r in language_model.score(docs, model).orderBy("doc_id").collect()] == expected
+
+
+def test_language_model_grows_with_the_corpus(spark):
+    """The digit four bytes back decides what follows, and more text brings more contexts."""
+    rows = [(i, f"{i % 10}abc{i % 10} {i}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    few, many = (language_model.train(docs.where(f"doc_id < {n}")) for n in (200, 2000))
+    assert many.windows.count() > 4 * few.windows.count()
+    asked = spark.createDataFrame([(0, "3abc3 1"), (1, "3abc8 1")], "doc_id long, text string")
+    right, wrong = (r.score for r in language_model.score(asked, many).orderBy("doc_id").collect())
+    assert right > wrong + 1
 
 
 def test_toxicity_on_held_out_text(spark):
