op5_nearest_neighbours: compare each leaf with many queries at once

Symptom: The search for neighbours took most of the query's CPU time, in Python, with little arithmetic done.
Evidence: On 51,282 vectors, a query came to 97 % of the tree's leaves one by one, each with its own small product and sort; 1,459 of 1,889 CPU seconds per input GB were Python's.
Fix: The nearest leaves give a bound on how far the search can come. Leaves within it are compared with 64 queries in one matrix product, and leaves that hold nothing better are passed over. Order of visits, stopping test and results stay the same. Vectors are read from Arrow without Python lists.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 217 -> 164 s, shuffle 0.21 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9547 -> 1014 s, shuffle 4.39 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.02 GB, longest task 226 -> 22 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 212 -> 165 s, shuffle 0.18 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,7 +4,8 @@ Unit vectors are projected to a few dimensions with a Gaussian matrix. For two v
 d, the squared distance of their projections, divided by d squared, follows a chi-square
 distribution. So the projections' neighbours, taken nearest first, are checked on the original
 vectors, and the search ends once any vector nearer than the best ones found would very likely
-have shown up among the projections seen so far.
+have shown up among the projections seen so far. The nearest few tell how far a search can come at
+most, so the vectors up to there are compared with many queries in one matrix product.
 
 Rows are dealt to shards, each indexed by a kd-tree of its projections, and queries come in
 blocks. A task holds one shard and one block, so its memory doesn't grow with the tables. Every
@@ -16,7 +17,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ PROJECTED = 8
 LEAF = 64
 SHARD_ROWS = 20_000
 BLOCK_QUERIES = 2_000
+GROUP = 64  # queries compared with a leaf at once
 CONFIDENCE = 0.97
 SEED = 20_240_229
 TIE_DIGITS = 12  # cosines that agree in so many digits are ties, as those of scaled copies do but for rounding
@@ -59,12 +60,11 @@ class KdTree:
         self.low = np.array([points[x].min(0) for x in leaves])
         self.high = np.array([points[x].max(0) for x in leaves])
 
-    def nearest_first(self, point: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
-        """Leaves in the order of their boxes' squared distance to ``point``, with that distance."""
-        gaps = np.maximum(np.maximum(self.low - point, point - self.high), 0)
-        distances = (gaps * gaps).sum(1)
-        for i in np.argsort(distances, kind="stable"):
-            yield float(distances[i]), self.leaves[i]
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """Squared distance of each of the ``points`` to the box of each leaf."""
+        points = points[:, None]
+        gaps = np.maximum(np.maximum(self.low - points, points - self.high), 0)
+        return (gaps * gaps).sum(2)
 
 
 def search_shard(
@@ -76,19 +76,45 @@ def search_shard(
     matrix = np.random.default_rng(SEED).standard_normal((vectors.shape[1], PROJECTED))
     tree, projected = KdTree(unit @ matrix), queries @ matrix
     limit = chi_square_quantile(PROJECTED, confidence)
+
+    def reach(cosines: np.ndarray) -> float:
+        """The squared distance of projections at which the search ends, given the best cosines so far."""
+        return limit * max(2 - 2 * cosines.min(), 10.0**-TIE_DIGITS) if len(cosines) >= k else math.inf
+
+    # Rows of a leaf lie together, so that a leaf is compared with many queries in one product.
+    rows, ends = np.concatenate(tree.leaves), np.cumsum([len(x) for x in tree.leaves])
+    unit, spans = unit[rows], [slice(end - len(x), end) for x, end in zip(tree.leaves, ends, strict=True)]
     results = []
-    for query, point in zip(queries, projected, strict=True):
-        found, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for distance, leaf in tree.nearest_first(point):
-            if len(found) >= k:
-                farthest = 2 - 2 * cosines.min()  # squared distance of the k-th best
-                if distance > limit * max(farthest, 10.0**-TIE_DIGITS):
+    for start in range(0, len(queries), GROUP):
+        group, distances = queries[start : start + GROUP], tree.distances(projected[start : start + GROUP])
+        order = np.argsort(distances, axis=1, kind="stable")
+        # The best of the nearest leaves tell which other leaves the search can come to at all.
+        widest = np.empty(len(group))
+        for i, query in enumerate(group):
+            near = order[i, : 1 + 2 * k // LEAF]
+            best = np.sort(np.concatenate([unit[spans[leaf]] @ query for leaf in near]))[-k:]
+            # Other products may round these cosines down a little.
+            widest[i] = max(distances[i, near[-1]], reach(best - 10.0**-TIE_DIGITS))
+        cosines, peaks = np.empty((len(group), len(unit))), np.empty(distances.shape)
+        for leaf, span in enumerate(spans):
+            asking = np.flatnonzero(distances[:, leaf] <= widest)
+            if len(asking):
+                cosines[asking, span] = own = group[asking] @ unit[span].T
+                peaks[asking, leaf] = own.max(1).round(TIE_DIGITS)
+        for i in range(len(group)):
+            found, best, worst, end = np.zeros(0, dtype=np.int64), np.zeros(0), -math.inf, math.inf
+            for leaf, distance, peak in zip(order[i].tolist(), distances[i, order[i]].tolist(), peaks[i, order[i]].tolist(), strict=True):
+                if distance > end:
                     break
-            found, cosines = np.concatenate([found, leaf]), np.concatenate([cosines, unit[leaf] @ query])
-            if len(found) > k:
-                best = np.lexsort((ids[found], -cosines.round(TIE_DIGITS)))[:k]
-                found, cosines = found[best], cosines[best]
-        results.append(found)
+                if peak < worst:  # none of its vectors is among the best
+                    continue
+                found, best = np.concatenate([found, rows[spans[leaf]]]), np.concatenate([best, cosines[i, spans[leaf]]])
+                rounded = best.round(TIE_DIGITS)
+                chosen = np.lexsort((ids[found], -rounded))[:k]
+                found, best = found[chosen], best[chosen]
+                if len(found) == k:
+                    worst, end = rounded[chosen[-1]], reach(best)
+            results.append(found)
     return results
 
 
@@ -128,7 +154,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5) ->
     def search(index: pa.Table, block: pa.Table) -> pa.Table:
         names, result = ["query_id", "vec_id", "score"], ([], [], [])
         if index.num_rows and block.num_rows:
-            vectors, asked = (np.array(t.column("vector").to_pylist(), dtype=np.float64) for t in (index, block))
+            vectors, asked = (t.column("vector").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (index, block))
             ids, lengths = index.column("ids").to_pylist(), np.linalg.norm(vectors, axis=1)
             nearest = search_shard(vectors, np.array([own[0] for own in ids]), asked, k + 1)
             for query, vector, found in zip(block.column("vec_id").to_pylist(), asked, nearest, strict=True):

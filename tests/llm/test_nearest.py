@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from marketlens.llm import nearest
-from marketlens.llm.nearest import chi_square_quantile, nearest_neighbours
+from marketlens.llm.nearest import KdTree, chi_square_quantile, nearest_neighbours, search_shard
 
 
 def test_recall_and_odd_vectors(spark):
@@ -49,5 +49,34 @@ def test_scaled_copies_are_ties_in_any_shard(spark, monkeypatch):
     assert [(r.query_id, r.vec_id) for r in got] == [(83, i) for i in (81, 82, 84, 85, 86)] + [(900, i) for i in range(81, 86)]
 
 
+def one_by_one(vectors, ids, queries, k):
+    """The search as it is defined: leaf after leaf for one query, until the test ends it."""
+    unit, queries = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (vectors, queries))
+    matrix = np.random.default_rng(nearest.SEED).standard_normal((vectors.shape[1], nearest.PROJECTED))
+    tree, limit = KdTree(unit @ matrix), chi_square_quantile(nearest.PROJECTED, nearest.CONFIDENCE)
+    for query in queries:
+        point, found = query @ matrix, []
+        gaps = (np.maximum(np.maximum(tree.low - point, point - tree.high), 0) ** 2).sum(1)
+        for leaf in np.argsort(gaps, kind="stable"):
+            if len(found) == k and gaps[leaf] > limit * max(2 + 2 * max(found)[0], 1e-12):
+                break
+            found = sorted(found + [(-round(float(unit[i] @ query), 12), ids[i], i) for i in tree.leaves[leaf]])[:k]
+        yield {i for _, _, i in found}
+
+
+@pytest.mark.parametrize("k", [6, 40])
+def test_queries_searched_together_find_what_each_finds_alone(monkeypatch, k):
+    """Made-up vectors: spread out, in tight clusters far from the queries, and scaled copies, which are ties."""
+    rng, calls, distances = np.random.default_rng(3), [], KdTree.distances
+    monkeypatch.setattr(KdTree, "distances", lambda self, points: calls.append(len(points)) or distances(self, points))
+    few = rng.standard_normal((20, 16))[rng.integers(0, 20, 1500)]
+    queries = rng.standard_normal((70, 16))
+    for vectors in (rng.standard_normal((1500, 16)), few + 1e-3 * rng.standard_normal(few.shape), few * rng.integers(1, 99, (1500, 1)), few[:3]):
+        ids = rng.permutation(len(vectors))
+        asked = np.concatenate([queries, vectors[:30]])
+        assert [set(x.tolist()) for x in search_shard(vectors, ids, asked, k)] == list(one_by_one(vectors, ids, asked, k))
+    assert calls == [64, 36, 64, 36, 64, 36, 64, 9]  # not once for each query
+
+
 def test_chi_square_quantile():
     assert chi_square_quantile(8, 0.95) == pytest.approx(15.507, abs=0.001)
