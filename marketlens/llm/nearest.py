op5_nearest_neighbours: count vectors by hash before the search

Symptom: The query read, moved and sorted all vectors twice, once only to learn how many there are.
Evidence: Its plan ran the de-duplication and the grouping of equal vectors for a row count, and again for the search; 144 MB were shuffled for 51,282 vectors, and the JVM took 468 CPU seconds per input GB.
Fix: One aggregate finds the usual vector length and counts different vectors by 128-bit hashes. Vectors themselves move only for the search.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 217 -> 164 s, shuffle 0.21 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.10 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9547 -> 1014 s, shuffle 4.39 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.02 GB, longest task 226 -> 22 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 212 -> 165 s, shuffle 0.18 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.10 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -126,6 +126,16 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
 
 
+def vector_counts(rows: DataFrame, *names: str) -> DataFrame:
+    """``length, rows, different``: how many vectors there are of each length, and how many differ, or differ in ``names``.
+
+    They are told apart by 128-bit hashes, so that counting moves no vectors.
+    """
+    hashes = F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")
+    different = F.count_distinct(*names, *hashes).alias("different")
+    return rows.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("rows"), different)
+
+
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``query_id, rank, vec_id, score``: about the ``k`` rows of ``embeddings`` nearest to each query.
 
@@ -134,17 +144,16 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5) ->
     ``vec_id``. Vectors that are NULL, zero or not finite take no part; repeated rows count once.
     With fewer than ``k`` candidates all are returned; without any, no rows.
     """
+    usual = vector_counts(usable_vectors(embeddings)).orderBy(F.desc("rows"), "length").first()
+    same_length = F.size("vector") == (usual.length if usual else 0)
+    asked = usable_vectors(queries).where(same_length)
+    counts = (usual, SHARD_ROWS), (vector_counts(asked, "vec_id").first(), BLOCK_QUERIES)
+    shards, blocks = (-(-counted.different // size) if counted else 1 for counted, size in counts)
+
     # One entry for equal vectors: no result names more than k + 1 of them, the query included.
     equal = Window.partitionBy("vector").orderBy("vec_id")
-    lengths = usable_vectors(embeddings).groupBy(F.size("vector").alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").first()
-    same_length = F.size("vector") == (usual.length if usual else 0)
     rows = usable_vectors(embeddings).where(same_length).distinct().withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1)
     classes = rows.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-    asked = usable_vectors(queries).where(same_length).distinct()
-    shards, blocks = (
-        -(-max(n, 1) // size) for n, size in ((classes.count(), SHARD_ROWS), (asked.count(), BLOCK_QUERIES))
-    )
 
     def spread(df: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
         """Deal rows to their own part, and send them to each part of the other side."""
@@ -168,7 +177,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5) ->
         return pa.table([pa.array(c, t) for c, t in zip(result, kinds, strict=True)], names)
 
     index = spread(classes, "shard", shards, "block", blocks).groupBy("shard", "block")
-    blocked = spread(asked, "block", blocks, "shard", shards).groupBy("shard", "block")
+    blocked = spread(asked.distinct(), "block", blocks, "shard", shards).groupBy("shard", "block")
     found = index.cogroup(blocked).applyInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", TIE_DIGITS)), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
 from marketlens.llm import nearest
-from marketlens.llm.nearest import KdTree, chi_square_quantile, nearest_neighbours, search_shard
+from marketlens.llm.nearest import KdTree, chi_square_quantile, nearest_neighbours, search_shard, vector_counts
 
 
 def test_recall_and_odd_vectors(spark):
@@ -78,5 +80,15 @@ def test_queries_searched_together_find_what_each_finds_alone(monkeypatch, k):
     assert calls == [64, 36, 64, 36, 64, 36, 64, 9]  # not once for each query
 
 
+def test_vectors_are_counted_without_moving_them(spark, capsys):
+    rows = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (2, [-0.0, 1.0]), (3, [1.0, 0.0]), (4, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    assert sorted(vector_counts(table).collect()) == [(1, 1, 1), (2, 4, 2)]
+    assert sorted(vector_counts(table, "vec_id").collect()) == [(1, 1, 1), (2, 4, 3)]
+    vector_counts(table, "vec_id").explain("formatted")
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(moved) == 2 and not any("vector#" in re.sub(r"xxhash64\(.*?\)", "", columns) for columns in moved)
+
+
 def test_chi_square_quantile():
     assert chi_square_quantile(8, 0.95) == pytest.approx(15.507, abs=0.001)
