@@ -113,6 +113,11 @@ def row_reasons(table: str) -> list[Column]:
     return [F.when(broken, F.lit(reason)) for broken, reason in rules]
 
 
+def breaks_rule(table: str) -> Column:
+    """Whether a row does something wrong by itself."""
+    return F.coalesce(F.lit(None).cast("string"), *row_reasons(table)).isNotNull()
+
+
 def judge_rows(table: str, df: DataFrame, faults: DataFrame) -> DataFrame:
     """``df`` with ``bad`` and ``orphaned``: arrays of reasons, empty where a row is fine.
 

@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from marketlens.plans import ingest
-from marketlens.schema import SCHEMAS, TABLES
+from marketlens.schema import PRIMARY_KEYS, SCHEMAS, TABLES
 from marketlens.sources.conform import conform_types, conversion_failures
 from marketlens.sources.csv_extract import read_extract, write_extract
 from marketlens.sources.tables import read_table
@@ -145,6 +145,33 @@ def test_loader_flags_every_copy_and_orphan(spark, scratch_dir):
     assert not report["customers"]["loaded"]
 
 
+def test_csv_rows_are_judged_again_only_for_faulty_keys(spark, scratch_dir, monkeypatch):
+    """Made-up deliveries: a score out of range, a clean one, and the clean one again."""
+    extracts, target, judged, judge = clean_extracts(spark), os.path.join(scratch_dir, "target"), [], ingest.judge_rows
+    monkeypatch.setattr(ingest, "judge_rows", lambda t, *a: judged.append(t) or judge(t, *a))
+    broken = extracts | {"reviews": extracts["reviews"].withColumn("score", F.lit(9).cast("byte"))}
+    manifests = []
+    for name, tables in (("broken", broken), ("clean", extracts)):
+        manifests.append({t: os.path.join(scratch_dir, name, t) for t in TABLES})
+        for table, df in tables.items():
+            write_extract(df, manifests[-1][table])
+    size = {t: df.count() for t, df in extracts.items()}
+
+    first = ingest.load_deliveries(spark, manifests, target).collect()
+    assert [tuple(r)[1:] for r in first if r.delivery == 1] == [(t, size[t], int(t == "reviews") * size[t], False, 0) for t in TABLES]
+    assert [tuple(r)[1:] for r in first if r.delivery == 2] == [(t, size[t], 0, True, size[t]) for t in TABLES]
+    assert judged == []
+    again = ingest.load_deliveries(spark, manifests[1:], target).collect()
+    assert [tuple(r)[1:] for r in again] == [(t, size[t], size[t] * (t in PRIMARY_KEYS), False, size[t]) for t in TABLES]
+    assert judged == [t for t in TABLES if t in PRIMARY_KEYS]
+
+    # A load that is listed without its numbers of rows is counted.
+    spark.createDataFrame([(ingest.committed_loads(spark, target)[0],)], "load_id string").write.parquet(os.path.join(target, "old", "loads"))
+    for table in TABLES:
+        ingest.stored_table(spark, target, table).write.parquet(ingest._load_path(os.path.join(target, "old"), table, ingest.committed_loads(spark, target)[0]))
+    assert ingest.stored_counts(spark, os.path.join(target, "old")) == size
+
+
 def test_catalog_tables_and_sql(spark, scratch_dir):
     from marketlens.sources.catalog import append_table, create_tables, sql_query
 
