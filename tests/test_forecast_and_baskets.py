@@ -11,7 +11,7 @@ from statistics import median
 from pyspark.sql import functions as F
 
 from marketlens.functions import day_count, is_delivered
-from marketlens.operators.baskets import product_bundles
+from marketlens.operators.baskets import delivered_baskets, product_bundles, product_pairs
 from marketlens.operators.forecast import delivery_day_forecast
 from marketlens.sources.tables import read_tables
 from tests.conftest import data_dir
@@ -66,3 +66,20 @@ def test_bundles_equal_a_count_of_all_pairs(spark):
     expected = {(a, b, n, single[a], single[b], (200 * n * len(baskets) + single[a] * single[b]) // (2 * single[a] * single[b]) / 100) for (a, b), n in both.items()}
     for block in (10, 1000):
         assert {tuple(r) for r in product_bundles(items, orders, block).collect()} == expected
+
+
+def test_baskets_are_found_by_one_shuffle_of_each_table(spark):
+    """Made-up rows: repeated ones, and ones without an order or a product, change nothing."""
+    lines = [("o1", "a"), ("o1", "b"), ("o1", "b"), ("o2", "a"), ("o3", "c"), (None, "a"), (None, "b"), ("o2", None), ("o4", None)]
+    items = spark.createDataFrame(lines, "order_id string, product_id string")
+    orders = spark.createDataFrame([(o, "delivered") for o in ("o1", "o1", "o2", "o3", "o4", None)] + [("o3", None)], "order_id string, order_status string")
+    assert [tuple(r) for r in product_bundles(items, orders).collect()] == [("a", "b", 1, 2, 1, 1.5)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows what is shared only after it ran
+    try:
+        baskets = delivered_baskets(items, orders)
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in (baskets, product_pairs(baskets))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plans[0].count(" Exchange ") == 2
+    assert plans[1].count("Scan ExistingRDD") == 2 and "ReusedExchange" in plans[1]
